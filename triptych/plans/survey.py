@@ -94,3 +94,127 @@ def survey_day_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def survey_hours_median_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median hours per class and demographic group."""
     return ops.survey_hours_median_approx(ops.survey_summary(_survey(spark, tables_dir), id_col=None))
+
+
+# Reference SQL for the queries above. It classifies columns by prefix from the table's
+# column list, unpivots the minutes and sums them per row and class; a class total is
+# null when fewer of its cells are present than it has columns.
+
+
+def _prefix_test(prefixes: tuple[str, ...]) -> str:
+    return "(" + " OR ".join(f"starts_with(activity, '{p}')" for p in prefixes) + ")"
+
+
+_COLUMNS = ("cols AS (SELECT column_name AS activity FROM information_schema.columns "
+            "WHERE table_name = 'activity_survey')")
+
+CLASSIFY_ACTIVITIES_SQL = f"""
+WITH {_COLUMNS}
+SELECT activity, 'primary_needs' AS category FROM cols WHERE {_prefix_test(ops.AS_CODED['primary_needs'])}
+UNION ALL SELECT activity, 'work' FROM cols WHERE {_prefix_test(ops.AS_CODED['work'])}
+UNION ALL SELECT activity, 'other' FROM cols WHERE {_prefix_test(ops.AS_CODED['other'])}
+"""
+
+CLASSIFY_ACTIVITIES_DISJOINT_SQL = f"""
+WITH {_COLUMNS}
+SELECT activity, category FROM (
+  SELECT activity, CASE
+    WHEN {_prefix_test(('t1801', 't1803'))} THEN 'primary_needs'
+    WHEN {_prefix_test(('t1805',))} THEN 'work'
+    WHEN {_prefix_test(('t18',))} THEN 'other'
+    WHEN {_prefix_test(('t01', 't03', 't11'))} THEN 'primary_needs'
+    WHEN {_prefix_test(('t05',))} THEN 'work'
+    WHEN {_prefix_test(tuple(p for p in ops.DISJOINT['other'] if p != 't18'))} THEN 'other'
+  END AS category FROM cols) WHERE category IS NOT NULL
+"""
+
+
+def _summary_sql(classes_sql: str, extra: str = "") -> str:
+    return f"""
+classes AS ({classes_sql}),
+rows AS (SELECT row_number() OVER () AS rid, * FROM activity_survey),
+cells AS (UNPIVOT rows ON COLUMNS('^t[0-9]{{6}}$') INTO NAME activity VALUE minutes),
+per_class AS (SELECT c.rid, k.category, sum(c.minutes) AS m, count(*) AS present
+              FROM cells c JOIN classes k USING (activity) GROUP BY c.rid, k.category),
+widths AS (SELECT category, count(*) AS width FROM classes GROUP BY category),
+hours AS (SELECT r.rid,
+  CASE WHEN (SELECT width FROM widths WHERE category = 'primary_needs') IS NULL THEN 0.0
+       WHEN p.present = (SELECT width FROM widths WHERE category = 'primary_needs') THEN p.m / 60.0 END AS primary_needs,
+  CASE WHEN (SELECT width FROM widths WHERE category = 'work') IS NULL THEN 0.0
+       WHEN w.present = (SELECT width FROM widths WHERE category = 'work') THEN w.m / 60.0 END AS work,
+  CASE WHEN (SELECT width FROM widths WHERE category = 'other') IS NULL THEN 0.0
+       WHEN o.present = (SELECT width FROM widths WHERE category = 'other') THEN o.m / 60.0 END AS other
+  FROM rows r
+  LEFT JOIN per_class p ON p.rid = r.rid AND p.category = 'primary_needs'
+  LEFT JOIN per_class w ON w.rid = r.rid AND w.category = 'work'
+  LEFT JOIN per_class o ON o.rid = r.rid AND o.category = 'other'),
+labelled AS (SELECT r.rid, r.tucaseid, r.tuyear, r.telfs,
+  CASE WHEN r.telfs >= 1 AND r.telfs < 3 THEN 'working' ELSE 'not working' END AS working,
+  CASE WHEN r.tesex = 1 THEN 'male' ELSE 'female' END AS sex,
+  CASE WHEN r.teage BETWEEN 15 AND 22 THEN 'young' WHEN r.teage BETWEEN 23 AND 55 THEN 'active' ELSE 'elder' END AS age,
+  h.primary_needs, h.work, h.other
+  FROM rows r JOIN hours h USING (rid)),
+summary AS (SELECT * FROM labelled WHERE telfs <= 4){extra}"""
+
+
+_AS_CODED_SUMMARY = _summary_sql(CLASSIFY_ACTIVITIES_SQL.replace("WITH ", "SELECT * FROM (WITH ", 1) + ")")
+_DISJOINT_SUMMARY = _summary_sql(CLASSIFY_ACTIVITIES_DISJOINT_SQL.replace("WITH ", "SELECT * FROM (WITH ", 1) + ")")
+
+CATEGORY_HOURS_SQL = f"WITH {_AS_CODED_SUMMARY} SELECT tucaseid, primary_needs, work, other FROM labelled"
+
+DEMOGRAPHIC_LABELS_SQL = f"WITH {_AS_CODED_SUMMARY} SELECT tucaseid, working, sex, age FROM labelled"
+
+LABOR_FORCE_FILTER_SQL = "SELECT tucaseid, telfs FROM activity_survey WHERE telfs <= 4"
+
+SURVEY_SUMMARY_SQL = (f"WITH {_AS_CODED_SUMMARY} "
+                      "SELECT tucaseid, working, sex, age, primary_needs, work, other FROM summary")
+
+SURVEY_SUMMARY_TYPED_SQL = (f"WITH {_AS_CODED_SUMMARY} SELECT tucaseid, working, sex, age, "
+                            "coalesce(primary_needs, 0.0) AS primary_needs, coalesce(work, 0.0) AS work, "
+                            "coalesce(other, 0.0) AS other FROM summary")
+
+_AVERAGES = ("round(avg(primary_needs), 1) AS primary_needs, round(avg(work), 1) AS work, "
+             "round(avg(other), 1) AS other")
+
+SURVEY_GROUPED_SQL = (f"WITH {_AS_CODED_SUMMARY} SELECT working, sex, age, {_AVERAGES} FROM summary "
+                      "GROUP BY working, sex, age ORDER BY working, sex DESC, age DESC")
+
+SURVEY_GROUPED_DISJOINT_SQL = (f"WITH {_DISJOINT_SUMMARY} SELECT working, sex, age, {_AVERAGES} FROM summary "
+                               "GROUP BY working, sex, age ORDER BY working, sex DESC, age DESC")
+
+SURVEY_GROUPED_SQL_SQL = (f"WITH {_AS_CODED_SUMMARY} SELECT working, sex, age, {_AVERAGES} FROM summary "
+                          "GROUP BY working, sex, age ORDER BY working DESC, sex DESC, age DESC")
+
+SURVEY_GROUPED_TYPED_SQL = (
+    f"WITH {_AS_CODED_SUMMARY} SELECT working, sex, age, "
+    "round(avg(coalesce(primary_needs, 0.0)), 1) AS primary_needs, round(avg(coalesce(work, 0.0)), 1) AS work, "
+    "round(avg(coalesce(other, 0.0)), 1) AS other FROM summary "
+    "GROUP BY working, sex, age ORDER BY working, sex, age")
+
+SURVEY_GROUPED_BY_YEAR_SQL = (f"WITH {_AS_CODED_SUMMARY} SELECT tuyear, working, sex, age, {_AVERAGES} "
+                              "FROM summary GROUP BY tuyear, working, sex, age")
+
+SURVEY_JOB_SQL = SURVEY_GROUPED_SQL
+
+ACTIVITY_MINUTES_LONG_SQL = """
+SELECT tucaseid, activity, CAST(minutes AS INTEGER) AS minutes
+FROM (UNPIVOT activity_survey ON COLUMNS('^t[0-9]{6}$') INTO NAME activity VALUE minutes) WHERE minutes > 0
+"""
+
+SURVEY_DAY_CHECK_SQL = """
+WITH rows AS (SELECT row_number() OVER () AS rid, * FROM activity_survey),
+width AS (SELECT count(*) AS k FROM information_schema.columns
+          WHERE table_name = 'activity_survey' AND regexp_full_match(column_name, 't[0-9]{6}')),
+cells AS (UNPIVOT rows ON COLUMNS('^t[0-9]{6}$') INTO NAME activity VALUE minutes),
+per_row AS (SELECT r.rid, r.tucaseid, coalesce(sum(c.minutes), 0) AS total, count(c.minutes) AS present
+            FROM rows r LEFT JOIN cells c USING (rid) GROUP BY r.rid, r.tucaseid)
+SELECT DISTINCT tucaseid, CAST(total AS BIGINT) AS total_minutes, CAST((SELECT k FROM width) - present AS INTEGER) AS null_cells
+FROM per_row WHERE present < (SELECT k FROM width) OR total <> 1440
+"""
+
+READ_SURVEY_CSV_SQL = """
+SELECT CAST(ordinal_position AS INTEGER) AS position, column_name AS name,
+       CASE data_type WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double'
+                      ELSE lower(data_type) END AS type
+FROM information_schema.columns WHERE table_name = 'activity_survey'
+"""
