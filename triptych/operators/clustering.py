@@ -11,8 +11,8 @@ Scale: the vectors are reduced once to weighted distinct points ``(x, y, w)``, w
 number is bounded by the number of tags times the score range, not by the number of
 questions; those are checkpointed so an iteration never recomputes the join that made
 them, and a lost executor does not lose them. Centroids travel as literals inside the
-plan (``least`` over one struct per centroid, inside generated code, no shuffle and
-no broadcast), and each iteration brings only ``k`` aggregate rows to the driver.
+plan (one constant array scanned per point, no shuffle and no broadcast), and each
+iteration brings only ``k`` aggregate rows to the driver.
 """
 
 from __future__ import annotations
@@ -43,13 +43,18 @@ def squared_distance(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
 
 
 def nearest(x: Column, y: Column, centroids: Sequence[tuple[int, int]]) -> Column:
-    """Struct (d, cluster) of the nearest centroid: smallest distance, then lowest number."""
+    """Struct (d, cluster) of the nearest centroid: smallest distance, then lowest number.
+
+    The centroids form one constant array, so successive k-means iterations differ only
+    in a constant and reuse the same compiled code.
+    """
     if not centroids:
         raise ValueError("at least one centroid is needed")
-    options = [F.struct(squared_distance(x, y, F.lit(cx), F.lit(cy)).alias("d"),
-                        F.lit(j).cast("int").alias("cluster"))
-               for j, (cx, cy) in enumerate(centroids)]
-    return options[0] if len(options) == 1 else F.least(*options)
+    table = F.array(*[F.struct(F.lit(int(cx)).cast("long").alias("cx"), F.lit(int(cy)).cast("long").alias("cy"),
+                               F.lit(j).cast("int").alias("cluster"))
+                      for j, (cx, cy) in enumerate(centroids)])
+    return F.array_min(F.transform(table, lambda c: F.struct(
+        squared_distance(x, y, c["cx"], c["cy"]).alias("d"), c["cluster"].alias("cluster"))))
 
 
 def weighted_points(vectors: DataFrame) -> DataFrame:

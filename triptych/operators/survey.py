@@ -158,8 +158,27 @@ def survey_summary_typed(summary: DataFrame) -> DataFrame:
     return filled.select(*keep, *[F.col(f.name).cast(f.dataType).alias(f.name) for f in record.fields])
 
 
+def rounded_average_hours(column: str) -> Column:
+    """Average of an hours column rounded half up to one decimal, computed exactly.
+
+    Each total is a whole number of minutes divided by 60, so the minutes are recovered
+    exactly and summed as integers; the half-up rounding of sum / (60 n) is then done
+    in integer arithmetic. Averaging the doubles instead can land just below a tie
+    such as 6.65 and round the wrong way. Null when no total is present.
+    """
+    return F.expr(rounded_average_sql(f"`{column}`"))
+
+
+def rounded_average_sql(column: str, integer_div: str = "DIV") -> str:
+    """SQL text of :func:`rounded_average_hours` for ``column`` (``integer_div`` is the
+    dialect's truncating integer division operator)."""
+    m = f"CAST(ROUND({column} * 60) AS BIGINT)"
+    return (f"CAST(SIGN(SUM({m})) * ((20 * ABS(SUM({m})) + 60 * COUNT({m})) {integer_div} "
+            f"NULLIF(120 * COUNT({m}), 0)) / 10.0 AS DOUBLE)")
+
+
 def _grouped(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return summary.groupBy(*keys).agg(*[F.round(F.avg(c), 1).alias(c) for c in CATEGORIES])
+    return summary.groupBy(*keys).agg(*[rounded_average_hours(c).alias(c) for c in CATEGORIES])
 
 
 def survey_grouped(summary: DataFrame) -> DataFrame:
@@ -167,12 +186,12 @@ def survey_grouped(summary: DataFrame) -> DataFrame:
     return _grouped(summary, ["working", "sex", "age"]).orderBy("working", F.desc("sex"), F.desc("age"))
 
 
-GROUPED_SQL_TEMPLATE = """
+GROUPED_SQL_TEMPLATE = f"""
 SELECT working, sex, age,
-       ROUND(AVG(primary_needs), 1) AS primary_needs,
-       ROUND(AVG(work), 1) AS work,
-       ROUND(AVG(other), 1) AS other
-FROM {view}
+       {rounded_average_sql("primary_needs")} AS primary_needs,
+       {rounded_average_sql("work")} AS work,
+       {rounded_average_sql("other")} AS other
+FROM {{view}}
 GROUP BY working, sex, age
 ORDER BY working DESC, sex DESC, age DESC
 """

@@ -173,8 +173,7 @@ SURVEY_SUMMARY_TYPED_SQL = (f"WITH {_AS_CODED_SUMMARY} SELECT tucaseid, working,
                             "coalesce(primary_needs, 0.0) AS primary_needs, coalesce(work, 0.0) AS work, "
                             "coalesce(other, 0.0) AS other FROM summary")
 
-_AVERAGES = ("round(avg(primary_needs), 1) AS primary_needs, round(avg(work), 1) AS work, "
-             "round(avg(other), 1) AS other")
+_AVERAGES = ", ".join(f"{ops.rounded_average_sql(c, '//')} AS {c}" for c in ops.CATEGORIES)
 
 SURVEY_GROUPED_SQL = (f"WITH {_AS_CODED_SUMMARY} SELECT working, sex, age, {_AVERAGES} FROM summary "
                       "GROUP BY working, sex, age ORDER BY working, sex DESC, age DESC")
@@ -187,9 +186,8 @@ SURVEY_GROUPED_SQL_SQL = (f"WITH {_AS_CODED_SUMMARY} SELECT working, sex, age, {
 
 SURVEY_GROUPED_TYPED_SQL = (
     f"WITH {_AS_CODED_SUMMARY} SELECT working, sex, age, "
-    "round(avg(coalesce(primary_needs, 0.0)), 1) AS primary_needs, round(avg(coalesce(work, 0.0)), 1) AS work, "
-    "round(avg(coalesce(other, 0.0)), 1) AS other FROM summary "
-    "GROUP BY working, sex, age ORDER BY working, sex, age")
+    + ", ".join(f"{ops.rounded_average_sql(f'coalesce({c}, 0.0)', '//')} AS {c}" for c in ops.CATEGORIES)
+    + " FROM summary GROUP BY working, sex, age ORDER BY working, sex, age")
 
 SURVEY_GROUPED_BY_YEAR_SQL = (f"WITH {_AS_CODED_SUMMARY} SELECT tuyear, working, sex, age, {_AVERAGES} "
                               "FROM summary GROUP BY tuyear, working, sex, age")
