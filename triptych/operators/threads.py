@@ -210,10 +210,15 @@ def posting_quality_report(postings: DataFrame, vocabulary: Sequence[str] | None
     return row_checks.unionByName(orphans).unionByName(repeated).unionByName(reused)
 
 
-def distinct_questions_approx(postings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct question ids and distinct answered-question ids (HyperLogLog++)."""
+def distinct_questions_approx(postings: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct question ids and distinct answered-question ids.
+
+    Each estimate comes from a HyperLogLog sketch with 2^lg_config_k buckets (relative
+    standard error about 1.04 / sqrt(2^k), 0.8% at k = 14). The sketches are built
+    partially per task and merged, so the job holds one small sketch per task.
+    """
     t = F.col("posting_type")
     return postings.agg(
-        F.approx_count_distinct(F.when(t == 1, F.col("id")), rsd).alias("n_question_ids"),
-        F.approx_count_distinct(F.when(t == 2, F.col("parent_id")), rsd).alias("n_parent_ids"),
-    )
+        F.hll_sketch_agg(F.when(t == 1, F.col("id")), lg_config_k).alias("q"),
+        F.hll_sketch_agg(F.when(t == 2, F.col("parent_id")), lg_config_k).alias("p"),
+    ).select(F.hll_sketch_estimate("q").alias("n_question_ids"), F.hll_sketch_estimate("p").alias("n_parent_ids"))
