@@ -237,3 +237,20 @@ def survey_hours_median_approx(summary: DataFrame, accuracy: int = 10000) -> Dat
     return (summary.groupBy("working", "sex", "age")
             .agg(F.count("*").alias("n"),
                  *[F.percentile_approx(c, 0.5, accuracy).alias(f"{c}_median") for c in CATEGORIES]))
+
+
+def survey_weighted_grouped(summary: DataFrame, weight: str = "tufnwgtp") -> DataFrame:
+    """Average hours per (working, sex, age) weighted by the respondent weight.
+
+    Each class's average is sum(weight x hours) / sum(weight) over the rows whose total
+    is present, rounded half up to one decimal; ``weight`` is the summed weight of the
+    group's rows. Survey weights make the averages represent the population rather than
+    the sample.
+    """
+    w = F.col(weight)
+    aggs = []
+    for c in CATEGORIES:
+        present = F.col(c).isNotNull()
+        aggs.append(F.round(F.sum(F.when(present, w * F.col(c))) / F.sum(F.when(present, w)), 1).alias(c))
+    return (summary.groupBy("working", "sex", "age").agg(*aggs, F.sum(w).alias("weight"))
+            .orderBy("working", F.desc("sex"), F.desc("age")))

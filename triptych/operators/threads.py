@@ -222,3 +222,25 @@ def distinct_questions_approx(postings: DataFrame, lg_config_k: int = 14) -> Dat
         F.hll_sketch_agg(F.when(t == 1, F.col("id")), lg_config_k).alias("q"),
         F.hll_sketch_agg(F.when(t == 2, F.col("parent_id")), lg_config_k).alias("p"),
     ).select(F.hll_sketch_estimate("q").alias("n_question_ids"), F.hll_sketch_estimate("p").alias("n_parent_ids"))
+
+
+def answer_latency_by_tag(postings: DataFrame, vocabulary: Sequence[str] | None = None) -> DataFrame:
+    """Per vocabulary tag: how fast answered questions get their first answer.
+
+    A question id's time is the earliest ``posted_at`` of its question rows (re-crawls and
+    repeats collapse), its first answer the earliest ``posted_at`` of answer rows pointing
+    at it. Both sides are aggregated per id before the join, so the most answered
+    question costs one row. Columns: answered question ids, mean hours to the first
+    answer, ids answered within a day, and ids whose first answer predates the question.
+    """
+    vocab = checked_vocabulary(vocabulary)
+    q = (questions(postings).where(tag_position(F.col("tag"), vocab).isNotNull())
+         .groupBy(F.col("id").alias("question_id"), "tag").agg(F.min("posted_at").alias("asked")))
+    a = (answers(postings).groupBy(F.col("parent_id").alias("question_id"))
+         .agg(F.min("posted_at").alias("first_answer")))
+    hours = (F.unix_micros("first_answer") - F.unix_micros("asked")) / F.lit(3_600_000_000.0)
+    return (q.join(a, "question_id").select("tag", hours.alias("h"))
+            .groupBy("tag").agg(F.count("*").alias("n_questions"),
+                                F.avg("h").alias("mean_hours_to_first_answer"),
+                                F.count_if((F.col("h") >= 0) & (F.col("h") <= 24)).alias("n_within_day"),
+                                F.count_if(F.col("h") < 0).alias("n_answer_first")))

@@ -105,6 +105,11 @@ def posting_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "qa_postings").select(*POSTING_COLUMNS, "posted_at"))
 
 
+def answer_latency_by_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours from question to first answer per language tag."""
+    return threads.answer_latency_by_tag(_postings(spark, tables_dir, with_time=True))
+
+
 def distinct_questions_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct question ids and answered-question ids."""
     return threads.distinct_questions_approx(_postings(spark, tables_dir))
@@ -389,3 +394,16 @@ SELECT posting_type, id, accepted_answer, parent_id, score, nullif(f6, '') AS ta
 """
 
 POSTING_LINE_ERRORS_SQL = f"WITH {_PARSED_POSTING_LINES} SELECT line FROM checked WHERE malformed"
+
+ANSWER_LATENCY_BY_TAG_SQL = f"""
+WITH {VOCABULARY_CTE},
+asked AS (SELECT id, tag, min(posted_at) AS asked FROM qa_postings
+          WHERE posting_type = 1 AND tag IN (SELECT term FROM vocab) GROUP BY id, tag),
+answered AS (SELECT parent_id, min(posted_at) AS first_answer FROM qa_postings
+             WHERE posting_type = 2 AND parent_id IS NOT NULL GROUP BY parent_id),
+lat AS (SELECT q.tag, (epoch_us(a.first_answer) - epoch_us(q.asked)) / 3600000000.0 AS h
+        FROM asked q JOIN answered a ON a.parent_id = q.id)
+SELECT tag, count(*) AS n_questions, avg(h) AS mean_hours_to_first_answer,
+       count(*) FILTER (WHERE h >= 0 AND h <= 24) AS n_within_day, count(*) FILTER (WHERE h < 0) AS n_answer_first
+FROM lat GROUP BY tag
+"""

@@ -86,6 +86,11 @@ def survey_grouped_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.survey_grouped_by_year(ops.survey_summary(s, id_col="tuyear"))
 
 
+def survey_weighted_grouped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average hours per demographic group weighted by the respondent weight."""
+    return ops.survey_weighted_grouped(ops.survey_summary(_survey(spark, tables_dir), id_col="tufnwgtp"))
+
+
 def survey_day_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Respondents whose diary does not account for 1440 minutes."""
     return ops.survey_day_check(_survey(spark, tables_dir))
@@ -216,3 +221,13 @@ SELECT CAST(ordinal_position AS INTEGER) AS position, column_name AS name,
                       ELSE lower(data_type) END AS type
 FROM information_schema.columns WHERE table_name = 'activity_survey'
 """
+
+SURVEY_WEIGHTED_GROUPED_SQL = f"""
+WITH {_AS_CODED_SUMMARY.replace("SELECT r.rid, r.tucaseid, r.tuyear, r.telfs,", "SELECT r.rid, r.tucaseid, r.tuyear, r.telfs, r.tufnwgtp,")}
+SELECT working, sex, age,
+       round(sum(tufnwgtp * primary_needs) / sum(CASE WHEN primary_needs IS NOT NULL THEN tufnwgtp END), 1) AS primary_needs,
+       round(sum(tufnwgtp * work) / sum(CASE WHEN work IS NOT NULL THEN tufnwgtp END), 1) AS work,
+       round(sum(tufnwgtp * other) / sum(CASE WHEN other IS NOT NULL THEN tufnwgtp END), 1) AS other,
+       sum(tufnwgtp) AS weight
+FROM summary GROUP BY working, sex, age ORDER BY working, sex DESC, age DESC
+"""
