@@ -42,19 +42,21 @@ def squared_distance(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
     return dx * dx + dy * dy
 
 
-def nearest(x: Column, y: Column, centroids: Sequence[tuple[int, int]]) -> Column:
-    """Struct (d, cluster) of the nearest centroid: smallest distance, then lowest number.
+def nearest(x: str, y: str, centroids: Sequence[tuple[int, int]]) -> Column:
+    """Struct (d, cluster) of the nearest centroid to columns ``x``, ``y``: smallest squared
+    distance, then lowest number.
 
-    The centroids form one constant array, so successive k-means iterations differ only
-    in a constant and reuse the same compiled code.
+    The centroids form one constant array written as a single SQL expression of integer
+    literals, so building it costs one call however many centroids there are, and
+    successive k-means iterations differ only in constants.
     """
     if not centroids:
         raise ValueError("at least one centroid is needed")
-    table = F.array(*[F.struct(F.lit(int(cx)).cast("long").alias("cx"), F.lit(int(cy)).cast("long").alias("cy"),
-                               F.lit(j).cast("int").alias("cluster"))
-                      for j, (cx, cy) in enumerate(centroids)])
-    return F.array_min(F.transform(table, lambda c: F.struct(
-        squared_distance(x, y, c["cx"], c["cy"]).alias("d"), c["cluster"].alias("cluster"))))
+    table = ", ".join(f"named_struct('cx', {int(cx)}L, 'cy', {int(cy)}L, 'cluster', {j})"
+                      for j, (cx, cy) in enumerate(centroids))
+    px, py = f"CAST(`{x}` AS BIGINT)", f"CAST(`{y}` AS BIGINT)"
+    return F.expr(f"array_min(transform(array({table}), c -> named_struct("
+                  f"'d', ({px} - c.cx) * ({px} - c.cx) + ({py} - c.cy) * ({py} - c.cy), 'cluster', c.cluster)))")
 
 
 def weighted_points(vectors: DataFrame) -> DataFrame:
@@ -64,7 +66,7 @@ def weighted_points(vectors: DataFrame) -> DataFrame:
 
 def nearest_centroid(vectors: DataFrame, centroids: Sequence[tuple[int, int]]) -> DataFrame:
     """Every vector with its nearest centroid and that squared distance."""
-    n = nearest(F.col("x"), F.col("y"), centroids)
+    n = nearest("x", "y", centroids)
     return (vectors.select("question_id", "x", "y", n.alias("n"))
             .select("question_id", "x", "y", F.col("n.cluster").alias("cluster"),
                     F.col("n.d").alias("squared_distance")))
@@ -72,7 +74,7 @@ def nearest_centroid(vectors: DataFrame, centroids: Sequence[tuple[int, int]]) -
 
 def _assigned(points: DataFrame, centroids: Sequence[tuple[int, int]]) -> DataFrame:
     weight = F.col("w") if "w" in points.columns else F.lit(1).cast("long")
-    return points.select(nearest(F.col("x"), F.col("y"), centroids)["cluster"].alias("cluster"),
+    return points.select(nearest("x", "y", centroids)["cluster"].alias("cluster"),
                          "x", "y", weight.alias("w"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triptych.functions.text import mentioned_terms, mentions, term_mask
-from triptych.functions.vocabulary import checked_vocabulary
+from triptych.functions.vocabulary import checked_vocabulary, vocabulary_array
 
 
 def _vocabulary_table(articles: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
@@ -141,15 +141,16 @@ def term_cooccurrence(articles: DataFrame, vocabulary: Sequence[str] | None = No
              .where(F.size("terms") >= 2)
              .select(term_mask(F.col("terms"), vocab).alias("mask"))
              .groupBy("mask").agg(F.count("*").alias("n")))
-    pairs = F.array(*[
-        F.struct(F.lit(a).alias("ia"), F.lit(b).alias("ib"),
-                 F.lit(vocab[a]).alias("term_a"), F.lit(vocab[b]).alias("term_b"),
-                 F.lit((1 << a) | (1 << b)).cast("long").alias("bits"))
-        for a in range(len(vocab)) for b in range(a + 1, len(vocab))])
-    present = F.filter(pairs, lambda p: F.col("mask").bitwiseAND(p["bits"]) == p["bits"])
+    pairs = ", ".join(
+        f"named_struct('ia', {a}, 'ib', {b}, 'bits', {(1 << a) | (1 << b)}L)"
+        for a in range(len(vocab)) for b in range(a + 1, len(vocab)))
+    present = F.expr(f"filter(array({pairs}), p -> (mask & p.bits) = p.bits)")
+    names = vocabulary_array(vocab)
     return (masks.select(F.explode(present).alias("p"), "n")
-            .groupBy("p.ia", "p.ib", "p.term_a", "p.term_b").agg(F.sum("n").alias("n_docs"))
-            .orderBy("ia", "ib").select("term_a", "term_b", "n_docs"))
+            .groupBy("p.ia", "p.ib").agg(F.sum("n").alias("n_docs"))
+            .orderBy("ia", "ib")
+            .select(F.element_at(names, F.col("ia") + 1).alias("term_a"),
+                    F.element_at(names, F.col("ib") + 1).alias("term_b"), "n_docs"))
 
 
 def duplicate_articles(articles: DataFrame) -> DataFrame:

@@ -77,7 +77,9 @@ def group_threads(postings: DataFrame) -> DataFrame:
 
 def best_answer_score(postings: DataFrame) -> DataFrame:
     """Each distinct answered question record with its best answer score, never below 0."""
-    records = questions(postings).select(*QUESTION_RECORD).distinct()
+    # Partitioning by id satisfies both the de-duplication (id is one of its keys) and the
+    # join on id, so question rows are shuffled once.
+    records = questions(postings).select(*QUESTION_RECORD).repartition("id").distinct()
     stats = answer_stats(postings)
     return (records.join(stats, records["id"] == stats["question_id"], "inner")
             .select("question_id", "accepted_answer", "parent_id",
