@@ -56,3 +56,18 @@ def test_posting_lines(spark):
     assert got[16][5] == "\r"
     assert sorted(got) == [10, 11, 12, 13, 14, 15, 16]
     assert postings.posting_line_errors(df).count() == 7
+
+
+def test_text_scan_keeps_carriage_returns(spark, tmp_path):
+    path = f"file://{tmp_path}/lines"
+    wiki.write_lines(lines(spark, ["a,b\r", "c\rd", ""]), path)
+    got = sorted(r["line"] for r in wiki.scan_lines(spark, path).collect())
+    assert got == ["", "a,b\r", "c\rd"]
+
+
+def test_set_aside_writes_and_counts(spark, tmp_path):
+    from triptych.sources.storage import set_aside
+    out = f"file://{tmp_path}/run"
+    df = lines(spark, ["x", "y"])
+    assert set_aside(df, out) == 2
+    assert spark.read.parquet(f"{out}/malformed_lines").count() == 2

@@ -87,3 +87,12 @@ def test_day_check_and_long_form(spark):
     got = sorted(tuple(r) for r in survey.survey_day_check(df).collect())
     assert got == [(2, 1400, 0), (3, 1440, 1)]
     assert survey.activity_minutes_long(df).count() == 4
+
+
+def test_weighted_averages(spark):
+    rows = [(1, 1, 1, 30, 600, 0, 0, 0, 0, 0, 3.0), (2, 1, 1, 30, 300, 0, 0, 0, 0, 0, 1.0),
+            (3, 1, 1, 30, None, 0, 0, 0, 0, 0, 5.0)]
+    schema = ", ".join(f"{c} {'bigint' if c == 'tucaseid' else 'int'}" for c in COLUMNS) + ", tufnwgtp double"
+    df = spark.createDataFrame(rows, schema)
+    row = survey.survey_weighted_grouped(survey.survey_summary(df, id_col="tufnwgtp")).first()
+    assert (row["primary_needs"], row["weight"]) == (8.8, 9.0)

@@ -97,3 +97,21 @@ def test_hot_question_is_aggregated_before_the_join(spark):
     assert threads.best_answer_score(df).first()["high_score"] == 49
     plan = threads.best_answer_score(df)._jdf.queryExecution().executedPlan().toString()
     assert "partial_max" in plan
+
+
+def test_answer_latency(spark):
+    import datetime as dt
+    t0 = dt.datetime(2015, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [
+        (1, 10, None, None, 1, "Java", t0),
+        (1, 10, None, None, 2, "Java", t0 + dt.timedelta(hours=1)),   # re-crawl, later
+        (2, 11, None, 10, 1, None, t0 + dt.timedelta(hours=6)),
+        (2, 12, None, 10, 1, None, t0 + dt.timedelta(hours=3)),
+        (1, 20, None, None, 1, "Java", t0),
+        (2, 21, None, 20, 1, None, t0 - dt.timedelta(hours=2)),       # clock skew: answer first
+        (1, 30, None, None, 1, "Perl", t0),
+        (2, 31, None, 30, 1, None, t0 + dt.timedelta(days=3)),
+    ]
+    df = spark.createDataFrame(rows, SCHEMA + ", posted_at timestamp")
+    got = {r["tag"]: tuple(r)[1:] for r in threads.answer_latency_by_tag(df).collect()}
+    assert got == {"Java": (2, 0.5, 1, 1), "Perl": (1, 72.0, 0, 0)}

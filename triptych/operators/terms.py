@@ -86,19 +86,32 @@ def term_counts(articles: DataFrame, vocabulary: Sequence[str] | None = None) ->
             .groupBy("term").agg(F.count("*").alias("n_docs")))
 
 
-def rank_terms(articles: DataFrame, vocabulary: Sequence[str] | None = None) -> DataFrame:
-    """All terms ranked by mentioning article rows, zero counts kept, ties in vocabulary order."""
+def rank_counts(counts: DataFrame, vocabulary: Sequence[str] | None = None) -> DataFrame:
+    """Rank every vocabulary term by its (term, n_docs) count, zeros kept, ties in vocabulary order.
+
+    ``counts`` has at most one row per term, so it is broadcast to the vocabulary.
+    """
     vocab = checked_vocabulary(vocabulary)
-    counts = term_counts(articles, vocab)
-    table = _vocabulary_table(articles, vocab)
+    table = _vocabulary_table(counts, vocab)
     joined = (table.join(F.broadcast(counts), "term", "left")
               .select("position", "term", F.coalesce("n_docs", F.lit(0)).cast("long").alias("n_docs")))
     return _ranked(joined, F.desc("n_docs"), "position")
 
 
+def rank_mentioned(counts: DataFrame) -> DataFrame:
+    """Rank the terms present in (term, n_docs) counts; ties by term."""
+    return _ranked(counts, F.desc("n_docs"), "term")
+
+
+def rank_terms(articles: DataFrame, vocabulary: Sequence[str] | None = None) -> DataFrame:
+    """All terms ranked by mentioning article rows, zero counts kept, ties in vocabulary order."""
+    vocab = checked_vocabulary(vocabulary)
+    return rank_counts(term_counts(articles, vocab), vocab)
+
+
 def rank_terms_single_pass(articles: DataFrame, vocabulary: Sequence[str] | None = None) -> DataFrame:
     """Mentioned terms ranked by article rows, counted in one pass; ties by term."""
-    return _ranked(term_counts(articles, vocabulary), F.desc("n_docs"), "term")
+    return rank_mentioned(term_counts(articles, vocabulary))
 
 
 def rank_terms_from_index(index: DataFrame) -> DataFrame:
@@ -123,10 +136,7 @@ def rank_terms_deduplicated(articles: DataFrame, vocabulary: Sequence[str] | Non
     distinct = (article_terms(articles, vocab).where(F.size("terms") > 0)
                 .groupBy("title", "text").agg(F.first("terms").alias("terms")))
     counts = distinct.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n_docs"))
-    table = _vocabulary_table(articles, vocab)
-    joined = (table.join(F.broadcast(counts), "term", "left")
-              .select("position", "term", F.coalesce("n_docs", F.lit(0)).cast("long").alias("n_docs")))
-    return _ranked(joined, F.desc("n_docs"), "position")
+    return rank_counts(counts, vocab)
 
 
 def term_cooccurrence(articles: DataFrame, vocabulary: Sequence[str] | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from triptych.operators import clustering, terms, threads
 from triptych.operators import survey as survey_ops
 from triptych.sources import postings as posting_lines
 from triptych.sources import survey_csv, wiki
-from triptych.sources.storage import commit_version, fresh_path, read_current, read_table
+from triptych.sources.storage import commit_version, fresh_path, read_current, read_table, set_aside
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -34,18 +34,17 @@ def term_ranking_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
     Malformed lines are written to ``<out>/malformed_lines`` and counted. The three
     methods all rank the same per-term counts, so they share one scan and one
-    partial aggregation (the union reuses that exchange). Returns the written table
+    partial aggregation: the per-term counts are one DataFrame and the union of the
+    three rankings reuses its exchange, so the corpus is scanned once. Returns the written table
     (method, rank, term, n_docs).
     """
     out = _out(spark, out_dir, "term_ranking_job")
     lines = read_table(spark, tables_dir, "wiki_lines").select("line")
-    wiki.article_line_errors(lines).write.parquet(f"{out}/malformed_lines")
-    n_bad = spark.read.parquet(f"{out}/malformed_lines").count()
-    articles = wiki.ingest_articles(lines)
-    per_term = terms.rank_terms(articles).select(F.lit("per_term").alias("method"), "*")
-    index = terms.rank_terms_from_index(terms.term_postings(articles, payload=("title",))).select(
-        F.lit("index").alias("method"), "*")
-    single = terms.rank_terms_single_pass(articles).select(F.lit("single_pass").alias("method"), "*")
+    n_bad = set_aside(wiki.article_line_errors(lines), out)
+    counts = terms.term_counts(wiki.ingest_articles(lines))
+    per_term = terms.rank_counts(counts).select(F.lit("per_term").alias("method"), "*")
+    index = terms.rank_mentioned(counts).select(F.lit("index").alias("method"), "*")
+    single = terms.rank_mentioned(counts).select(F.lit("single_pass").alias("method"), "*")
     per_term.unionByName(index).unionByName(single).coalesce(1).write.parquet(f"{out}/rankings")
     _write_summary(spark, f"{out}/summary", {"malformed_lines": n_bad})
     return spark.read.parquet(f"{out}/rankings")
@@ -65,8 +64,7 @@ def qa_clustering_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     """
     out = _out(spark, out_dir, "qa_clustering_job")
     lines = read_table(spark, tables_dir, "qa_lines").select("line")
-    posting_lines.posting_line_errors(lines).write.parquet(f"{out}/malformed_lines")
-    n_bad = spark.read.parquet(f"{out}/malformed_lines").count()
+    n_bad = set_aside(posting_lines.posting_line_errors(lines), out)
     postings = posting_lines.ingest_postings(lines)
     dropped = threads.dropped_vector_count(postings).first()
     from triptych.sources.storage import shared_dir

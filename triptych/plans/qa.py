@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from triptych.operators import clustering, threads
 from triptych.plans.oracle_parts import SEEDS_CTE, VOCABULARY_CTE
 from triptych.sources import postings as posting_lines
-from triptych.sources.storage import read_table
+from triptych.sources.storage import fresh_path, read_table, set_aside
 
 POSTING_COLUMNS = ["posting_type", "id", "accepted_answer", "parent_id", "score", "tag"]
 
@@ -29,14 +29,18 @@ def _points(spark: SparkSession, tables_dir: str, spread: int = 50000) -> DataFr
     return clustering.weighted_points(_vectors(spark, tables_dir, spread))
 
 
-def ingest_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed postings from the well-formed posting lines."""
-    return posting_lines.ingest_postings(_lines(spark, tables_dir))
+def ingest_postings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed postings from the well-formed posting lines; malformed lines are set aside and counted."""
+    lines = _lines(spark, tables_dir)
+    set_aside(posting_lines.posting_line_errors(lines), out_dir or fresh_path(spark, "ingest_postings"))
+    return posting_lines.ingest_postings(lines)
 
 
-def posting_line_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Posting lines that cannot be parsed."""
-    return posting_lines.posting_line_errors(_lines(spark, tables_dir))
+def posting_line_errors(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Posting lines that cannot be parsed, written to a quarantine table and read back."""
+    out = out_dir or fresh_path(spark, "posting_line_errors")
+    set_aside(posting_lines.posting_line_errors(_lines(spark, tables_dir)), out)
+    return spark.read.parquet(f"{out}/malformed_lines")
 
 
 def split_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,8 +68,14 @@ def question_tag_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return threads.question_tag_index(_postings(spark, tables_dir))
 
 
-def question_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(tag position x 50000, best answer score) per answered question record."""
+def question_vectors(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """(tag position x 50000, best answer score) per answered question record.
+
+    The records dropped for a null or an unknown tag are counted and written to
+    ``<out_dir>/dropped_records``.
+    """
+    out = out_dir or fresh_path(spark, "question_vectors")
+    threads.dropped_vector_count(_postings(spark, tables_dir)).coalesce(1).write.json(f"{out}/dropped_records")
     return _vectors(spark, tables_dir)
 
 

@@ -19,6 +19,11 @@ def read_survey_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return survey_csv.column_types(survey_csv.read_survey_csv(spark, path))
 
 
+def coerce_survey_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The survey with its first column as text and every other column as a double."""
+    return survey_csv.coerce_survey_rows(_survey(spark, tables_dir))
+
+
 def activity_minutes_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per respondent row and reported activity."""
     return ops.activity_minutes_long(_survey(spark, tables_dir))
@@ -231,3 +236,7 @@ SELECT working, sex, age,
        sum(tufnwgtp) AS weight
 FROM summary GROUP BY working, sex, age ORDER BY working, sex DESC, age DESC
 """
+
+COERCE_SURVEY_ROWS_SQL = """
+SELECT CAST(tucaseid AS VARCHAR) AS tucaseid, CAST(COLUMNS(lambda c: c <> 'tucaseid') AS DOUBLE) FROM activity_survey
+"""

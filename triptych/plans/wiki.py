@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from triptych.operators import terms
 from triptych.plans.oracle_parts import VOCABULARY_CTE, mentions
 from triptych.sources import wiki
-from triptych.sources.storage import read_table
+from triptych.sources.storage import fresh_path, read_table, set_aside
 
 
 def _articles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -18,14 +18,24 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "wiki_lines").select("line")
 
 
-def ingest_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Articles parsed from the well-formed dump lines."""
-    return wiki.ingest_articles(_lines(spark, tables_dir))
+def scan_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dump lines written as plain text and scanned back, one row per line."""
+    path = wiki.write_lines(_lines(spark, tables_dir), fresh_path(spark, "dump-text"))
+    return wiki.scan_lines(spark, path)
 
 
-def article_line_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dump lines that are not well formed."""
-    return wiki.article_line_errors(_lines(spark, tables_dir))
+def ingest_articles(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Articles parsed from the well-formed dump lines; malformed lines are set aside and counted."""
+    lines = _lines(spark, tables_dir)
+    set_aside(wiki.article_line_errors(lines), out_dir or fresh_path(spark, "ingest_articles"))
+    return wiki.ingest_articles(lines)
+
+
+def article_line_errors(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Dump lines that are not well formed, written to a quarantine table and read back."""
+    out = out_dir or fresh_path(spark, "article_line_errors")
+    set_aside(wiki.article_line_errors(_lines(spark, tables_dir)), out)
+    return spark.read.parquet(f"{out}/malformed_lines")
 
 
 def filter_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,3 +194,5 @@ TERM_COUNTS_STREAM_SQL = f"""
 WITH {_PARSED_LINES}, {VOCABULARY_CTE}
 SELECT v.term, count(*) AS n_docs FROM articles a JOIN vocab v ON {_MENTION} GROUP BY v.term
 """
+
+SCAN_LINES_SQL = "SELECT line FROM wiki_lines"

@@ -73,3 +73,17 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     if version is None:
         raise FileNotFoundError(f"no committed version under {root}")
     return spark.read.option("basePath", f"{root}/version={version}").parquet(f"{root}/version={version}")
+
+
+def set_aside(rejected: DataFrame, out_dir: str) -> int:
+    """Write rejected rows to ``<out_dir>/malformed_lines`` (a quarantine table) and return their count.
+
+    The count is read back from the written table, so the rejected rows are computed once.
+    """
+    path = f"{out_dir.rstrip('/')}/malformed_lines"
+    rejected.write.mode("errorifexists").parquet(path)
+    spark = rejected.sparkSession
+    n = spark.read.parquet(path).count()
+    (spark.createDataFrame([(n,)], "malformed_lines long").coalesce(1)
+     .write.mode("errorifexists").json(f"{out_dir.rstrip('/')}/malformed_count"))
+    return n

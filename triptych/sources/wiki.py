@@ -18,11 +18,12 @@ MARKER = "</title><text>"
 def scan_lines(spark: SparkSession, path: str, fmt: str = "text") -> DataFrame:
     """One row per text line, in a column named ``line``.
 
-    ``fmt='text'`` reads plain text files; ``fmt='parquet'`` reads a table that already
-    has a ``line`` column.
+    ``fmt='text'`` reads plain text files split on ``\\n`` only, so a carriage return
+    inside or at the end of a line stays part of it; ``fmt='parquet'`` reads a table
+    that already has a ``line`` column.
     """
     if fmt == "text":
-        return spark.read.text(path).withColumnRenamed("value", "line")
+        return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
     return spark.read.format(fmt).load(path).select("line")
 
 
@@ -61,3 +62,9 @@ def article_line_errors(lines: DataFrame, line_col: str = "line", lead: int = 14
     """The lines that cannot be parsed into an article, unchanged."""
     return (parse_articles(lines, line_col, lead, trail)
             .where(~F.col("well_formed")).select(F.col(line_col).alias("line")))
+
+
+def write_lines(lines: DataFrame, path: str, line_col: str = "line") -> str:
+    """Write one text line per row (``\\n``-terminated) to a new folder ``path``."""
+    lines.select(F.col(line_col).alias("value")).write.mode("errorifexists").option("lineSep", "\n").text(path)
+    return path

@@ -39,7 +39,7 @@ def read_keyed(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFrame
     commits = (spark.read.schema("batch_id long, attempt string").json(f"{root}/_commits")
                .groupBy("batch_id").agg(F.min("attempt").alias("attempt")))
     data = spark.read.option("basePath", root).parquet(f"{root}/batch_id=*/attempt=*")
-    committed = data.join(F.broadcast(commits), ["batch_id", "attempt"], "left_semi")
+    committed = data.join(commits, ["batch_id", "attempt"], "left_semi")
     values = [c for c in committed.columns if c not in (*keys, "batch_id", "attempt")]
     latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
     return committed.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
