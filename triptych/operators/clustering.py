@@ -222,17 +222,29 @@ def cluster_assignments(vectors: DataFrame, centroids: Sequence[tuple[int, int]]
     return nearest_centroid(vectors, centroids).drop("squared_distance")
 
 
-def _draw_order(seed: int) -> list[Column]:
-    return [F.xxhash64(F.lit(seed), F.col("question_id"), F.col("x"), F.col("y")), F.rand(seed)]
+def _with_draw_key(vectors: DataFrame, seed: int) -> DataFrame:
+    """Add ``key``, a seeded 64-bit hash that orders rows at random.
+
+    Equal rows are numbered first (``occ``), so every input row, copies included, gets
+    its own key and the same chance. The numbering window is keyed on the question id,
+    which vectors are already partitioned by after their join, and equal rows are
+    interchangeable, so the key set does not depend on partitioning or retries.
+    """
+    occ = F.row_number().over(Window.partitionBy("question_id", "x", "y").orderBy("question_id"))
+    return (vectors.select("question_id", "x", "y", occ.alias("occ"))
+            .withColumn("key", F.xxhash64(F.lit(seed), "question_id", "x", "y", "occ")))
+
+
+_DRAW_ORDER = ["key", "question_id", "x", "y", "occ"]
 
 
 def sample_stratified(vectors: DataFrame, per_stratum: int = 3, seed: int = 42,
                       strata: Sequence[int] | None = None) -> DataFrame:
     """Exactly ``per_stratum`` vectors per x, drawn without replacement, each row equally likely.
 
-    The draw ranks rows by a seeded hash inside each x; Spark plans the filter on the
-    row number as a per-partition group limit, so only ``per_stratum`` rows per x and
-    partition are shuffled. Fails naming every x with too few vectors, including the
+    The draw ranks rows by a seeded hash inside each x (see :func:`_with_draw_key`);
+    Spark plans the filter on the row number as a per-partition group limit, so only
+    ``per_stratum`` rows per x and partition are shuffled. Fails naming every x with too few vectors, including the
     expected ``strata`` that have none.
     """
     counts = {r["x"]: r["n"] for r in vectors.groupBy("x").agg(F.count("*").alias("n")).collect()}
@@ -241,8 +253,8 @@ def sample_stratified(vectors: DataFrame, per_stratum: int = 3, seed: int = 42,
     if short:
         raise ValueError(f"too few vectors to draw {per_stratum} for x = {short} "
                          f"(have {[counts.get(x, 0) for x in short]})")
-    w = Window.partitionBy("x").orderBy(*_draw_order(seed))
-    return (vectors.select("question_id", "x", "y", F.row_number().over(w).alias("draw"))
+    w = Window.partitionBy("x").orderBy(*_DRAW_ORDER)
+    return (_with_draw_key(vectors, seed).select("question_id", "x", "y", F.row_number().over(w).alias("draw"))
             .where(F.col("draw") <= per_stratum).select("question_id", "x", "y"))
 
 
@@ -251,10 +263,10 @@ def sample_uniform(vectors: DataFrame, k: int = 45, seed: int = 42) -> DataFrame
     n = vectors.count()
     if n < k:
         raise ValueError(f"too few vectors to draw {k}: have {n}")
-    return vectors.orderBy(*_draw_order(seed)).limit(k).select("question_id", "x", "y")
+    return _with_draw_key(vectors, seed).orderBy(*_DRAW_ORDER).limit(k).select("question_id", "x", "y")
 
 
 def seeds_from_sample(sample: DataFrame, seed: int = 42) -> list[tuple[int, int]]:
     """Number drawn seed vectors by (x, draw order); the driver receives only those rows."""
-    rows = sample.orderBy("x", *_draw_order(seed)).select("x", "y").collect()
+    rows = sample.orderBy("x", F.xxhash64(F.lit(seed), "question_id", "x", "y"), "y").select("x", "y").collect()
     return [(int(r["x"]), int(r["y"])) for r in rows]
