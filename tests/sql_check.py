@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over the same Parquet tables and compare results with Spark's."""
+"""Run expected-result SQL in DuckDB over the same Parquet tables and compare it with Spark's results."""
 
 from __future__ import annotations
 

@@ -5,7 +5,7 @@ distance ``dx*dx + dy*dy`` in 64-bit integers, the lowest cluster number on ties
 cluster's new centroid is its truncated integer mean; an empty cluster keeps its
 centroid. Iteration stops after the first update whose summed squared shift is below
 ``eta``, or after ``max_iterations`` (Lloyd, 1982, with the integer means and
-convergence test of the reference program).
+convergence test on the sum of squared shifts).
 
 Scale: the vectors are reduced once to weighted distinct points ``(x, y, w)``, whose
 number is bounded by the number of tags times the score range, not by the number of
@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triptych.functions.vocabulary import checked_vocabulary, vocabulary_array
+from triptych.sources.storage import shared_dir
 
 # y values of the three fixed seed centroids that each tag position starts with.
 SEED_SCORES = (0, 3, 30)
@@ -135,8 +136,6 @@ def kmeans(points: DataFrame, seeds: Sequence[tuple[int, int]], eta: float = 20.
     checkpoint folder); each iteration is then one aggregation job that returns ``k``
     rows. ``max_iterations=0`` returns the seeds unchanged.
     """
-    from triptych.sources.storage import shared_dir
-
     centroids = [(int(x), int(y)) for x, y in seeds]
     if max_iterations <= 0:
         return KMeansResult(centroids, 0, 0.0, [])
@@ -270,3 +269,19 @@ def seeds_from_sample(sample: DataFrame, seed: int = 42) -> list[tuple[int, int]
     """Number drawn seed vectors by (x, draw order); the driver receives only those rows."""
     rows = sample.orderBy("x", F.xxhash64(F.lit(seed), "question_id", "x", "y"), "y").select("x", "y").collect()
     return [(int(r["x"]), int(r["y"])) for r in rows]
+
+
+def tag_score_quantiles(vectors: DataFrame, spread: int = 50000, quantiles: Sequence[float] = (0.5, 0.9, 0.99),
+                        accuracy: int = 10000, vocabulary: Sequence[str] | None = None) -> DataFrame:
+    """Per tag position: exact vector count and approximate score quantiles ``p50``, ``p90``, ``p99``.
+
+    ``percentile_approx`` keeps a mergeable summary per tag whose rank error is at most
+    1 / ``accuracy`` of the count, so a tag holding a third of all rows costs a bounded
+    buffer, not its values.
+    """
+    vocab = checked_vocabulary(vocabulary)
+    q = F.percentile_approx("y", list(quantiles), accuracy)
+    names = [f"p{round(v * 100)}" for v in quantiles]
+    return (vectors.groupBy("x").agg(F.count("*").alias("n"), q.alias("q"))
+            .select(F.element_at(vocabulary_array(vocab), (F.col("x") / F.lit(spread)).cast("int") + 1).alias("tag"),
+                    "n", *[F.col("q")[i].alias(n) for i, n in enumerate(names)]))

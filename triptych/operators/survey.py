@@ -11,10 +11,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 CATEGORIES = ("primary_needs", "work", "other")
 
-# Prefix rules as the reference program codes them: a column joins every class one of
+# Prefix rules as originally coded: a column joins every class one of
 # whose prefixes it starts with (t1801 and t1803 count as primary needs and as other;
 # t1805 only as other; t50 nowhere).
 AS_CODED: dict[str, tuple[str, ...]] = {
@@ -149,7 +150,6 @@ def survey_summary(survey: DataFrame, rules: str | dict[str, Sequence[str]] = "a
 
 def survey_summary_typed(summary: DataFrame) -> DataFrame:
     """The summary bound to the six-field record (three labels, three doubles); null hours become 0.0."""
-    from pyspark.sql.types import DoubleType, StringType, StructField, StructType
     keep = [c for c in summary.columns if c not in ("working", "sex", "age", *CATEGORIES)]
     record = StructType([StructField(n, StringType(), False) for n in ("working", "sex", "age")]
                         + [StructField(n, DoubleType(), False) for n in CATEGORIES])

@@ -18,7 +18,8 @@ from triptych.operators import clustering, terms, threads
 from triptych.operators import survey as survey_ops
 from triptych.sources import postings as posting_lines
 from triptych.sources import survey_csv, wiki
-from triptych.sources.storage import commit_version, fresh_path, read_current, read_table, set_aside
+from triptych.sources.storage import (commit_version, current_version, fresh_path, read_current, read_table,
+                                      set_aside, shared_dir)
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -67,7 +68,6 @@ def qa_clustering_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     n_bad = set_aside(posting_lines.posting_line_errors(lines), out)
     postings = posting_lines.ingest_postings(lines)
     dropped = threads.dropped_vector_count(postings).first()
-    from triptych.sources.storage import shared_dir
     shared_dir(spark)
     vectors = threads.question_vectors(postings, spread=spread).checkpoint(eager=True)
     n_vectors = vectors.count()
@@ -152,7 +152,6 @@ def upsert_best_answers(spark: SparkSession, postings: DataFrame, state_root: st
     The state keeps questions without answers and answers without their question, so
     later postings can still match them. Returns the current best-score table.
     """
-    from triptych.sources.storage import current_version
     increment = _answer_state(postings)
     if current_version(spark, state_root) is None:
         merged = increment

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from triptych.operators import clustering, threads
-from triptych.plans.oracle_parts import SEEDS_CTE, VOCABULARY_CTE
+from triptych.plans.result_sql import SEEDS_CTE, VOCABULARY_CTE
 from triptych.sources import postings as posting_lines
 from triptych.sources.storage import fresh_path, read_table, set_aside
 
@@ -127,14 +127,7 @@ def distinct_questions_approx(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def tag_score_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, p90 and p99 of best answer score per tag."""
-    from pyspark.sql import functions as F
-
-    from triptych.functions.vocabulary import LANGUAGES, vocabulary_array
-    vectors = _vectors(spark, tables_dir)
-    q = F.percentile_approx("y", [0.5, 0.9, 0.99], 10000)
-    return (vectors.groupBy("x").agg(F.count("*").alias("n"), q.alias("q"))
-            .select(F.element_at(vocabulary_array(LANGUAGES), (F.col("x") / 50000).cast("int") + 1).alias("tag"),
-                    "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")))
+    return clustering.tag_score_quantiles(_vectors(spark, tables_dir), 50000)
 
 
 SEEDS = clustering.fixed_seeds(50000, 45)
@@ -216,7 +209,7 @@ def sample_uniform(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clustering.sample_uniform(_vectors(spark, tables_dir, 10), 45, 42)
 
 
-# Reference SQL for the queries above (see ``oracle_parts``).
+# SQL stating the expected result of each query above (see ``result_sql``).
 
 _Q = "qs AS (SELECT * FROM qa_postings WHERE posting_type = 1)"
 _A = "ans AS (SELECT * FROM qa_postings WHERE posting_type = 2 AND parent_id IS NOT NULL)"

@@ -1,4 +1,4 @@
-"""Building blocks of the reference SQL that states what the queries return.
+"""Building blocks of the SQL that states what each query returns.
 
 The SQL is plain ANSI-style text over tables registered under their own names; it
 runs in DuckDB, independently of Spark, and the tests compare each query with it.

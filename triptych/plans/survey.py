@@ -106,7 +106,7 @@ def survey_hours_median_approx(spark: SparkSession, tables_dir: str) -> DataFram
     return ops.survey_hours_median_approx(ops.survey_summary(_survey(spark, tables_dir), id_col=None))
 
 
-# Reference SQL for the queries above. It classifies columns by prefix from the table's
+# SQL stating the expected result of each query above. It classifies columns by prefix from the table's
 # column list, unpivots the minutes and sums them per row and class; a class total is
 # null when fewer of its cells are present than it has columns.
 

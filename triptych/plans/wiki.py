@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from triptych.operators import terms
-from triptych.plans.oracle_parts import VOCABULARY_CTE, mentions
+from triptych.plans.result_sql import VOCABULARY_CTE, mentions
 from triptych.sources import wiki
 from triptych.sources.storage import fresh_path, read_table, set_aside
 
@@ -93,7 +93,7 @@ def duplicate_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return terms.duplicate_articles(_articles(spark, tables_dir))
 
 
-# Reference SQL for the queries above (see ``oracle_parts``).
+# SQL stating the expected result of each query above (see ``result_sql``).
 
 _MENTION = mentions("a.text", "v.term")
 
