@@ -14,7 +14,8 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroup
 
 
 def final_plan(df) -> str:
-    df.write.format("noop").mode("overwrite").save()
+    """The executed, final adaptive plan of ``df`` (run through its own query execution)."""
+    df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 

@@ -164,8 +164,19 @@ def term_cooccurrence(articles: DataFrame, vocabulary: Sequence[str] | None = No
 
 
 def duplicate_articles(articles: DataFrame) -> DataFrame:
-    """Distinct (title, text) pairs that occur in two or more rows, with their copy count."""
-    return (articles.groupBy("title", "text").agg(F.count("*").alias("copies"))
+    """Distinct (title, text) pairs that occur in two or more rows, with their copy count.
+
+    A first pass counts a 64-bit hash of each article, which shuffles 16 bytes per row
+    instead of the text. Only rows whose hash occurs more than once (the copies plus
+    any hash collisions) are then grouped exactly by (title, text), so the result is
+    exact while the full texts of unique articles never cross the network. The
+    candidate hashes join back as a broadcast only when adaptive execution sees that
+    they are small.
+    """
+    keyed = articles.select("title", "text", F.xxhash64("title", "text").alias("h"))
+    candidates = keyed.groupBy("h").agg(F.count("*").alias("n")).where(F.col("n") >= 2).select("h")
+    return (keyed.join(candidates, "h", "left_semi")
+            .groupBy("title", "text").agg(F.count("*").alias("copies"))
             .where(F.col("copies") >= 2))
 
 
