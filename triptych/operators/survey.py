@@ -9,7 +9,7 @@ the plan depends on the schema; they are resolved on the driver from ``df.column
 from __future__ import annotations
 
 from collections.abc import Sequence
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -254,3 +254,23 @@ def survey_weighted_grouped(summary: DataFrame, weight: str = "tufnwgtp") -> Dat
         aggs.append(F.round(F.sum(F.when(present, w * F.col(c))) / F.sum(F.when(present, w)), 1).alias(c))
     return (summary.groupBy("working", "sex", "age").agg(*aggs, F.sum(w).alias("weight"))
             .orderBy("working", F.desc("sex"), F.desc("age")))
+
+
+def survey_top_activities(survey: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` activity codes with the most mean daily minutes in each demographic group.
+
+    Labour-force rows are labelled and unpivoted to (group, activity, minutes), a narrow
+    expansion; the means aggregate partially, so at most groups x activity codes rows
+    are shuffled, and the per-group top ``n`` (ties by code) is a window group limit.
+    A mean is over the group's non-null cells of that code. A top-k report.
+    """
+    acts = activity_columns(survey.columns)
+    labels = demographic_label_columns()
+    kept = labor_force_filter(survey).select(*[v.alias(k) for k, v in labels.items()],
+                                             *[F.col(c).cast("int").alias(c) for c in acts])
+    means = (kept.unpivot(["working", "sex", "age"], acts, "activity", "minutes")
+             .groupBy("working", "sex", "age", "activity").agg(F.avg("minutes").alias("mean_minutes")))
+    w = Window.partitionBy("working", "sex", "age").orderBy(F.desc_nulls_last("mean_minutes"), "activity")
+    return (means.select("working", "sex", "age", F.row_number().over(w).cast("int").alias("rank"),
+                         "activity", "mean_minutes")
+            .where(F.col("rank") <= n))

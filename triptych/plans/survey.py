@@ -96,6 +96,11 @@ def survey_weighted_grouped(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.survey_weighted_grouped(ops.survey_summary(_survey(spark, tables_dir), id_col="tufnwgtp"))
 
 
+def survey_top_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five activities with the most mean daily minutes per demographic group."""
+    return ops.survey_top_activities(_survey(spark, tables_dir), 5)
+
+
 def survey_day_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Respondents whose diary does not account for 1440 minutes."""
     return ops.survey_day_check(_survey(spark, tables_dir))
@@ -240,3 +245,18 @@ FROM summary GROUP BY working, sex, age ORDER BY working, sex DESC, age DESC
 COERCE_SURVEY_ROWS_SQL = """
 SELECT CAST(tucaseid AS VARCHAR) AS tucaseid, CAST(COLUMNS(lambda c: c <> 'tucaseid') AS DOUBLE) FROM activity_survey
 """
+
+SURVEY_TOP_ACTIVITIES_SQL = """
+WITH kept AS (SELECT CASE WHEN telfs >= 1 AND telfs < 3 THEN 'working' ELSE 'not working' END AS working,
+                     CASE WHEN tesex = 1 THEN 'male' ELSE 'female' END AS sex,
+                     CASE WHEN teage BETWEEN 15 AND 22 THEN 'young' WHEN teage BETWEEN 23 AND 55 THEN 'active'
+                          ELSE 'elder' END AS age,
+                     COLUMNS('^t[0-9]{6}$')
+              FROM activity_survey WHERE telfs <= 4),
+cells AS (UNPIVOT kept ON COLUMNS('^t[0-9]{6}$') INTO NAME activity VALUE minutes),
+means AS (SELECT working, sex, age, activity, avg(minutes) AS mean_minutes FROM cells GROUP BY ALL)
+SELECT working, sex, age,
+       CAST(row_number() OVER (PARTITION BY working, sex, age ORDER BY mean_minutes DESC NULLS LAST, activity)
+            AS INTEGER) AS rank, activity, mean_minutes
+FROM means QUALIFY rank <= 5
+"""
