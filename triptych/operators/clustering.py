@@ -23,6 +23,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from triptych.functions.constants import constant_table
 from triptych.functions.vocabulary import checked_vocabulary, vocabulary_array
 from triptych.sources.storage import shared_dir
 
@@ -69,14 +70,22 @@ def nearest_centroid(vectors: DataFrame, centroids: Sequence[tuple[int, int]]) -
     """Every vector with its nearest centroid and that squared distance."""
     n = nearest("x", "y", centroids)
     return (vectors.select("question_id", "x", "y", n.alias("n"))
-            .select("question_id", "x", "y", F.col("n.cluster").alias("cluster"),
-                    F.col("n.d").alias("squared_distance")))
+            .select("question_id", "x", "y", _cluster(F.col("n")), F.col("n.d").alias("squared_distance")))
+
+
+def _cluster(n: Column) -> Column:
+    """The cluster number of a :func:`nearest` struct as a non-nullable column.
+
+    A nullable cluster key would let the optimizer infer ``cluster IS NOT NULL`` from a
+    later join or grouping and push that filter, nearest-centroid search included,
+    below the aggregations that made the points, where it would run once per input row.
+    """
+    return F.coalesce(n["cluster"], F.lit(-1)).alias("cluster")
 
 
 def _assigned(points: DataFrame, centroids: Sequence[tuple[int, int]]) -> DataFrame:
     weight = F.col("w") if "w" in points.columns else F.lit(1).cast("long")
-    return points.select(nearest("x", "y", centroids)["cluster"].alias("cluster"),
-                         "x", "y", weight.alias("w"))
+    return points.select(_cluster(nearest("x", "y", centroids)), "x", "y", weight.alias("w"))
 
 
 def centroid_means(points: DataFrame, centroids: Sequence[tuple[int, int]]) -> DataFrame:
@@ -93,8 +102,8 @@ def centroid_means(points: DataFrame, centroids: Sequence[tuple[int, int]]) -> D
 def kmeans_step(points: DataFrame, centroids: Sequence[tuple[int, int]]) -> DataFrame:
     """One update: old and new centroid, size and squared shift for every cluster."""
     spark = points.sparkSession
-    old = spark.createDataFrame([(j, int(cx), int(cy)) for j, (cx, cy) in enumerate(centroids)],
-                                "cluster int, old_x long, old_y long")
+    old = constant_table(spark, [(j, cx, cy) for j, (cx, cy) in enumerate(centroids)],
+                         [("cluster", "int"), ("old_x", "bigint"), ("old_y", "bigint")])
     means = centroid_means(points, centroids)
     new_x = F.coalesce(F.col("x"), F.col("old_x"))
     new_y = F.coalesce(F.col("y"), F.col("old_y"))
@@ -167,16 +176,16 @@ def kmeans(points: DataFrame, seeds: Sequence[tuple[int, int]], eta: float = 20.
 
 def kmeans_table(points: DataFrame, result: KMeansResult) -> DataFrame:
     """The final centroids as (cluster, x, y, iterations)."""
-    return points.sparkSession.createDataFrame(
-        [(j, x, y, result.iterations) for j, (x, y) in enumerate(result.centroids)],
-        "cluster int, x long, y long, iterations int")
+    return constant_table(points.sparkSession,
+                          [(j, x, y, result.iterations) for j, (x, y) in enumerate(result.centroids)],
+                          [("cluster", "int"), ("x", "bigint"), ("y", "bigint"), ("iterations", "int")])
 
 
 def kmeans_trace_table(points: DataFrame, result: KMeansResult) -> DataFrame:
     """One row per iteration run and cluster: move, size and the iteration's total shift."""
-    return points.sparkSession.createDataFrame(
-        result.trace,
-        "iteration int, cluster int, old_x long, old_y long, new_x long, new_y long, size long, total_shift double")
+    return constant_table(points.sparkSession, result.trace,
+                          [("iteration", "int"), ("cluster", "int"), ("old_x", "bigint"), ("old_y", "bigint"),
+                           ("new_x", "bigint"), ("new_y", "bigint"), ("size", "bigint"), ("total_shift", "double")])
 
 
 def cluster_dominant_tag(points: DataFrame, centroids: Sequence[tuple[int, int]], spread: int = 50000,

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from triptych.functions.constants import constant_table
+
 CATEGORIES = ("primary_needs", "work", "other")
 
 # Prefix rules as originally coded: a column joins every class one of
@@ -75,7 +77,7 @@ def classify_activities(survey: DataFrame, rules: str | dict[str, Sequence[str]]
     """(activity, category) for every column of ``survey`` in a class."""
     classes = classified_columns(survey.columns, rules)
     rows = [(col, cat) for cat, cols in classes.items() for col in cols]
-    return survey.sparkSession.createDataFrame(rows, "activity string, category string")
+    return constant_table(survey.sparkSession, rows, [("activity", "string"), ("category", "string")])
 
 
 def activity_minutes_long(survey: DataFrame, id_col: str = "tucaseid") -> DataFrame:

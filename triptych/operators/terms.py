@@ -13,14 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from triptych.functions.constants import constant_table
 from triptych.functions.text import mentioned_terms, mentions, term_mask
 from triptych.functions.vocabulary import checked_vocabulary, vocabulary_array
 
 
 def _vocabulary_table(articles: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
     """The vocabulary as a (position, term) table; it has one row per term."""
-    spark = articles.sparkSession
-    return spark.createDataFrame(list(enumerate(vocabulary)), "position int, term string")
+    return constant_table(articles.sparkSession, enumerate(vocabulary), [("position", "int"), ("term", "string")])
 
 
 def _ranked(counts: DataFrame, *order) -> DataFrame:

@@ -13,6 +13,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triptych.functions.constants import constant_table
 from triptych.functions.vocabulary import LANGUAGES
 from triptych.operators import clustering, terms, threads
 from triptych.operators import survey as survey_ops
@@ -27,7 +28,7 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
 
 
 def _write_summary(spark: SparkSession, path: str, summary: dict) -> None:
-    spark.createDataFrame([(json.dumps(summary, sort_keys=True),)], "value string").coalesce(1).write.text(path)
+    constant_table(spark, [(json.dumps(summary, sort_keys=True),)], [("value", "string")]).coalesce(1).write.text(path)
 
 
 def term_ranking_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triptych.functions.constants import constant_table
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, which the cluster shares between executors.
@@ -52,7 +54,7 @@ def commit_version(df: DataFrame, root: str, partition_by: list[str] | None = No
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{root}/version={version}")
     spark = df.sparkSession
-    (spark.createDataFrame([(version,)], "version string")
+    (constant_table(spark, [(version,)], [("version", "string")])
      .coalesce(1).write.mode("append").json(f"{root}/_commits"))
     return version
 
@@ -84,6 +86,6 @@ def set_aside(rejected: DataFrame, out_dir: str) -> int:
     rejected.write.mode("errorifexists").parquet(path)
     spark = rejected.sparkSession
     n = spark.read.parquet(path).count()
-    (spark.createDataFrame([(n,)], "malformed_lines long").coalesce(1)
+    (constant_table(spark, [(n,)], [("malformed_lines", "bigint")]).coalesce(1)
      .write.mode("errorifexists").json(f"{out_dir.rstrip('/')}/malformed_count"))
     return n

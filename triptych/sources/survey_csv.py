@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from triptych.functions.constants import constant_table
+
 
 def write_survey_csv(survey: DataFrame, path: str) -> str:
     """Write ``survey`` as CSV with a header row, columns in table order, nulls as empty fields."""
@@ -29,7 +31,7 @@ def read_survey_csv(spark: SparkSession, path: str, schema: StructType | None =
 def column_types(df: DataFrame) -> DataFrame:
     """(position, name, type) per column, positions from 1, types as Spark SQL names."""
     rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
-    return df.sparkSession.createDataFrame(rows, "position int, name string, type string")
+    return constant_table(df.sparkSession, rows, [("position", "int"), ("name", "string"), ("type", "string")])
 
 
 def coerce_survey_rows(df: DataFrame) -> DataFrame:

@@ -17,13 +17,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triptych.functions.constants import constant_table
+
 
 def write_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     """Write one micro-batch's changed rows and commit them."""
     attempt = "a" + uuid.uuid4().hex
     batch.write.mode("errorifexists").parquet(f"{root}/batch_id={batch_id}/attempt={attempt}")
     spark = batch.sparkSession
-    (spark.createDataFrame([(int(batch_id), attempt)], "batch_id long, attempt string")
+    (constant_table(spark, [(batch_id, attempt)], [("batch_id", "bigint"), ("attempt", "string")])
      .coalesce(1).write.mode("append").json(f"{root}/_commits"))
 
 
