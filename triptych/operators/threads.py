@@ -93,19 +93,20 @@ def question_tag_index(postings: DataFrame, vocabulary: Sequence[str] | None = N
     return questions(postings).select("id", "tag", tag_position(F.col("tag"), vocab).alias("tag_index"))
 
 
-def question_vectors(postings: DataFrame, spread: int = 50000,
-                     vocabulary: Sequence[str] | None = None,
-                     on_unknown: str = "drop") -> DataFrame:
-    """(question_id, x, y) per answered question record: x = tag position x spread, y = high score.
+def scored_questions(postings: DataFrame, vocabulary: Sequence[str] | None = None) -> DataFrame:
+    """:func:`best_answer_score` plus ``tag_index``, the vocabulary position of the whole tag."""
+    vocab = checked_vocabulary(vocabulary)
+    return best_answer_score(postings).withColumn("tag_index", tag_position(F.col("tag"), vocab))
+
+
+def vectors_from_scored(scored: DataFrame, spread: int = 50000, on_unknown: str = "drop") -> DataFrame:
+    """(question_id, x, y) from :func:`scored_questions`: x = tag_index x spread, y = high score.
 
     Records whose tag is null or not exactly a vocabulary entry are dropped
-    (``on_unknown='drop'``) or make the query fail (``'raise'``); use
-    :func:`dropped_vector_count` to count them.
+    (``on_unknown='drop'``) or make the query fail (``'raise'``).
     """
     if spread <= 0:
         raise ValueError("spread must be positive")
-    vocab = checked_vocabulary(vocabulary)
-    scored = best_answer_score(postings).withColumn("tag_index", tag_position(F.col("tag"), vocab))
     if on_unknown == "raise":
         scored = scored.withColumn(
             "tag_index",
@@ -119,13 +120,27 @@ def question_vectors(postings: DataFrame, spread: int = 50000,
                     F.col("high_score").cast("long").alias("y")))
 
 
+def dropped_from_scored(scored: DataFrame) -> DataFrame:
+    """One row: records of :func:`scored_questions` with a null tag and with an unknown tag."""
+    return scored.agg(F.count_if(F.col("tag").isNull()).alias("null_tag"),
+                      F.count_if(F.col("tag").isNotNull() & F.col("tag_index").isNull()).alias("unknown_tag"))
+
+
+def question_vectors(postings: DataFrame, spread: int = 50000,
+                     vocabulary: Sequence[str] | None = None,
+                     on_unknown: str = "drop") -> DataFrame:
+    """(question_id, x, y) per answered question record: x = tag position x spread, y = high score.
+
+    Records whose tag is null or not exactly a vocabulary entry are dropped
+    (``on_unknown='drop'``) or make the query fail (``'raise'``); use
+    :func:`dropped_vector_count` to count them.
+    """
+    return vectors_from_scored(scored_questions(postings, vocabulary), spread, on_unknown)
+
+
 def dropped_vector_count(postings: DataFrame, vocabulary: Sequence[str] | None = None) -> DataFrame:
     """One row: answered question records dropped for a null tag and for an unknown tag."""
-    vocab = checked_vocabulary(vocabulary)
-    scored = best_answer_score(postings)
-    pos = tag_position(F.col("tag"), vocab)
-    return scored.agg(F.count_if(F.col("tag").isNull()).alias("null_tag"),
-                      F.count_if(F.col("tag").isNotNull() & pos.isNull()).alias("unknown_tag"))
+    return dropped_from_scored(scored_questions(postings, vocabulary))
 
 
 def _question_ids(postings: DataFrame) -> DataFrame:

@@ -59,18 +59,19 @@ def qa_clustering_job(spark: SparkSession, tables_dir: str, out_dir: str | None
 
     Malformed lines go to ``<out>/malformed_lines``; the run summary (malformed lines,
     records dropped for a null or unknown tag, vectors, iterations, final shift) goes
-    to ``<out>/summary``; the report to ``<out>/cluster_report``. The vectors are
-    checkpointed once and reused by the seed draw and by the weighted points that
-    every iteration reads. A spread below 500 draws ``k`` seeds regardless of tag;
+    to ``<out>/summary``; the report to ``<out>/cluster_report``. The scored question
+    records are checkpointed once; the drop counts, the seed draw and the weighted
+    points that every iteration reads all come from that checkpoint. A spread below 500 draws ``k`` seeds regardless of tag;
     otherwise ``k / 15`` per tag.
     """
     out = _out(spark, out_dir, "qa_clustering_job")
     lines = read_table(spark, tables_dir, "qa_lines").select("line")
     n_bad = set_aside(posting_lines.posting_line_errors(lines), out)
     postings = posting_lines.ingest_postings(lines)
-    dropped = threads.dropped_vector_count(postings).first()
     shared_dir(spark)
-    vectors = threads.question_vectors(postings, spread=spread).checkpoint(eager=True)
+    scored = threads.scored_questions(postings).checkpoint(eager=True)
+    dropped = threads.dropped_from_scored(scored).first()
+    vectors = threads.vectors_from_scored(scored, spread)
     n_vectors = vectors.count()
     if spread < 500:
         sample = clustering.sample_uniform(vectors, k, seed)
