@@ -115,3 +115,13 @@ def test_answer_latency(spark):
     df = spark.createDataFrame(rows, SCHEMA + ", posted_at timestamp")
     got = {r["tag"]: tuple(r)[1:] for r in threads.answer_latency_by_tag(df).collect()}
     assert got == {"Java": (2, 0.5, 1, 1), "Perl": (1, 72.0, 0, 0)}
+
+
+def test_salted_pairs_equal_plain_pairs(spark):
+    rows = ([(1, 77, None, None, 1, "Java"), (1, 77, None, None, 1, "Java"), (1, 5, None, None, 2, "PHP")]
+            + [(2, 1000 + i, None, 77, i % 7, None) for i in range(300)]
+            + [(2, 1000, None, 77, 0, None), (2, 2000, None, 5, 3, None)])
+    df = spark.createDataFrame(rows, SCHEMA)
+    plain = sorted(tuple(r) for r in threads.join_questions_answers(df).collect())
+    salted = sorted(tuple(r) for r in threads.join_questions_answers(df, hot_rows=50, buckets=8).collect())
+    assert salted == plain and len(plain) == 2 * 301 + 1

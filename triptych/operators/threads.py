@@ -8,8 +8,7 @@ One question can hold a large share of all answers. Operators that only need a
 per-question summary therefore aggregate the answers by parent id first: partial
 aggregation collapses the hot question inside each map task, and the join that
 follows sees one answer row per question. Only :func:`join_questions_answers`, whose
-output is the pairs themselves, joins row to row; adaptive execution splits a skewed
-partition of that join.
+output is the pairs themselves, joins row to row; it salts the hot question ids.
 """
 
 from __future__ import annotations
@@ -42,13 +41,30 @@ def split_postings(postings: DataFrame) -> DataFrame:
     return q.unionByName(a)
 
 
-def join_questions_answers(postings: DataFrame) -> DataFrame:
-    """One row per (question row, answer row) pair."""
+def join_questions_answers(postings: DataFrame, hot_rows: int = 1_000_000, buckets: int = 64) -> DataFrame:
+    """One row per (question row, answer row) pair.
+
+    Question ids with at least ``hot_rows`` answer rows are split: their answers are
+    spread over ``buckets`` salt values by a hash of the answer, and their question rows
+    are repeated once per salt value, so each pair still appears exactly once while the
+    hot key's work spreads over ``buckets`` tasks. The hot ids come from a partially
+    aggregated count; there are at most (answer rows / ``hot_rows``) of them, which
+    bounds the broadcast that marks them.
+    """
     q = questions(postings).select(F.col("id").alias("question_id"),
                                    F.col("score").alias("question_score"), "tag")
     a = answers(postings).select(F.col("parent_id").alias("question_id"),
                                  F.col("id").alias("answer_id"), F.col("score").alias("answer_score"))
-    return q.join(a, "question_id", "inner")
+    hot = (a.groupBy("question_id").agg(F.count("*").alias("n")).where(F.col("n") >= hot_rows)
+           .select("question_id", F.lit(True).alias("hot")))
+    salted_a = (a.join(F.broadcast(hot), "question_id", "left")
+                .withColumn("salt", F.when(F.col("hot"), F.pmod(F.xxhash64("answer_id", "answer_score"), F.lit(buckets)))
+                            .otherwise(F.lit(0)).cast("int")).drop("hot"))
+    salted_q = (q.join(F.broadcast(hot), "question_id", "left")
+                .withColumn("salt", F.explode(F.when(F.col("hot"), F.sequence(F.lit(0), F.lit(buckets - 1)))
+                                              .otherwise(F.array(F.lit(0))))).drop("hot"))
+    return (salted_q.join(salted_a, ["question_id", "salt"], "inner")
+            .select("question_id", "question_score", "tag", "answer_id", "answer_score"))
 
 
 def answer_stats(postings: DataFrame) -> DataFrame:
