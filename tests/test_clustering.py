@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from triptych.functions.vocabulary import LANGUAGES
 from triptych.operators import clustering, threads
 from triptych.sources.storage import read_table
 
@@ -55,6 +56,27 @@ def test_median_of_even_count_is_floor_of_middle_mean(spark):
     assert (got["size"], got["mean_score"], got["median_score"]) == (4, 4, 3)
 
 
+def _nearest(x, y, centroids):
+    return min(range(len(centroids)), key=lambda j: ((x - centroids[j][0]) ** 2 + (y - centroids[j][1]) ** 2, j))
+
+
+def _python_report(points, centroids, spread, vocab):
+    clusters = {}
+    for x, y in points:
+        clusters.setdefault(_nearest(x, y, centroids), []).append((x, y))
+    rows = []
+    for c, members in clusters.items():
+        counts = {}
+        for x, _ in members:
+            counts[x] = counts.get(x, 0) + 1
+        best = min(counts, key=lambda x: (-counts[x], x))
+        ys = sorted(y for _, y in members)
+        n = len(ys)
+        median = ys[n // 2] if n % 2 else (ys[n // 2 - 1] + ys[n // 2]) // 2
+        rows.append((c, vocab[best // spread], float(100 * counts[best] // n), n, sum(ys) // n, median))
+    return sorted(rows, key=lambda r: (r[4], r[0]))
+
+
 def _python_kmeans(points, seeds, eta=20.0, max_iterations=120):
     centroids = list(seeds)
     for it in range(1, max_iterations + 1):
@@ -81,9 +103,11 @@ def test_kmeans_matches_python_model(spark, small, spread):
     expected, iterations = _python_kmeans(points, seeds)
     result = clustering.kmeans(vec, seeds)
     assert (result.centroids, result.iterations) == (expected, iterations)
+    assert {r[0] for r in result.trace} == set(range(1, iterations + 1))
     report = clustering.cluster_report(clustering.weighted_points(vec), result.centroids, spread).collect()
-    assert sum(r["size"] for r in report) == len(points)
-    assert [r["mean_score"] for r in report] == sorted(r["mean_score"] for r in report)
+    assert [tuple(r) for r in report] == _python_report(points, expected, spread, LANGUAGES)
+    assigned = sorted((r["x"], r["y"], r["cluster"]) for r in clustering.cluster_assignments(vec, expected).collect())
+    assert assigned == sorted((x, y, _nearest(x, y, expected)) for x, y in points)
 
 
 def test_stratified_sample(spark, small):
