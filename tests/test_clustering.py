@@ -108,6 +108,15 @@ def test_kmeans_matches_python_model(spark, small, spread):
     assert [tuple(r) for r in report] == _python_report(points, expected, spread, LANGUAGES)
     assigned = sorted((r["x"], r["y"], r["cluster"]) for r in clustering.cluster_assignments(vec, expected).collect())
     assert assigned == sorted((x, y, _nearest(x, y, expected)) for x, y in points)
+    spread_of = {}
+    for x, y in points:
+        j = _nearest(x, y, expected)
+        d = (x - expected[j][0]) ** 2 + (y - expected[j][1]) ** 2
+        n, total, top = spread_of.get(j, (0, 0, 0))
+        spread_of[j] = (n + 1, total + d, max(top, d))
+    distortion = {r["cluster"]: (r["size"], r["sum_squared_distance"], r["max_squared_distance"])
+                  for r in clustering.cluster_distortion(clustering.weighted_points(vec), expected).collect()}
+    assert distortion == spread_of
 
 
 def test_stratified_sample(spark, small):

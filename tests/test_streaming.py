@@ -95,3 +95,14 @@ def test_replayed_batch_is_not_counted_twice(spark):
     write_batch(rows.withColumn("n", F.col("n") + 10).where("k = 'a'"), 1, root)  # replay of batch 1
     got = {r["k"]: r["n"] for r in read_keyed(spark, root, ["k"]).collect()}
     assert got == {"a": 11, "b": 2}
+
+
+def test_compaction_keeps_current_rows(spark):
+    from triptych.streaming.keyed_table import compact, read_keyed, write_batch
+    root = fresh_path(spark, "keyed-compact")
+    write_batch(spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long"), 0, root)
+    write_batch(spark.createDataFrame([("a", 5)], "k string, n long"), 1, root)
+    assert compact(spark, root, ["k"]) == 1
+    write_batch(spark.createDataFrame([("b", 9), ("c", 3)], "k string, n long"), 2, root)
+    got = {r["k"]: r["n"] for r in read_keyed(spark, root, ["k"]).collect()}
+    assert got == {"a": 5, "b": 9, "c": 3}

@@ -225,6 +225,22 @@ def cluster_report(points: DataFrame, centroids: Sequence[tuple[int, int]], spre
             .orderBy("mean_score", "cluster"))
 
 
+def cluster_distortion(points: DataFrame, centroids: Sequence[tuple[int, int]]) -> DataFrame:
+    """Per non-empty cluster: size, the within-cluster sum of squared distances to its
+    centroid, and the largest squared distance (how tight the cluster is).
+
+    Works on vectors or weighted points; with weights each distinct point counts
+    ``w`` times. One pass, partial aggregation, no join.
+    """
+    weight = F.col("w") if "w" in points.columns else F.lit(1).cast("long")
+    n = nearest("x", "y", centroids)
+    return (points.select(n.alias("n"), weight.alias("w"))
+            .select(_cluster(F.col("n")), F.col("n.d").alias("d"), "w")
+            .groupBy("cluster")
+            .agg(F.sum("w").alias("size"), F.sum(F.col("d") * F.col("w")).alias("sum_squared_distance"),
+                 F.max("d").alias("max_squared_distance")))
+
+
 def cluster_assignments(vectors: DataFrame, centroids: Sequence[tuple[int, int]]) -> DataFrame:
     """Every vector labelled with the number of its nearest centroid."""
     return nearest_centroid(vectors, centroids).drop("squared_distance")

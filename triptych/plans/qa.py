@@ -192,6 +192,12 @@ def cluster_report_low_spread(spark: SparkSession, tables_dir: str) -> DataFrame
     return clustering.cluster_report(points, result.centroids, 10)
 
 
+def cluster_distortion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size and squared-distance spread of each final k-means cluster."""
+    points, result = _run(spark, tables_dir)
+    return clustering.cluster_distortion(points, result.centroids)
+
+
 def cluster_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vector with its final k-means cluster."""
     points, result = _run(spark, tables_dir)
