@@ -106,3 +106,16 @@ def test_ranking_scans_the_corpus_once_and_uses_no_python(spark):
     plan = terms.rank_terms(df)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("Scan ExistingRDD") + plan.count("LocalTableScan") <= 2
+
+
+def test_term_index_versions_and_lookup(spark):
+    from triptych.plans.jobs import term_index_lookup, write_term_index
+    from triptych.sources.storage import fresh_path, read_current
+    root = fresh_path(spark, "term-index")
+    write_term_index(articles(spark, [("a", "Java"), ("a", "Java"), ("b", "Perl Java")]), root)
+    write_term_index(articles(spark, [("c", "Java")]), root)   # a rerun replaces the index
+    assert sorted(tuple(r) for r in read_current(spark, root).select("term", "title", "copies").collect()) == [
+        ("Java", "c", 1)]
+    df = term_index_lookup(spark, root, "Java")
+    assert [tuple(r) for r in df.collect()] == [("Java", "c", 1)]
+    assert "PartitionFilters: [isnotnull(term" in df._jdf.queryExecution().executedPlan().toString()

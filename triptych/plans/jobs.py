@@ -118,6 +118,11 @@ def term_index_table(spark: SparkSession, tables_dir: str, root: str | None = No
     return read_current(spark, root).select("term", "title", "copies")
 
 
+def term_index_lookup(spark: SparkSession, root: str, term: str) -> DataFrame:
+    """Titles (with copies) of the current index version for one term; reads only that term's partition."""
+    return read_current(spark, root).where(F.col("term") == term).select("term", "title", "copies")
+
+
 UPSERT_CUTOFF_MICROS = 1451606400 * 1_000_000  # 2016-01-01 00:00:00 UTC
 
 
