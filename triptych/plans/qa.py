@@ -170,6 +170,12 @@ def kmeans_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clustering.kmeans_trace_table(points, result)
 
 
+def kmeans_low_spread_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every k-means iteration with tag positions 10 apart, where clusters mix tags."""
+    points, result = _run(spark, tables_dir, 10)
+    return clustering.kmeans_trace_table(points, result)
+
+
 def cluster_dominant_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dominant tag per cluster of the fixed-seed assignment."""
     return clustering.cluster_dominant_tag(_points(spark, tables_dir), SEEDS, 50000)
