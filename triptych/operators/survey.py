@@ -83,7 +83,7 @@ def classify_activities(survey: DataFrame, rules: str | dict[str, Sequence[str]]
 def activity_minutes_long(survey: DataFrame, id_col: str = "tucaseid") -> DataFrame:
     """One row per respondent row and activity with minutes above 0 (an unpivot; no shuffle)."""
     acts = activity_columns(survey.columns)
-    return (survey.select(id_col, *[F.col(c).cast("int").alias(c) for c in acts])
+    return (survey.selectExpr(_quoted(id_col), *[f"CAST({_quoted(c)} AS INT) AS {_quoted(c)}" for c in acts])
             .unpivot([id_col], acts, "activity", "minutes")
             .where(F.col("minutes") > 0))
 
@@ -96,19 +96,26 @@ def activity_minutes_by_category(survey: DataFrame, rules: str | dict[str, Seque
     return activity_minutes_long(survey, id_col).join(F.broadcast(pairs), "activity")
 
 
-def _sum_tree(cols: Sequence[Column]) -> Column:
-    """Balanced sum, so a class of many columns nests log2(n) levels, not n."""
-    if len(cols) == 1:
-        return cols[0]
-    mid = len(cols) // 2
-    return _sum_tree(cols[:mid]) + _sum_tree(cols[mid:])
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _sum_sql(terms: Sequence[str]) -> str:
+    """Balanced SQL sum, so a class of many columns nests log2(n) levels, not n."""
+    if len(terms) == 1:
+        return terms[0]
+    mid = len(terms) // 2
+    return f"({_sum_sql(terms[:mid])} + {_sum_sql(terms[mid:])})"
 
 
 def class_hours(cols: Sequence[str]) -> Column:
-    """Sum of the class's minutes divided by 60; null if any is null; 0.0 for no columns."""
+    """Sum of the class's minutes divided by 60; null if any is null; 0.0 for no columns.
+
+    Written as one SQL expression, so a class of ninety columns costs one call to build.
+    """
     if not cols:
         return F.lit(0.0)
-    return _sum_tree([F.col(c).cast("long") for c in cols]) / F.lit(60.0)
+    return F.expr(f"{_sum_sql([f'CAST({_quoted(c)} AS BIGINT)' for c in cols])} / CAST(60 AS DOUBLE)")
 
 
 def category_hours(survey: DataFrame, rules: str | dict[str, Sequence[str]] = "as_coded",
@@ -227,8 +234,8 @@ def survey_day_check(survey: DataFrame, id_col: str = "tucaseid", day_minutes: i
     rows are de-duplicated (shuffled).
     """
     acts = activity_columns(survey.columns)
-    total = _sum_tree([F.coalesce(F.col(c).cast("long"), F.lit(0)) for c in acts])
-    nulls = _sum_tree([F.col(c).isNull().cast("int") for c in acts])
+    total = F.expr(_sum_sql([f"COALESCE(CAST({_quoted(c)} AS BIGINT), 0)" for c in acts]))
+    nulls = F.expr(_sum_sql([f"CAST({_quoted(c)} IS NULL AS INT)" for c in acts]))
     return (survey.select(id_col, total.alias("total_minutes"), nulls.alias("null_cells"))
             .where((F.col("null_cells") > 0) | (F.col("total_minutes") != day_minutes))
             .dropDuplicates([id_col]))
@@ -268,8 +275,9 @@ def survey_top_activities(survey: DataFrame, n: int = 5) -> DataFrame:
     """
     acts = activity_columns(survey.columns)
     labels = demographic_label_columns()
-    kept = labor_force_filter(survey).select(*[v.alias(k) for k, v in labels.items()],
-                                             *[F.col(c).cast("int").alias(c) for c in acts])
+    kept = (labor_force_filter(survey)
+            .select(*[v.alias(k) for k, v in labels.items()], *[F.col(c) for c in acts])
+            .selectExpr("working", "sex", "age", *[f"CAST({_quoted(c)} AS INT) AS {_quoted(c)}" for c in acts]))
     means = (kept.unpivot(["working", "sex", "age"], acts, "activity", "minutes")
              .groupBy("working", "sex", "age", "activity").agg(F.avg("minutes").alias("mean_minutes")))
     w = Window.partitionBy("working", "sex", "age").orderBy(F.desc_nulls_last("mean_minutes"), "activity")
