@@ -198,6 +198,12 @@ def cluster_report_low_spread(spark: SparkSession, tables_dir: str) -> DataFrame
     return clustering.cluster_report(points, result.centroids, 10)
 
 
+def squared_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's squared distance to its nearest final k-means centroid (per-point distortion)."""
+    points, result = _run(spark, tables_dir)
+    return clustering.nearest_centroid(_vectors(spark, tables_dir), result.centroids)
+
+
 def cluster_distortion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size and squared-distance spread of each final k-means cluster."""
     points, result = _run(spark, tables_dir)
