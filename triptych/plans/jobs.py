@@ -20,7 +20,7 @@ from triptych.operators import survey as survey_ops
 from triptych.sources import postings as posting_lines
 from triptych.sources import survey_csv, wiki
 from triptych.sources.storage import (commit_version, current_version, fresh_path, read_current, read_table,
-                                      set_aside, shared_dir)
+                                      shared_dir, split_once)
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -34,7 +34,8 @@ def _write_summary(spark: SparkSession, path: str, summary: dict) -> None:
 def term_ranking_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Dump lines -> articles -> the three rankings, written as one table.
 
-    Malformed lines are written to ``<out>/malformed_lines`` and counted. The three
+    Lines are parsed once and written to ``<out>/split``, partitioned by ``malformed``
+    (the quarantine table is ``malformed=true``), and the malformed lines are counted. The three
     methods all rank the same per-term counts, so they share one scan and one
     partial aggregation: the per-term counts are one DataFrame and the union of the
     three rankings reuses its exchange, so the corpus is scanned once. Returns the written table
@@ -42,8 +43,9 @@ def term_ranking_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """
     out = _out(spark, out_dir, "term_ranking_job")
     lines = read_table(spark, tables_dir, "wiki_lines").select("line")
-    n_bad = set_aside(wiki.article_line_errors(lines), out)
-    counts = terms.term_counts(wiki.ingest_articles(lines))
+    parsed = wiki.parse_articles(lines).withColumn("malformed", ~F.col("well_formed"))
+    articles, _, n_bad = split_once(parsed, "malformed", ["line"], ["title", "text"], out)
+    counts = terms.term_counts(articles)
     per_term = terms.rank_counts(counts).select(F.lit("per_term").alias("method"), "*")
     index = terms.rank_mentioned(counts).select(F.lit("index").alias("method"), "*")
     single = terms.rank_mentioned(counts).select(F.lit("single_pass").alias("method"), "*")
@@ -57,7 +59,8 @@ def qa_clustering_job(spark: SparkSession, tables_dir: str, out_dir: str | None
                       seed: int = 42) -> DataFrame:
     """Posting lines -> answered-question vectors -> k-means from sampled seeds -> cluster report.
 
-    Malformed lines go to ``<out>/malformed_lines``; the run summary (malformed lines,
+    Lines are parsed once and written to ``<out>/split``, partitioned by ``malformed``
+    (the quarantine table is ``malformed=true``); the run summary (malformed lines,
     records dropped for a null or unknown tag, vectors, iterations, final shift) goes
     to ``<out>/summary``; the report to ``<out>/cluster_report``. The scored question
     records are checkpointed once; the drop counts, the seed draw and the weighted
@@ -66,8 +69,8 @@ def qa_clustering_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     """
     out = _out(spark, out_dir, "qa_clustering_job")
     lines = read_table(spark, tables_dir, "qa_lines").select("line")
-    n_bad = set_aside(posting_lines.posting_line_errors(lines), out)
-    postings = posting_lines.ingest_postings(lines)
+    postings, _, n_bad = split_once(posting_lines.parse_postings(lines), "malformed", ["line"],
+                                    posting_lines.POSTING_COLUMNS, out)
     shared_dir(spark)
     scored = threads.scored_questions(postings).checkpoint(eager=True)
     dropped = threads.dropped_from_scored(scored).first()

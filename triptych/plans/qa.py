@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from triptych.operators import clustering, threads
 from triptych.plans.result_sql import SEEDS_CTE, VOCABULARY_CTE
 from triptych.sources import postings as posting_lines
-from triptych.sources.storage import fresh_path, read_table, set_aside
+from triptych.sources.storage import fresh_path, read_table, split_once
 
 POSTING_COLUMNS = ["posting_type", "id", "accepted_answer", "parent_id", "score", "tag"]
 
@@ -29,18 +29,25 @@ def _points(spark: SparkSession, tables_dir: str, spread: int = 50000) -> DataFr
     return clustering.weighted_points(_vectors(spark, tables_dir, spread))
 
 
+def _split_lines(spark: SparkSession, tables_dir: str, out_dir: str | None, name: str):
+    parsed = posting_lines.parse_postings(_lines(spark, tables_dir))
+    return split_once(parsed, "malformed", ["line"], posting_lines.POSTING_COLUMNS,
+                      out_dir or fresh_path(spark, name))
+
+
 def ingest_postings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Typed postings from the well-formed posting lines; malformed lines are set aside and counted."""
-    lines = _lines(spark, tables_dir)
-    set_aside(posting_lines.posting_line_errors(lines), out_dir or fresh_path(spark, "ingest_postings"))
-    return posting_lines.ingest_postings(lines)
+    """Typed postings from the well-formed posting lines; malformed lines are set aside and counted.
+
+    Lines are parsed once: good rows and quarantined lines are written together and read back.
+    """
+    good, _, _ = _split_lines(spark, tables_dir, out_dir, "ingest_postings")
+    return good
 
 
 def posting_line_errors(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Posting lines that cannot be parsed, written to a quarantine table and read back."""
-    out = out_dir or fresh_path(spark, "posting_line_errors")
-    set_aside(posting_lines.posting_line_errors(_lines(spark, tables_dir)), out)
-    return spark.read.parquet(f"{out}/malformed_lines")
+    _, bad, _ = _split_lines(spark, tables_dir, out_dir, "posting_line_errors")
+    return bad
 
 
 def split_postings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -89,3 +89,28 @@ def set_aside(rejected: DataFrame, out_dir: str) -> int:
     (constant_table(spark, [(n,)], [("malformed_lines", "bigint")]).coalesce(1)
      .write.mode("errorifexists").json(f"{out_dir.rstrip('/')}/malformed_count"))
     return n
+
+
+def split_once(parsed: DataFrame, flag: str, rejected: list[str], accepted: list[str],
+               out_dir: str) -> tuple[DataFrame, DataFrame, int]:
+    """Write parsed rows once, partitioned by the boolean column ``flag``, and read both sides back.
+
+    Rows where ``flag`` is true keep only the ``rejected`` columns (the quarantine table,
+    ``<out_dir>/split/<flag>=true``), the others only the ``accepted`` columns, so the
+    parse runs in one pass and nothing is stored twice. Returns the accepted rows, the
+    rejected rows and the number of rejected rows (also written to ``<out_dir>/malformed_count``).
+    """
+    spark = parsed.sparkSession
+    path = f"{out_dir.rstrip('/')}/split"
+    is_bad = F.col(flag)
+    (parsed.select(*[F.when(is_bad, F.col(c)).alias(c) for c in rejected],
+                   *[F.when(~is_bad, F.col(c)).alias(c) for c in accepted], is_bad.alias(flag))
+     .write.mode("errorifexists").partitionBy(flag).parquet(path))
+    schema = parsed.select(*rejected, *accepted, flag).schema
+    table = spark.read.schema(schema).parquet(path)
+    bad = table.where(F.col(flag)).select(*rejected)
+    good = table.where(~F.col(flag)).select(*accepted)
+    n = bad.count()
+    (constant_table(spark, [(n,)], [("malformed_lines", "bigint")]).coalesce(1)
+     .write.mode("errorifexists").json(f"{out_dir.rstrip('/')}/malformed_count"))
+    return good, bad, n
