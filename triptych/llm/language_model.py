@@ -30,7 +30,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Words that every task holds with their counts; the counts of the others are joined.
 FREQUENT_WORDS = 1 << 20
 #: Output classes: the most frequent subwords have their own, the others share the last ones by frequency.
-CLASSES, SHARED_CLASSES = 384, 16
+CLASSES, SHARED_CLASSES = attention.GROUPS**2, 16
 #: One in so many training documents trains the attention model.
 TRAINED_ON = 32
 #: Times that the tasks' parameters are averaged.
@@ -131,12 +131,12 @@ def _laid_out(subwords: Subwords, classes: np.ndarray, raw, starts, ends, words,
 
 
 def _flat(model: dict[str, np.ndarray]) -> np.ndarray:
-    return np.concatenate([model[n].reshape(-1) for n in ("query", "key", "value", "out", "place")])
+    return np.concatenate([model[n].reshape(-1) for n in attention.TRAINED])
 
 
 def _shaped(model: dict[str, np.ndarray], flat: np.ndarray) -> dict[str, np.ndarray]:
     out, at = dict(model), 0
-    for n in ("query", "key", "value", "out", "place"):
+    for n in attention.TRAINED:
         out[n] = flat[at:at + model[n].size].reshape(model[n].shape).astype(np.float32)
         at += model[n].size
     return out
@@ -147,7 +147,7 @@ def _trainer(ranks: bytes, classes: np.ndarray, model: dict[str, np.ndarray], fr
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords = Subwords(ranks)
         own, tokens, shares = dict(model), 0, []
-        for name in ("query", "key", "value", "out", "place"):
+        for name in attention.TRAINED:
             own[name] = model[name].copy()
         for batch in batches:
             for _, _, raw, starts, ends, words, hashes in _split(batch.column("text")):
@@ -270,8 +270,7 @@ def score_documents(documents: DataFrame, held_out: str = "coalesce(pmod(crc32(c
     of_class = np.bincount(classes, used, CLASSES)
     within = np.log(used / of_class[classes]).astype(np.float32)
     follow = _column(counts.where(F.col("kind") == FOLLOWING), CLASSES * CLASSES).reshape(CLASSES, CLASSES) + 10 * of_class / of_class.sum()
-    model = attention.start(CLASSES)
-    model["follow"] = np.log(np.vstack([follow / follow.sum(1, keepdims=True), of_class / of_class.sum()])).astype(np.float32)
+    model = attention.start() | attention.follow(follow)
     weight = 0.5
     for _ in range(ROUNDS):
         trained = (sample.select("text").mapInArrow(_trainer(ranks, classes, model, frequent, within), "place long, value double, weight double")
