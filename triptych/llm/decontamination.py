@@ -143,7 +143,7 @@ def _searcher(windows: Windows, clean: bool) -> Callable[[Iterator[pa.RecordBatc
     return run
 
 
-def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, clean: bool = False) -> DataFrame:
+def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, clean: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Search every text of ``documents(doc_id, text)`` for windows of ``benchmark(item_id, text)``.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z
@@ -153,14 +153,14 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, clean: b
     Returns ``doc_id, text, n_words, n_hit, items, cleaned`` for each row: the document's
     words, those inside a window, and the ids of the items found. With ``clean``,
     ``cleaned`` is the text without the words hit, or null if none is. Null texts have no
-    words. Repeated rows are searched separately, and repeated items count once. Other
-    columns are ignored. A benchmark of more than ``PASS_BYTES`` is searched in parts; with
+    words. Repeated rows are searched separately, and repeated items count once. Of the
+    other columns, those named in ``keep`` are returned, too. A benchmark of more than ``PASS_BYTES`` is searched in parts; with
     ``clean``, each part searches what the part before left.
     """
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), F.coalesce("text", F.lit("")).alias("text"))
     total = items.agg(F.sum(F.octet_length("text") + 32)).first()[0] or 0
     passes = int(total // PASS_BYTES) + 1
-    columns = documents.select("doc_id", "text")
+    columns = documents.select("doc_id", "text", *keep)
     out = None
     for part in range(passes):
         own = items if passes == 1 else items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == part)
@@ -172,7 +172,7 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, clean: b
         out = found
         if part < passes - 1:
             text = F.coalesce("cleaned", "text") if clean else F.col("text")
-            columns = out.select("doc_id", text.alias("text"), F.col("n_words").alias("words_0"), F.col("n_hit").alias("hit_0"), F.col("items").alias("items_0"), F.col("cleaned").alias("cleaned_0"))
+            columns = out.select("doc_id", text.alias("text"), *keep, F.col("n_words").alias("words_0"), F.col("n_hit").alias("hit_0"), F.col("items").alias("items_0"), F.col("cleaned").alias("cleaned_0"))
     return out
 
 

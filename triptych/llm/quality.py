@@ -151,15 +151,16 @@ def _scorer(models: list[tuple[np.ndarray, np.ndarray, np.ndarray]]):
     return run
 
 
-def judge_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``low_quality``, ``toxicity`` (chances from 0 to 1) and ``accepted`` to ``documents``.
+def judge_documents(documents: DataFrame, labels: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Judge each row of ``documents(doc_id, text, lang, source)``.
 
-    ``documents`` has ``doc_id, text, lang, source``; ``labels(doc_id, quality, toxic)`` covers
+    Adds ``low_quality`` and ``toxicity``, which are chances from 0 to 1, and ``accepted``; ``labels(doc_id, quality, toxic)`` covers
     some of them with 0 or 1. A document is accepted if both chances are below a half. Null
     texts count as empty; null languages and sources are values of their own. Labels that
     are null or repeat a doc_id differently are left out. Without any labels, nothing is
-    rejected. Other columns must not have the added names.
+    rejected. Of the other columns, those named in ``keep`` are returned, too.
     """
+    documents = documents.select("doc_id", "text", "lang", "source", *keep)
     spread = F.xxhash64("doc_id")
     usable = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("q"), F.min("toxic").alias("toxic"), F.max("toxic").alias("t")).where("quality = q AND toxic = t")
     known = usable.orderBy(spread, "doc_id").limit(LABELLED).select("doc_id", (F.lit(1) - F.col("quality")).cast("int").alias("low"), F.col("toxic").cast("int").alias("toxic"))

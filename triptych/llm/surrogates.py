@@ -112,13 +112,15 @@ def _surrogates(mentions: DataFrame, key: str) -> DataFrame:
         named.select("mention", "who", F.array_join("parts.surrogate", " ").alias("replacement")))
 
 
-def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
-    """Replace personal data in ``text``; all other columns of ``documents`` and all rows stay.
+def replace_personal_data(documents: DataFrame, key: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Replace personal data in the texts of ``documents(doc_id, text)``; all rows stay.
 
     ``key`` is the secret that draws depend on; the same key gives the same surrogates for
     the same corpus. Adds ``n_replaced``, the number of mentions replaced. Null texts stay
-    null with 0 mentions. ``documents`` may have any columns but this one.
+    null with 0 mentions. Repeated rows get equal texts. Of the other columns, those named
+    in ``keep`` are returned, too.
     """
+    documents = documents.select("doc_id", "text", *keep)
     woman, man = PATTERNS["woman"], PATTERNS["man"]
     found = F.regexp_extract_all(F.col("text"), F.lit(_ANY), F.lit(0))
     has_any = F.coalesce(F.col("text").rlike(_SIGN) & F.col("text").rlike(_ANY), F.lit(False))
