@@ -11,45 +11,44 @@ def articles(spark, rows):
     return spark.createDataFrame(rows, "title string, text string")
 
 
-CORPUS_C = [
-    ("1", "Groovy is pretty interesting, and so is Erlang"),
-    ("2", "Scala and Java run on the JVM"),
-    ("3", "Scala is not purely functional"),
-    ("4", "The cool kids like Haskell more than Java"),
-    ("5", "Java is for enterprise developers"),
+VILLAGE = [  # made up for the tests
+    ("bakery", "The bakery counts loaves in Ruby , Perl and Ruby again"),
+    ("mill", "A mill wheel turns whether Perl runs or not"),
+    ("harbour", "Boats report their catch to a Clojure service"),
+    ("school", "Pupils compare Clojure with Perl at noon"),
+    ("chapel", "Nobody writes programs here"),
+    ("school", "Pupils compare Clojure with Perl at noon"),
 ]
+SOME = ["Perl", "Ruby", "Clojure", "Haskell"]
 
 
-def test_term_document_count_counts_an_article_once(spark):
-    df = articles(spark, [("title", "Java Jakarta"), ("t2", "Java Java")])
-    assert terms.term_document_count(df, "Java").collect()[0]["n_docs"] == 2
+def test_document_count_takes_rows_not_mentions(spark):
+    df = articles(spark, VILLAGE)
+    assert terms.term_document_count(df, "Ruby").first()["n_docs"] == 1
+    assert terms.term_document_count(df, "Perl").first()["n_docs"] == 4
 
 
-def test_rank_terms_keeps_vocabulary_order_and_zeros(spark):
-    df = articles(spark, [("1", "Scala is great"), ("2", "Java is OK, but Scala is cooler")])
-    got = [tuple(r) for r in terms.rank_terms(df, ["Scala", "Java", "Perl"]).collect()]
-    assert got == [(1, "Scala", 2), (2, "Java", 1), (3, "Perl", 0)]
+def test_ranking_per_term_lists_the_unmentioned_last(spark):
+    got = [tuple(r) for r in terms.rank_terms(articles(spark, VILLAGE), SOME).collect()]
+    assert got == [(1, "Perl", 4), (2, "Clojure", 3), (3, "Ruby", 1), (4, "Haskell", 0)]
 
 
-def test_inverted_index_entries(spark):
-    df = articles(spark, CORPUS_C[:3])
-    idx = {r["term"]: [a["title"] for a in r["articles"]] for r in terms.inverted_index(df, ["Scala", "Java"]).collect()}
-    assert idx == {"Scala": ["2", "3"], "Java": ["2"]}
+def test_index_lists_every_row_by_title(spark):
+    index = {r["term"]: [a["title"] for a in r["articles"]] for r in terms.inverted_index(articles(spark, VILLAGE), SOME).collect()}
+    assert index == {"Perl": ["bakery", "mill", "school", "school"], "Clojure": ["harbour", "school", "school"], "Ruby": ["bakery"]}
 
 
-def test_rank_terms_from_index(spark):
-    df = articles(spark, CORPUS_C[:3])
-    got = [tuple(r) for r in terms.rank_terms_from_index(terms.inverted_index(df, ["Scala", "Java"])).collect()]
-    assert got == [(1, "Scala", 2), (2, "Java", 1)]
-    flat = terms.term_postings(df, ["Scala", "Java"])
-    assert [tuple(r) for r in terms.rank_terms_from_index(flat).collect()] == got
+def test_all_forms_of_the_index_rank_alike(spark):
+    df = articles(spark, VILLAGE)
+    forms = [terms.inverted_index(df, SOME), terms.term_index(df, SOME), terms.term_postings(df, SOME, payload=())]
+    for form in forms:
+        assert [tuple(r) for r in terms.rank_terms_from_index(form).collect()] == [(1, "Perl", 4), (2, "Clojure", 3), (3, "Ruby", 1)]
 
 
-def test_rank_terms_single_pass_breaks_ties_by_term(spark):
-    df = articles(spark, CORPUS_C)
-    vocab = ["Scala", "Java", "Groovy", "Haskell", "Erlang"]
-    got = [tuple(r) for r in terms.rank_terms_single_pass(df, vocab).collect()]
-    assert got == [(1, "Java", 3), (2, "Scala", 2), (3, "Erlang", 1), (4, "Groovy", 1), (5, "Haskell", 1)]
+def test_single_pass_ranking_orders_ties_by_name(spark):
+    df = articles(spark, VILLAGE[:3] + [("inn", "Haskell and Ruby")])
+    got = [tuple(r) for r in terms.rank_terms_single_pass(df, SOME).collect()]
+    assert got == [(1, "Perl", 2), (2, "Ruby", 2), (3, "Clojure", 1), (4, "Haskell", 1)]
 
 
 @pytest.mark.parametrize("text,hit", [
@@ -68,7 +67,7 @@ def test_symbols_match_literally(spark):
 
 
 def test_methods_agree_without_zeros(spark):
-    df = articles(spark, CORPUS_C + CORPUS_C[:2])
+    df = articles(spark, VILLAGE + VILLAGE[:2])
     per_term = {r["term"]: r["n_docs"] for r in terms.rank_terms(df).collect() if r["n_docs"] > 0}
     single = {r["term"]: r["n_docs"] for r in terms.rank_terms_single_pass(df).collect()}
     index = {r["term"]: r["n_docs"] for r in terms.rank_terms_from_index(terms.inverted_index(df)).collect()}
@@ -76,7 +75,7 @@ def test_methods_agree_without_zeros(spark):
 
 
 def test_repeated_and_empty_vocabulary_terms_are_rejected(spark):
-    df = articles(spark, CORPUS_C)
+    df = articles(spark, VILLAGE)
     with pytest.raises(ValueError):
         terms.rank_terms(df, ["Java", "Java"])
     with pytest.raises(ValueError):
@@ -102,7 +101,7 @@ def test_duplicate_articles_treat_nulls_as_equal(spark):
 
 
 def test_ranking_scans_the_corpus_once_and_uses_no_python(spark):
-    df = articles(spark, CORPUS_C)
+    df = articles(spark, VILLAGE)
     plan = terms.rank_terms(df)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("Scan ExistingRDD") + plan.count("LocalTableScan") <= 2

@@ -123,5 +123,5 @@ def test_salted_pairs_equal_plain_pairs(spark):
             + [(2, 1000, None, 77, 0, None), (2, 2000, None, 5, 3, None)])
     df = spark.createDataFrame(rows, SCHEMA)
     plain = sorted(tuple(r) for r in threads.join_questions_answers(df).collect())
-    salted = sorted(tuple(r) for r in threads.join_questions_answers(df, hot_rows=50, buckets=8).collect())
+    salted = sorted(tuple(r) for r in threads.join_questions_answers(df, hot_rows=50).collect())
     assert salted == plain and len(plain) == 2 * 301 + 1

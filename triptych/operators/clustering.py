@@ -128,12 +128,17 @@ def _truncated_div(a: int, b: int) -> int:
 
 @dataclass
 class KMeansResult:
-    """Final centroids, number of iterations run and one trace row per iteration and cluster."""
+    """Final centroids, number of iterations run and one trace row per iteration and cluster.
+
+    ``points`` are the checkpointed weighted points that the iterations read, for reports
+    on the result; they are None if no iteration was asked for.
+    """
 
     centroids: list[tuple[int, int]]
     iterations: int
     shift: float
     trace: list[tuple[int, int, int, int, int, int, int, float]] = field(default_factory=list)
+    points: DataFrame | None = None
 
 
 def kmeans(points: DataFrame, seeds: Sequence[tuple[int, int]], eta: float = 20.0,
@@ -171,7 +176,7 @@ def kmeans(points: DataFrame, seeds: Sequence[tuple[int, int]], eta: float = 20.
         centroids = new
         if shift < eta:
             break
-    return KMeansResult(centroids, iteration, shift, trace)
+    return KMeansResult(centroids, iteration, shift, trace, cached)
 
 
 def kmeans_table(points: DataFrame, result: KMeansResult) -> DataFrame:

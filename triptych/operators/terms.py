@@ -51,20 +51,30 @@ def article_terms(articles: DataFrame, vocabulary: Sequence[str] | None = None)
     return articles.withColumn("terms", mentioned_terms(F.col("text"), vocab))
 
 
+def _split_once(articles: DataFrame, vocabulary: Sequence[str] | None, least: int, *columns: str) -> DataFrame:
+    """``columns`` and ``terms`` of the articles that mention at least ``least`` terms.
+
+    The array passes through a generator, below which Spark cannot push the condition
+    on its size, so each text is split once.
+    """
+    return (article_terms(articles, vocabulary).select(*columns, F.explode_outer(F.array("terms")).alias("terms"))
+            .where(F.size("terms") >= least))
+
+
 def term_postings(articles: DataFrame, vocabulary: Sequence[str] | None = None,
                   payload: Sequence[str] = ("title", "text")) -> DataFrame:
     """One (term, article) row per article row and term it mentions.
 
     Equal to the bag union of one filtered branch per term, built in a single scan.
     """
+    # explode would add a filter on the terms, and with it a second split of every text
     return (article_terms(articles, vocabulary)
-            .select(F.explode("terms").alias("term"), *payload))
+            .select(F.explode_outer("terms").alias("term"), *payload).where(F.col("term").isNotNull()))
 
 
 def article_term_profile(articles: DataFrame, vocabulary: Sequence[str] | None = None) -> DataFrame:
     """Each article row mentioning at least one term, with the terms in vocabulary order."""
-    return (article_terms(articles, vocabulary)
-            .where(F.size("terms") > 0).select("title", "terms"))
+    return _split_once(articles, vocabulary, 1, "title")
 
 
 def inverted_index(articles: DataFrame, vocabulary: Sequence[str] | None = None) -> DataFrame:
@@ -117,13 +127,15 @@ def rank_terms_single_pass(articles: DataFrame, vocabulary: Sequence[str] | None
 def rank_terms_from_index(index: DataFrame) -> DataFrame:
     """Rank terms by the size of their index entries; ties by term.
 
-    Accepts the nested index of :func:`inverted_index` (``articles`` array) or the flat
-    postings of :func:`term_postings` (one row per mention).
+    Accepts the nested index of :func:`inverted_index` (``articles`` array), the stored
+    index of :func:`term_index` (``copies`` per title) or the flat postings of
+    :func:`term_postings` (one row per mention).
     """
     if "articles" in index.columns:
         counts = index.select("term", F.size("articles").cast("long").alias("n_docs"))
     else:
-        counts = index.groupBy("term").agg(F.count("*").alias("n_docs"))
+        rows = F.sum("copies") if "copies" in index.columns else F.count("*")
+        counts = index.groupBy("term").agg(rows.alias("n_docs"))
     return _ranked(counts, F.desc("n_docs"), "term")
 
 
@@ -133,7 +145,7 @@ def rank_terms_deduplicated(articles: DataFrame, vocabulary: Sequence[str] | Non
     Only articles that mention a term are shuffled for de-duplication.
     """
     vocab = checked_vocabulary(vocabulary)
-    distinct = (article_terms(articles, vocab).where(F.size("terms") > 0)
+    distinct = (_split_once(articles, vocab, 1, "title", "text")
                 .groupBy("title", "text").agg(F.first("terms").alias("terms")))
     counts = distinct.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n_docs"))
     return rank_counts(counts, vocab)
@@ -147,8 +159,7 @@ def term_cooccurrence(articles: DataFrame, vocabulary: Sequence[str] | None = No
     per article.
     """
     vocab = checked_vocabulary(vocabulary)
-    masks = (article_terms(articles, vocab)
-             .where(F.size("terms") >= 2)
+    masks = (_split_once(articles, vocab, 2)
              .select(term_mask(F.col("terms"), vocab).alias("mask"))
              .groupBy("mask").agg(F.count("*").alias("n")))
     pairs = ", ".join(

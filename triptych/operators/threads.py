@@ -41,13 +41,13 @@ def split_postings(postings: DataFrame) -> DataFrame:
     return q.unionByName(a)
 
 
-def join_questions_answers(postings: DataFrame, hot_rows: int = 1_000_000, buckets: int = 64) -> DataFrame:
+def join_questions_answers(postings: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
     """One row per (question row, answer row) pair.
 
-    Question ids with at least ``hot_rows`` answer rows are split: their answers are
-    spread over ``buckets`` salt values by a hash of the answer, and their question rows
-    are repeated once per salt value, so each pair still appears exactly once while the
-    hot key's work spreads over ``buckets`` tasks. The hot ids come from a partially
+    Question ids with more than ``hot_rows`` answer rows are split: their answers are
+    spread by a hash of the answer over as many salt values as give each about
+    ``hot_rows`` rows, and their question rows are repeated once per salt value. Each pair
+    still appears exactly once, and no task's share grows with the question. The hot ids come from a partially
     aggregated count; there are at most (answer rows / ``hot_rows``) of them, which
     bounds the broadcast that marks them.
     """
@@ -55,14 +55,13 @@ def join_questions_answers(postings: DataFrame, hot_rows: int = 1_000_000, bucke
                                    F.col("score").alias("question_score"), "tag")
     a = answers(postings).select(F.col("parent_id").alias("question_id"),
                                  F.col("id").alias("answer_id"), F.col("score").alias("answer_score"))
-    hot = (a.groupBy("question_id").agg(F.count("*").alias("n")).where(F.col("n") >= hot_rows)
-           .select("question_id", F.lit(True).alias("hot")))
+    hot = (a.groupBy("question_id").agg(F.count("*").alias("n")).where(F.col("n") > hot_rows)
+           .select("question_id", F.ceil(F.col("n") / hot_rows).cast("int").alias("buckets")))
     salted_a = (a.join(F.broadcast(hot), "question_id", "left")
-                .withColumn("salt", F.when(F.col("hot"), F.pmod(F.xxhash64("answer_id", "answer_score"), F.lit(buckets)))
-                            .otherwise(F.lit(0)).cast("int")).drop("hot"))
+                .withColumn("salt", F.coalesce(F.pmod(F.xxhash64("answer_id", "answer_score"), F.col("buckets")), F.lit(0)).cast("int"))
+                .drop("buckets"))
     salted_q = (q.join(F.broadcast(hot), "question_id", "left")
-                .withColumn("salt", F.explode(F.when(F.col("hot"), F.sequence(F.lit(0), F.lit(buckets - 1)))
-                                              .otherwise(F.array(F.lit(0))))).drop("hot"))
+                .withColumn("salt", F.explode(F.sequence(F.lit(0), F.coalesce("buckets", F.lit(1)) - 1))).drop("buckets"))
     return (salted_q.join(salted_a, ["question_id", "salt"], "inner")
             .select("question_id", "question_score", "tag", "answer_id", "answer_score"))
 
@@ -178,11 +177,21 @@ def unanswered_questions(postings: DataFrame) -> DataFrame:
     return _question_ids(postings).join(parents, "question_id", "left_anti")
 
 
+def _orphan_counts(postings: DataFrame) -> DataFrame:
+    """Parent ids of no question row, with the number of their answer rows ``n``."""
+    parents = answers(postings).groupBy("parent_id").agg(F.count("*").alias("n"))
+    return parents.join(_question_ids(postings).withColumnRenamed("question_id", "parent_id"), "parent_id", "left_anti")
+
+
 def orphan_answers(postings: DataFrame) -> DataFrame:
-    """Answer rows whose parent id is the id of no question row; repeats included."""
+    """Answer rows whose parent id is the id of no question row; repeats included.
+
+    Distinct parent ids are compared with the questions first, so the answers of a popular
+    question meet no question row.
+    """
     a = answers(postings).select(F.col("id").alias("answer_id"), "parent_id", "score")
-    return a.join(_question_ids(postings).withColumnRenamed("question_id", "parent_id"),
-                  "parent_id", "left_anti").select("answer_id", "parent_id", "score")
+    missing = _orphan_counts(postings).select("parent_id")
+    return a.join(missing, "parent_id", "left_semi").select("answer_id", "parent_id", "score")
 
 
 def top_questions_by_answers(postings: DataFrame, n: int = 20) -> DataFrame:
@@ -232,14 +241,13 @@ def posting_quality_report(postings: DataFrame, vocabulary: Sequence[str] | None
         F.struct(F.lit(name).alias("check"), F.col(name).cast("long").alias("n"))
         for name in ["other_type", "answer_without_parent", "question_with_parent",
                      "question_without_tag", "question_unknown_tag"]])))
-    orphans = orphan_answers(postings).agg(
-        F.lit("orphan_answer").alias("check"), F.count("*").cast("long").alias("n"))
+    orphans = _orphan_counts(postings).agg(
+        F.lit("orphan_answer").alias("check"), F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n"))
     distinct_rows = postings.groupBy(*postings.columns).agg(F.count("*").alias("copies"))
-    repeated = distinct_rows.agg(
-        F.lit("repeated_row").alias("check"), F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("long").alias("n"))
-    reused = (distinct_rows.groupBy("id").agg(F.count("*").alias("versions"))
-              .agg(F.lit("reused_id").alias("check"), F.count_if(F.col("versions") >= 2).cast("long").alias("n")))
-    return row_checks.unionByName(orphans).unionByName(repeated).unionByName(reused)
+    repeats = (distinct_rows.groupBy("id").agg(F.count("*").alias("versions"), F.sum(F.col("copies") - 1).alias("extra"))
+               .agg(F.coalesce(F.sum("extra"), F.lit(0)).cast("long").alias("repeated_row"), F.count_if(F.col("versions") >= 2).cast("long").alias("reused_id"))
+               .select(F.inline(F.array(*[F.struct(F.lit(name).alias("check"), F.col(name).alias("n")) for name in ["repeated_row", "reused_id"]]))))
+    return row_checks.unionByName(orphans).unionByName(repeats)
 
 
 def distinct_questions_approx(postings: DataFrame, lg_config_k: int = 14) -> DataFrame:

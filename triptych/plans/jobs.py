@@ -20,7 +20,7 @@ from triptych.operators import survey as survey_ops
 from triptych.sources import postings as posting_lines
 from triptych.sources import survey_csv, wiki
 from triptych.sources.storage import (commit_version, current_version, fresh_path, read_current, read_table,
-                                      shared_dir, split_once)
+                                      set_aside, shared_dir, split_once)
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -34,8 +34,8 @@ def _write_summary(spark: SparkSession, path: str, summary: dict) -> None:
 def term_ranking_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Dump lines -> articles -> the three rankings, written as one table.
 
-    Lines are parsed once and written to ``<out>/split``, partitioned by ``malformed``
-    (the quarantine table is ``malformed=true``), and the malformed lines are counted. The three
+    Malformed lines are written to ``<out>/malformed_lines`` and counted; article texts are
+    not written. The three
     methods all rank the same per-term counts, so they share one scan and one
     partial aggregation: the per-term counts are one DataFrame and the union of the
     three rankings reuses its exchange, so the corpus is scanned once. Returns the written table
@@ -43,9 +43,8 @@ def term_ranking_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """
     out = _out(spark, out_dir, "term_ranking_job")
     lines = read_table(spark, tables_dir, "wiki_lines").select("line")
-    parsed = wiki.parse_articles(lines).withColumn("malformed", ~F.col("well_formed"))
-    articles, _, n_bad = split_once(parsed, "malformed", ["line"], ["title", "text"], out)
-    counts = terms.term_counts(articles)
+    n_bad = set_aside(wiki.article_line_errors(lines), out)
+    counts = terms.term_counts(wiki.ingest_articles(lines))
     per_term = terms.rank_counts(counts).select(F.lit("per_term").alias("method"), "*")
     index = terms.rank_mentioned(counts).select(F.lit("index").alias("method"), "*")
     single = terms.rank_mentioned(counts).select(F.lit("single_pass").alias("method"), "*")
@@ -86,7 +85,7 @@ def qa_clustering_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     seeds = clustering.seeds_from_sample(sample, seed)
     points = clustering.weighted_points(vectors)
     result = clustering.kmeans(points, seeds, eta, max_iterations)
-    clustering.cluster_report(points, result.centroids, spread).coalesce(1).write.parquet(f"{out}/cluster_report")
+    clustering.cluster_report(result.points or points, result.centroids, spread).coalesce(1).write.parquet(f"{out}/cluster_report")
     _write_summary(spark, f"{out}/summary", {
         "malformed_lines": n_bad, "null_tag_dropped": dropped["null_tag"],
         "unknown_tag_dropped": dropped["unknown_tag"], "vectors": n_vectors,

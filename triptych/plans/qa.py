@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from triptych.operators import clustering, threads
 from triptych.plans.result_sql import SEEDS_CTE, VOCABULARY_CTE
 from triptych.sources import postings as posting_lines
-from triptych.sources.storage import fresh_path, read_table, split_once
+from triptych.sources.storage import fresh_path, quarantine, read_table, set_aside, shared_dir
 
 POSTING_COLUMNS = ["posting_type", "id", "accepted_answer", "parent_id", "score", "tag"]
 
@@ -29,25 +29,21 @@ def _points(spark: SparkSession, tables_dir: str, spread: int = 50000) -> DataFr
     return clustering.weighted_points(_vectors(spark, tables_dir, spread))
 
 
-def _split_lines(spark: SparkSession, tables_dir: str, out_dir: str | None, name: str):
-    parsed = posting_lines.parse_postings(_lines(spark, tables_dir))
-    return split_once(parsed, "malformed", ["line"], posting_lines.POSTING_COLUMNS,
-                      out_dir or fresh_path(spark, name))
-
-
 def ingest_postings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed postings from the well-formed posting lines; malformed lines are set aside and counted.
 
-    Lines are parsed once: good rows and quarantined lines are written together and read back.
+    Only the malformed lines are written. The postings are a projection of the export.
     """
-    good, _, _ = _split_lines(spark, tables_dir, out_dir, "ingest_postings")
-    return good
+    lines = _lines(spark, tables_dir)
+    set_aside(posting_lines.posting_line_errors(lines), out_dir or fresh_path(spark, "ingest_postings"))
+    return posting_lines.ingest_postings(lines)
 
 
 def posting_line_errors(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Posting lines that cannot be parsed, written to a quarantine table and read back."""
-    _, bad, _ = _split_lines(spark, tables_dir, out_dir, "posting_line_errors")
-    return bad
+    out = out_dir or fresh_path(spark, "posting_line_errors")
+    set_aside(posting_lines.posting_line_errors(_lines(spark, tables_dir)), out)
+    return quarantine(spark, out)
 
 
 def split_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,8 +157,16 @@ def kmeans_step(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _run(spark: SparkSession, tables_dir: str, spread: int = 50000):
-    points = _points(spark, tables_dir, spread)
-    return points, clustering.kmeans(points, clustering.fixed_seeds(spread, 45), 20.0, 120)
+    """K-means from the fixed seeds, and the checkpointed points that it ran on."""
+    result = clustering.kmeans(_points(spark, tables_dir, spread), clustering.fixed_seeds(spread, 45), 20.0, 120)
+    return result.points, result
+
+
+def _run_on_vectors(spark: SparkSession, tables_dir: str):
+    """The same for results per vector: the vectors are checkpointed, so questions and answers are joined once."""
+    shared_dir(spark)
+    vectors = _vectors(spark, tables_dir).checkpoint(eager=True)
+    return vectors, clustering.kmeans(vectors, clustering.fixed_seeds(50000, 45), 20.0, 120)
 
 
 def kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,8 +211,8 @@ def cluster_report_low_spread(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def squared_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each vector's squared distance to its nearest final k-means centroid (per-point distortion)."""
-    points, result = _run(spark, tables_dir)
-    return clustering.nearest_centroid(_vectors(spark, tables_dir), result.centroids)
+    vectors, result = _run_on_vectors(spark, tables_dir)
+    return clustering.nearest_centroid(vectors, result.centroids)
 
 
 def cluster_distortion(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,8 +223,8 @@ def cluster_distortion(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cluster_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vector with its final k-means cluster."""
-    points, result = _run(spark, tables_dir)
-    return clustering.cluster_assignments(_vectors(spark, tables_dir), result.centroids)
+    vectors, result = _run_on_vectors(spark, tables_dir)
+    return clustering.cluster_assignments(vectors, result.centroids)
 
 
 def sample_stratified(spark: SparkSession, tables_dir: str) -> DataFrame:

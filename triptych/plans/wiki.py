@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from triptych.operators import terms
 from triptych.plans.result_sql import VOCABULARY_CTE, mentions
 from triptych.sources import wiki
-from triptych.sources.storage import fresh_path, read_table, split_once
+from triptych.sources.storage import fresh_path, quarantine, read_table, set_aside
 
 
 def _articles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,24 +24,21 @@ def scan_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wiki.scan_lines(spark, path)
 
 
-def _split_lines(spark: SparkSession, tables_dir: str, out_dir: str | None, name: str):
-    parsed = wiki.parse_articles(_lines(spark, tables_dir)).withColumn("malformed", ~F.col("well_formed"))
-    return split_once(parsed, "malformed", ["line"], ["title", "text"], out_dir or fresh_path(spark, name))
-
-
 def ingest_articles(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Articles parsed from the well-formed dump lines; malformed lines are set aside and counted.
 
-    Lines are parsed once: articles and quarantined lines are written together and read back.
+    Only the malformed lines are written. The articles are a projection of the dump.
     """
-    good, _, _ = _split_lines(spark, tables_dir, out_dir, "ingest_articles")
-    return good
+    lines = _lines(spark, tables_dir)
+    set_aside(wiki.article_line_errors(lines), out_dir or fresh_path(spark, "ingest_articles"))
+    return wiki.ingest_articles(lines)
 
 
 def article_line_errors(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Dump lines that are not well formed, written to a quarantine table and read back."""
-    _, bad, _ = _split_lines(spark, tables_dir, out_dir, "article_line_errors")
-    return bad
+    out = out_dir or fresh_path(spark, "article_line_errors")
+    set_aside(wiki.article_line_errors(_lines(spark, tables_dir)), out)
+    return quarantine(spark, out)
 
 
 def filter_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,7 +68,7 @@ def rank_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rank_terms_from_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Terms ranked by the size of their inverted-index entries."""
-    return terms.rank_terms_from_index(terms.inverted_index(_articles(spark, tables_dir)))
+    return terms.rank_terms_from_index(terms.term_postings(_articles(spark, tables_dir), payload=()))
 
 
 def rank_terms_single_pass(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *$"
+INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *\z"
 
 POSTING_COLUMNS = ["posting_type", "id", "accepted_answer", "parent_id", "score", "tag"]
 

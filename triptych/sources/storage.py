@@ -11,6 +11,7 @@ import tempfile
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,11 +60,20 @@ def commit_version(df: DataFrame, root: str, partition_by: list[str] | None = No
     return version
 
 
+def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The JSON records at ``path``, or None if there is no such path; other errors are raised."""
+    try:
+        return spark.read.schema(schema).json(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def current_version(spark: SparkSession, root: str) -> str | None:
     """The latest committed version of the table at ``root``, or None if there is none."""
-    try:
-        commits = spark.read.schema("version string").json(f"{root}/_commits")
-    except Exception:
+    commits = read_log(spark, f"{root}/_commits", "version string")
+    if commits is None:
         return None
     row = commits.agg(F.max("version").alias("v")).first()
     return row["v"] if row else None
@@ -77,6 +87,11 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.option("basePath", f"{root}/version={version}").parquet(f"{root}/version={version}")
 
 
+def quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rows that :func:`set_aside` wrote under ``out_dir``."""
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/malformed_lines")
+
+
 def set_aside(rejected: DataFrame, out_dir: str) -> int:
     """Write rejected rows to ``<out_dir>/malformed_lines`` (a quarantine table) and return their count.
 

@@ -6,6 +6,9 @@ of every micro-batch into a keyed table (``keyed_table``). Running a job again w
 the same checkpoint resumes where it stopped, without losing or recounting input.
 ``available_now=True`` processes everything present and stops, which suits scheduled
 runs; otherwise the query keeps running and is returned.
+
+Files of any age count, so the checkpoint remembers every file name it has seen. Move
+processed files out of the folder now and then, and start a new checkpoint from the table.
 """
 
 from __future__ import annotations
@@ -25,7 +28,8 @@ from triptych.streaming.keyed_table import read_keyed, upsert_writer
 
 def _source(spark: SparkSession, source_dir: str, schema: StructType | str,
             max_files_per_trigger: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
+    # the default skips files a week older than the newest one seen; late files must count
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)

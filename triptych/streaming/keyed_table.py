@@ -2,7 +2,7 @@
 
 Each micro-batch writes the rows it changed into its own folder
 (``batch_id=N/attempt=<uuid>``) and then appends a commit record. Readers take, per
-batch id, the first committed attempt, and per key the row of the latest batch. A
+batch id, one committed attempt, the same for all, and per key the row of the latest batch. A
 batch replayed after a failure is written as a new attempt, so nothing is ever
 overwritten or deleted, and because a replay of a stateful streaming batch yields the
 same rows, the table is exactly-once. :func:`compact` writes the current rows as a
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triptych.functions.constants import constant_table
+from triptych.sources.storage import read_log
 
 
 def write_batch(batch: DataFrame, batch_id: int, root: str) -> None:
@@ -42,11 +43,8 @@ def _committed_batches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _latest_snapshot(spark: SparkSession, root: str):
-    try:
-        snaps = spark.read.schema("upto long, path string").json(f"{root}/_snapshot_commits")
-    except Exception:
-        return None
-    return snaps.orderBy(F.desc("upto")).first()
+    snaps = read_log(spark, f"{root}/_snapshot_commits", "upto long, path string")
+    return None if snaps is None else snaps.orderBy(F.desc("upto")).first()
 
 
 def read_keyed(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFrame:
