@@ -34,6 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     an empty table.
     """
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
+    links = stored(links, "links")  # each step reads them several times
     seen = None
     while True:
         links = stored(_toward_smallest(_toward_smallest(links, "larger"), "smaller"), "components")
