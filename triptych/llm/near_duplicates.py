@@ -37,6 +37,9 @@ PAIRED = 24
 #: Times that long lists are split anew before their members are compared in pairs.
 LEVELS = 2
 
+#: Document ids that are sent to all tasks at most, 16 bytes each; beyond that, texts are shuffled to them.
+BROADCAST_ROWS = 1_000_000
+
 _SIMILAR = "100 * shared >= 75 * (n_a + n_b - shared)"
 
 
@@ -168,7 +171,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     crowded = stored(crowded.join(crowded.groupBy("class_id").count().where("count > 2").select("class_id"), "class_id", "left_semi"), "crowded")
 
     needed = pairs.select(F.explode(F.array("a", "b")).alias("class_id")).unionByName(crowded.select("class_id")).distinct()
-    rows = texts.join(sketches.join(needed, "class_id", "left_semi").select("doc_id", "class_id"), "doc_id")
+    chosen = stored(sketches.join(needed, "class_id", "left_semi").select("doc_id", "class_id"), "chosen")
+    rows = texts.join(F.broadcast(chosen) if chosen.count() <= BROADCAST_ROWS else chosen, "doc_id")
     sets = stored(rows.select("class_id", "text").mapInArrow(_sets, "class_id long, shingles array<bigint>"), "sets")
     renown = stored(_renown(crowded, sets), "renown")
     nodes, links = None, _compared(pairs, sets).where(_SIMILAR).select("a", "b")

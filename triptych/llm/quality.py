@@ -104,7 +104,7 @@ def co_train(buckets: list[np.ndarray], form: np.ndarray, target: np.ndarray) ->
     Returns the weights of the text view, those of the metadata view, and the calibration:
     the factors of both scores and a constant.
     """
-    known = np.flatnonzero(target >= 0)
+    known = np.random.Generator(np.random.PCG64(6)).permutation(np.flatnonzero(target >= 0))
     aside, known = known[::5], np.delete(known, np.arange(0, len(known), 5))
     open_ = np.flatnonzero(target < 0)
     with_it, without = ([np.bincount(_rows(buckets, known[target[known] == label])[1], minlength=TEXT_BUCKETS), (target[known] == label).sum()] for label in (1, 0))
