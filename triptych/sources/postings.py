@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from triptych.sources.strict import well_formed_rows
+
 INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *\z"
 
 POSTING_COLUMNS = ["posting_type", "id", "accepted_answer", "parent_id", "score", "tag"]
@@ -55,9 +57,13 @@ def parse_postings(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
-def ingest_postings(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Typed postings of the well-formed lines, repeated lines included."""
-    return parse_postings(lines, line_col).where(~F.col("malformed")).select(*POSTING_COLUMNS)
+def ingest_postings(lines: DataFrame, line_col: str = "line", on_error: str = "skip") -> DataFrame:
+    """Typed postings of the well-formed lines, repeated lines included.
+
+    ``on_error='raise'`` fails at a malformed line instead of skipping it.
+    """
+    parsed = parse_postings(lines, line_col)
+    return well_formed_rows(parsed, F.col("malformed"), F.col(line_col), on_error).select(*POSTING_COLUMNS)
 
 
 def posting_line_errors(lines: DataFrame, line_col: str = "line") -> DataFrame:

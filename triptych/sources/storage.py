@@ -10,6 +10,7 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -47,15 +48,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def commit_version(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new version of the table at ``root`` and make it current."""
+#: Version folders that this process wrote; only these may be removed again.
+_written: set[str] = set()
+
+
+def commit_version(df: DataFrame, root: str, partition_by: list[str] | None = None, includes: Iterable[str] = ()) -> str:
+    """Write ``df`` as a new version of the table at ``root`` and make it current.
+
+    ``includes`` names the inputs that the version holds, see :func:`included`.
+    """
     version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    _written.add(f"{root}/version={version}")
     writer.parquet(f"{root}/version={version}")
     spark = df.sparkSession
-    (constant_table(spark, [(version,)], [("version", "string")])
+    (constant_table(spark, [(version, "\n".join(includes))], [("version", "string"), ("includes", "string")])
      .coalesce(1).write.mode("append").json(f"{root}/_commits"))
     return version
 
@@ -87,6 +96,27 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.option("basePath", f"{root}/version={version}").parquet(f"{root}/version={version}")
 
 
+def included(spark: SparkSession, root: str) -> list[str]:
+    """Names of the inputs that the current version of the table at ``root`` holds."""
+    commits = read_log(spark, f"{root}/_commits", "version string, includes string")
+    row = None if commits is None else commits.agg(F.max_by("includes", "version").alias("names")).first()
+    return row["names"].split("\n") if row and row["names"] else []
+
+
+def remove_superseded(spark: SparkSession, root: str) -> int:
+    """Remove the versions under ``root`` that this process wrote and has replaced since; return their number.
+
+    The current version stays, and so do versions that other processes wrote.
+    """
+    current = f"{root}/version={current_version(spark, root)}"
+    old = [path for path in _written if path.startswith(f"{root}/version=") and path != current]
+    for name in old:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        _written.discard(name)
+    return len(old)
+
+
 def quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """The rows that :func:`set_aside` wrote under ``out_dir``."""
     return spark.read.parquet(f"{out_dir.rstrip('/')}/malformed_lines")

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triptych.sources.strict import well_formed_rows
+
 MARKER = "</title><text>"
 
 
@@ -53,9 +55,14 @@ def parse_articles(lines: DataFrame, line_col: str = "line", lead: int = 14, tra
     )
 
 
-def ingest_articles(lines: DataFrame, line_col: str = "line", lead: int = 14, trail: int = 16) -> DataFrame:
-    """Articles (title, text) of the well-formed lines, repeated lines included."""
-    return parse_articles(lines, line_col, lead, trail).where("well_formed").select("title", "text")
+def ingest_articles(lines: DataFrame, line_col: str = "line", lead: int = 14, trail: int = 16,
+                    on_error: str = "skip") -> DataFrame:
+    """Articles (title, text) of the well-formed lines, repeated lines included.
+
+    ``on_error='raise'`` fails at a malformed line instead of skipping it.
+    """
+    parsed = parse_articles(lines, line_col, lead, trail)
+    return well_formed_rows(parsed, ~F.col("well_formed"), F.col(line_col), on_error).select("title", "text")
 
 
 def article_line_errors(lines: DataFrame, line_col: str = "line", lead: int = 14, trail: int = 16) -> DataFrame:
