@@ -117,10 +117,14 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _renown(crowded: DataFrame, sets: DataFrame) -> DataFrame:
-    """How often the shingles of each set occur among all sets of ``crowded``: most for the text that others were copied from."""
+    """How often the shingles of each set occur among all sets of ``crowded``: most for the text that others were copied from.
+
+    ``common`` holds the set's frequent shingles, the rarest first.
+    """
     shingles = sets.join(crowded.select("class_id").distinct(), "class_id", "left_semi").select("class_id", F.explode("shingles").alias("value"))
     common = shingles.groupBy("value").agg(F.count("*").alias("uses")).where(F.col("uses") > PAIRED)
-    return shingles.join(common, "value").groupBy("class_id").agg(F.sum("uses").alias("renown"))
+    return shingles.join(common, "value").groupBy("class_id").agg(
+        F.sum("uses").alias("renown"), F.array_sort(F.collect_list(F.struct("uses", "value")))["value"].alias("common"))
 
 
 def _by_typical_member(lists: DataFrame, sets: DataFrame, renown: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -129,7 +133,7 @@ def _by_typical_member(lists: DataFrame, sets: DataFrame, renown: DataFrame) ->
     Returns confirmed links, pairs still to compare because of their sizes, and lists by
     the shingles that the typical member lacks.
     """
-    typical = lists.join(renown, "class_id").groupBy("key").agg(F.max(F.struct("renown", "class_id")).alias("top")).select("key", F.col("top.class_id").alias("a"))
+    typical = lists.join(renown.select("class_id", "renown"), "class_id").groupBy("key").agg(F.max(F.struct("renown", "class_id")).alias("top")).select("key", F.col("top.class_id").alias("a"))
     groups = lists.join(typical, "key").select("a", F.col("class_id").alias("b")).distinct()
     compared = stored(_compared(groups, sets).withColumn("linked", F.expr(_SIMILAR)), "compared")
     links = compared.where("linked AND a <> b").select("a", "b")
@@ -138,9 +142,12 @@ def _by_typical_member(lists: DataFrame, sets: DataFrame, renown: DataFrame) ->
         "a", F.col("b").alias("u"), F.explode(F.expr("sequence(cast(ceil(0.75 * n_b) AS int), greatest(cast(ceil(0.75 * n_b) AS int), cast(floor((7 * shared - 3 * n_b) / 3) AS int)))")).alias("n_b"))
     by_size = sizes.join(compared.select("a", "b", "n_b"), ["a", "n_b"]).where("u <> b").select(F.least("u", "b").alias("a"), F.greatest("u", "b").alias("b")).distinct()
 
-    # two similar sets share so many shingles that some are among the first of either rest
+    # two similar sets share so many shingles that some are among the first of either rest;
+    # with the rarest first, passages that many texts quote seldom make lists
     first = F.expr("size(rest) - greatest(1, cast(ceil(0.75 * n_b - shared) AS int)) + 1")
-    rests = compared.where(first > 0).select("a", F.col("b").alias("class_id"), F.col("n_b").alias("n"), F.explode(F.slice("rest", F.lit(1), first)).alias("value"))
+    ordered = F.when(F.col("common").isNull(), F.col("rest")).otherwise(F.concat(F.array_except("rest", "common"), F.array_intersect("common", "rest")))
+    rests = (compared.where(first > 0).withColumnRenamed("b", "class_id").join(renown.select("class_id", "common"), "class_id", "left")
+             .select("a", "class_id", F.col("n_b").alias("n"), F.explode(F.slice(ordered, F.lit(1), first)).alias("value")))
     return links, by_size, rests.select(F.xxhash64("a", "value").alias("key"), "class_id", "n")
 
 
@@ -182,10 +189,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         found, by_size, rest = _by_typical_member(crowded, sets, renown)
         nodes = connected_components(links.unionByName(found))
         rest = stored(_across_groups(rest, nodes), "rest")
-        short = rest if level == LEVELS - 1 else rest.where(F.col("size") <= 8 * PAIRED)
+        short = rest if level == LEVELS - 1 else rest.where(F.col("size") <= PAIRED)
         more = _likely(_pairs_in_lists(short).unionByName(by_size).distinct(), sketches)
         links = nodes.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(_compared(more, sets).where(_SIMILAR).select("a", "b"))
-        crowded = rest.where(F.col("size") > 8 * PAIRED)
+        crowded = rest.where(F.col("size") > PAIRED)
 
     nodes = connected_components(links)
     named = nodes.join(sketches.select(F.col("class_id").alias("node"), "doc_id"), "node")
