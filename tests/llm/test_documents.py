@@ -79,6 +79,30 @@ def test_surrogates_keep_type_format_and_identity(spark):
     assert [(out[i].text, out[i].n_replaced) for i in (3, 4, 5)] == [(None, 0), ("", 0), ("Version 2.0, page 12", 0)]
 
 
+def test_surrogates_of_all_phone_formats_and_long_secrets(spark):
+    # invented numbers and secrets
+    phones = ["(555) 123-4567", "555-123-4567", "555.123.4567", "+1 555 123 4567", "+49 30 1234567", "+49 (0)30 1234567", "030 1234567", "0171/1234567"]
+    others = ["on 01-02-2020 12:30", "pages 100-200", "ISBN 978-0-306-40615-7", "in 2019 and 2020"]
+    secret = "0123456789abcdef" * 20
+    docs = [*enumerate([f"Call {phone}, please" for phone in phones] + others), (100, f"key {secret} end"), (101, "Card 0123 4567 8901 2345.")]
+    out = {r.doc_id: r for r in surrogates.replace_personal_data(spark.createDataFrame(docs, "doc_id long, text string"), "key").collect()}
+    for i, phone in enumerate(phones):
+        assert out[i].n_replaced == 1 and phone not in out[i].text and re.sub("[0-9]", "0", out[i].text) == re.sub("[0-9]", "0", docs[i][1])
+    assert len({re.sub("[^0-9]", "", out[i].text)[-10:] for i in range(4)}) == 1
+    assert [out[i].text for i in range(len(phones), len(phones) + len(others))] == others
+    assert re.fullmatch("key [0-9a-f]{320} end", out[100].text) and secret not in out[100].text
+    assert re.fullmatch(r"Card (\d{4} ){3}\d{4}\.", out[101].text) and out[101].n_replaced == 1
+
+
+def test_later_mentions_of_a_name_get_its_surrogate(spark):
+    # invented people
+    docs = [(1, "Mr John Smith came. John Smith said that Smith's wife Anna knew John. Ms Eva Berg and Smithers left; Eva Berg smiled."), (2, "John Smith has no title here.")]
+    out = {r.doc_id: r for r in surrogates.replace_personal_data(spark.createDataFrame(docs, "doc_id long, text string"), "key").collect()}
+    found = re.fullmatch(r"Mr (\w+) (\w+) came\. (\w+ \w+) said that (\w+)'s wife Anna knew (\w+)\. Ms (\w+ \w+) and Smithers left; (\w+ \w+) smiled\.", out[1].text)
+    assert found[3] == f"{found[1]} {found[2]}" != "John Smith" and found[4] == found[2] and found[5] == found[1] and found[6] == found[7] != "Eva Berg"
+    assert out[1].n_replaced == 6 and out[2].text == docs[1][1]
+
+
 def test_surrogates_of_many_values_are_distinct(spark):
     docs = [(i, f"Mr Invented{chr(97 + i // 26)}{chr(97 + i % 26)}") for i in range(300)]
     out = surrogates.replace_personal_data(spark.createDataFrame(docs, "doc_id long, text string"), "key").collect()
