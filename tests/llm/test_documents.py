@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from triptych.llm import language_model, mixing, near_duplicates, quality, surrogates
+from triptych.llm import decontamination, language_model, mixing, near_duplicates, quality, surrogates
 from triptych.llm.decontamination import find_benchmark_passages
 from triptych.llm.phrase_index import PhraseIndex
 
@@ -68,6 +68,18 @@ def test_benchmark_passages_are_found_and_cut(spark):
     assert out[1].cleaned == "Before. ! After." and out[2].cleaned is None and out[4].cleaned == ""
 
 
+def test_benchmark_in_parts_gives_the_same_result(spark, monkeypatch):
+    text = [f"w{i}" for i in range(60)]
+    # items that overlap each other, and one that only a cut before it would make
+    items = [(i, " ".join(text[3 * i:3 * i + 15])) for i in range(12)] + [(20, " ".join(text[:3] + text[48:55]))]
+    docs = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(text[20:40])), (3, None), (4, "w1 w2")], "doc_id long, text string")
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    find = lambda: {r.doc_id: r for r in find_benchmark_passages(docs, bench, clean=True).collect()}
+    whole = find()
+    monkeypatch.setattr(decontamination, "PASS_BYTES", 300)
+    assert find() == whole and whole[1].n_hit == 48 and whole[1].items == sorted(str(i) for i in range(12))
+
+
 def test_surrogates_keep_type_format_and_identity(spark):
     # invented people and numbers
     docs = [(1, "Mr John Smith met Ms Anna Smith; mail a.b@c.example or +1 (555) 555-0100."), (2, "Card 1234-5678-9012-3456, mail A.B@C.EXAMPLE, host 10.0.0.1"), (3, None), (4, ""), (5, "Version 2.0, page 12")]

@@ -8,6 +8,7 @@ window or longer. All windows are searched at once, backwards, word by word.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ PASS_BYTES = 32 << 20
 SHARD_WORDS = 1 << 20
 
 _FOUND = "n_words long, n_hit long, items array<string>, cleaned string"
+#: What one part of the benchmark hands on to the next: first and last word of each hit span, and the items found.
+_CARRIED = "spans_ array<long>, items_ array<string>"
 
 
 class Windows:
@@ -107,8 +110,9 @@ def _without(text: bytes, starts: np.ndarray, ends: np.ndarray, hit: np.ndarray)
     return b"".join([*kept, text[at:]]).decode("utf-8", "replace")
 
 
-def _searcher(windows: Windows, clean: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def shard(parts: list[tuple]) -> Iterator[tuple[int, int, list[str], str | None]]:
+def _searcher(windows: Windows, clean: bool, first: bool, last: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Search for one part of the benchmark; the last part counts and cuts what all parts have hit."""
+    def shard(parts: list[tuple], earlier: Iterator[tuple]) -> Iterator[tuple]:
         sizes = np.concatenate([np.diff(words) for _, _, words, _, _, _ in parts])
         first_word = np.concatenate([[0], np.cumsum(sizes)])
         hit, items = _search(windows, np.concatenate([numbers for *_, numbers in parts]), first_word)
@@ -116,16 +120,27 @@ def _searcher(windows: Windows, clean: bool) -> Callable[[Iterator[pa.RecordBatc
         for starts, ends, words, raw, offsets, _ in parts:
             for i in range(len(offsets) - 1):
                 own = hit[first_word[row]:first_word[row + 1]]
+                spans, found = next(earlier)
+                for a, z in zip(spans[::2], spans[1::2], strict=True):
+                    own[a:z] = True
+                found = sorted(items.get(row, set()).union(found))
+                row += 1
+                if not last:
+                    yield np.flatnonzero(np.diff(np.r_[False, own, False])).tolist(), found
+                    continue
                 n_hit = int(own.sum())
                 text = None
                 if clean and n_hit:
                     a, z = words[i], words[i + 1]
                     text = _without(raw[offsets[i]:offsets[i + 1]].tobytes(), starts[a:z] - offsets[i], ends[a:z] - offsets[i], own)
-                yield len(own), n_hit, sorted(items.get(row, ())), text
-                row += 1
+                yield len(own), n_hit, found, text
+
+    kinds = (pa.int64(), pa.int64(), pa.list_(pa.string()), pa.string()) if last else (pa.list_(pa.int64()), pa.list_(pa.string()))
+    names = ["n_words", "n_hit", "items", "cleaned"] if last else ["spans_", "items_"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            earlier = repeat(((), ())) if first else zip(batch.column("spans_").to_pylist(), batch.column("items_").to_pylist(), strict=True)
             out: list[tuple] = []
             parts, held = [], 0
             for _, _, raw, offsets in text_slices(batch.column("text")):
@@ -133,12 +148,13 @@ def _searcher(windows: Windows, clean: bool) -> Callable[[Iterator[pa.RecordBatc
                 parts.append((starts, ends, words, raw, offsets, windows.numbers(word_hashes(raw, starts, ends)) if len(windows.words) else np.zeros(len(starts), np.int64)))
                 held += len(starts)
                 if held >= SHARD_WORDS:
-                    out += shard(parts)
+                    out += shard(parts, earlier)
                     parts, held = [], 0
             if parts:
-                out += shard(parts)
-            found = [pa.array([row[i] for row in out], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.list_(pa.string()), pa.string()))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *found], names=[*batch.schema.names, "n_words", "n_hit", "items", "cleaned"])
+                out += shard(parts, earlier)
+            found = [pa.array([row[i] for row in out], kind) for i, kind in enumerate(kinds)]
+            own = batch.num_columns - (0 if first else 2)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:own], *found], names=[*batch.schema.names[:own], *names])
 
     return run
 
@@ -154,25 +170,19 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, clean: b
     words, those inside a window, and the ids of the items found. With ``clean``,
     ``cleaned`` is the text without the words hit, or null if none is. Null texts have no
     words. Repeated rows are searched separately, and repeated items count once. Of the
-    other columns, those named in ``keep`` are returned, too. A benchmark of more than ``PASS_BYTES`` is searched in parts; with
-    ``clean``, each part searches what the part before left.
+    other columns, those named in ``keep`` are returned, too. A benchmark of more than ``PASS_BYTES`` is searched for in
+    parts, each in the whole texts, with the same results.
     """
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), F.coalesce("text", F.lit("")).alias("text"))
     total = items.agg(F.sum(F.octet_length("text") + 32)).first()[0] or 0
     passes = int(total // PASS_BYTES) + 1
     columns = documents.select("doc_id", "text", *keep)
-    out = None
+    schema, out = columns._jdf.schema().toDDL(), columns
     for part in range(passes):
         own = items if passes == 1 else items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == part)
         windows = Windows([(r.item_id, r.text) for r in own.distinct().collect()])
-        found = columns.mapInArrow(_searcher(windows, clean), f"{columns._jdf.schema().toDDL()}, {_FOUND}")
-        if out is not None:  # the earlier parts' findings came along
-            merged = {"n_words": F.greatest("n_words", "words_0"), "n_hit": F.col("n_hit") + F.col("hit_0"), "items": F.array_union("items", "items_0"), "cleaned": F.coalesce("cleaned", "cleaned_0")}
-            found = found.withColumns(merged).drop("words_0", "hit_0", "items_0", "cleaned_0")
-        out = found
-        if part < passes - 1:
-            text = F.coalesce("cleaned", "text") if clean else F.col("text")
-            columns = out.select("doc_id", text.alias("text"), *keep, F.col("n_words").alias("words_0"), F.col("n_hit").alias("hit_0"), F.col("items").alias("items_0"), F.col("cleaned").alias("cleaned_0"))
+        last = part == passes - 1
+        out = out.mapInArrow(_searcher(windows, clean, part == 0, last), f"{schema}, {_FOUND if last else _CARRIED}")
     return out
 
 
