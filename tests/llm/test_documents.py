@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from triptych.llm import decontamination, language_model, mixing, near_duplicates, quality, surrogates
@@ -50,6 +51,18 @@ def test_near_duplicates_equal_brute_force(spark, texts):
     assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in out.items()} == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_union_of_sketches_holds_the_smallest_hashes_of_the_union():
+    draw = random.Random(8)
+    both = [words(draw, 64) for _ in range(50)]
+    texts = [" ".join(w[:n]) for w in both for n in (52, 64)]
+    batch = pa.record_batch([pa.array(range(100)), pa.array(texts)], names=["doc_id", "text"])
+    sketches = next(near_duplicates._sketches(iter([batch])))["sketch"].to_pylist()
+    sets = next(near_duplicates._sets(iter([batch])))["shingles"].to_pylist()
+    for a in range(0, 100, 2):
+        smallest = [sorted({*x[a], *x[a + 1]})[:near_duplicates.SKETCH] for x in (sketches, sets)]
+        assert smallest[0] == smallest[1]
+
+
 def test_phrase_index_finds_every_occurrence():
     draw = np.random.Generator(np.random.PCG64(1))
     text = draw.integers(0, 4, 400)

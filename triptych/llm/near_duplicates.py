@@ -44,14 +44,14 @@ _SIMILAR = "100 * shared >= 75 * (n_a + n_b - shared)"
 
 
 def _document_sets(column: pa.Array) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of each text; see :func:`near_duplicates` for short texts."""
+    """The distinct shingle hashes of each text, sorted as signed numbers like Spark's; see :func:`near_duplicates` for short texts."""
     for first, last, raw, offsets in text_slices(column):
         starts, ends, words = word_bounds(raw, offsets, SPACES)
         hashes = word_hashes(raw, starts, ends)
         shingles = runs_of(hashes, SHINGLE)
         for a, z in zip(words[:-1].tolist(), words[1:].tolist(), strict=True):
             if z - a >= SHINGLE:
-                found = np.sort(shingles[a:z - SHINGLE + 1])
+                found = np.sort(shingles[a:z - SHINGLE + 1].view(np.int64)).view(np.uint64)
                 yield found[np.r_[True, found[1:] != found[:-1]]]
             else:
                 yield runs_of(hashes[a:z], z - a) + np.uint64(z - a) if z > a else hashes[:0]
