@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the one before it kept. Its result is written as
 Parquet and read again, so a lost executor costs one stage at most.
+
+A doc_id can be null or repeat with another text. The first stage therefore numbers the
+rows it keeps in ``row_id``, and later stages decide by that number.
 """
 
 from __future__ import annotations
@@ -20,35 +23,54 @@ from triptych.sources.storage import read_table
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """Number the rows and store them, unless they have numbers already."""
+    return docs if "row_id" in docs.columns else stored(docs.withColumn("row_id", F.monotonically_increasing_id()), "numbered")
+
+
+def other_columns(docs: DataFrame) -> tuple[str, ...]:
+    """The columns that an operator on ``doc_id`` and ``text`` has to hand on."""
+    return tuple(name for name in docs.columns if name not in ("doc_id", "text"))
+
+
 def accept_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents of low quality and toxic ones, as learnt from the ``labels`` table."""
-    return judge_documents(docs, read_table(spark, tables_dir, "labels"), keep=("n_chars",)).where("accepted").select(*COLUMNS)
+    return judge_documents(docs, read_table(spark, tables_dir, "labels"), keep=("n_chars",)).where("accepted").select(*COLUMNS, F.monotonically_increasing_id().alias("row_id"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates, once."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*COLUMNS)
+    """Keep one row of each group of near duplicates, that with the smallest doc_id; null is the last.
+
+    Rows with one doc_id and different texts are different documents. Texts without words
+    have no duplicates and stay.
+    """
+    docs = with_row_ids(docs)
+    groups = near_duplicates(docs.select(F.col("row_id").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_id"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")
+    kept = groups.join(docs.select("row_id", "doc_id"), "row_id").groupBy("component_id").agg(F.min(order).alias("first")).select("first.row_id")
+    return docs.join(kept, "row_id", "left_semi").select(*COLUMNS, "row_id")
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of the ``benchmark`` table out of the texts, and drop documents that were nothing else."""
-    searched = find_benchmark_passages(docs, read_table(spark, tables_dir, "benchmark"), clean=True, keep=("lang", "source", "n_chars"))
+    searched = find_benchmark_passages(docs, read_table(spark, tables_dir, "benchmark"), clean=True, keep=other_columns(docs))
     cut = searched.where(F.col("cleaned").isNull() | (F.trim("cleaned") != ""))
-    return cut.withColumns({"text": F.coalesce("cleaned", "text"), "n_chars": F.when(F.col("cleaned").isNull(), F.col("n_chars")).otherwise(F.length("cleaned")).cast(dict(docs.dtypes)["n_chars"])}).select(*COLUMNS)
+    return cut.withColumns({"text": F.coalesce("cleaned", "text"), "n_chars": F.when(F.col("cleaned").isNull(), F.col("n_chars")).otherwise(F.length("cleaned")).cast(dict(docs.dtypes)["n_chars"])}).select(*docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace personal data and secrets by surrogates."""
-    replaced = replace_personal_data(docs, key="corpus", keep=("lang", "source", "n_chars"))
+    replaced = replace_personal_data(docs, key="corpus", keep=other_columns(docs))
     length = F.when(F.col("n_replaced") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return replaced.withColumn("n_chars", length.cast(dict(docs.dtypes)["n_chars"])).select(*COLUMNS)
+    return replaced.withColumn("n_chars", length.cast(dict(docs.dtypes)["n_chars"])).select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents that the mix takes, with the number of ``copies`` of each."""
-    taken = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(taken, "doc_id").select(*COLUMNS, "copies")
+    """The documents that the mix takes, with the number of ``copies`` of each; those without a doc_id are drawn by their text."""
+    docs = with_row_ids(docs)
+    named = docs.withColumn("doc_id", F.coalesce("doc_id", F.xxhash64("text")))
+    taken = mix_sources(named, keep=("row_id",)).where("copies > 0").select("row_id", "copies")
+    return docs.join(taken, "row_id").select(*COLUMNS, "copies")
 
 
 STAGES = [

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from triptych.llm import decontamination, language_model, mixing, near_duplicates, quality, surrogates
 from triptych.llm.decontamination import find_benchmark_passages
 from triptych.llm.phrase_index import PhraseIndex
@@ -63,6 +64,18 @@ def test_union_of_sketches_holds_the_smallest_hashes_of_the_union():
         assert smallest[0] == smallest[1]
 
 
+def test_pipeline_keeps_rows_with_null_and_repeated_ids(spark):
+    draw = random.Random(9)
+    a, b, c, d, e = (" ".join(words(draw, 80)) for _ in range(5))
+    rows = [(None, a), (None, b), (7, c), (7, d), (7, c), (9, e), (3, e + " end"), (None, e)]
+    docs = spark.createDataFrame([(i, text, "en", "s", len(text)) for i, text in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    want = Counter([(None, a), (None, b), (7, c), (7, d), (3, e + " end")])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == want
+    # the mix is larger than its only source, so it takes every row
+    assert Counter((r.doc_id, r.text) for r in corpus_pipeline.mix_to_weights(spark, kept, "").collect()) == want
+
+
 def test_phrase_index_finds_every_occurrence():
     draw = np.random.Generator(np.random.PCG64(1))
     text = draw.integers(0, 4, 400)

@@ -44,12 +44,12 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
         "source", "source_size", F.least("most", F.coalesce(F.col("unit") * F.col("weight"), "most")).alias("target"))
 
 
-def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE) -> DataFrame:
+def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, keep: tuple[str, ...] = ()) -> DataFrame:
     """Choose how often each row of ``documents(doc_id, text, source)`` enters the mix.
 
     A source below its target is taken whole once, and again as far as the target reaches.
     Null texts have no words and are never taken. Null sources are a source of their own.
-    Rows that repeat a doc_id within a source are taken together. Other columns are ignored.
+    Rows that repeat a doc_id within a source are taken together. Of the other columns, those named in ``keep`` are returned, too.
 
     Returns ``doc_id, source, size, source_size, target, copies, taken`` for each row;
     ``taken`` is ``size`` times ``copies``.
@@ -57,7 +57,7 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, shar
     name = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))  # never null, for joins
     bits = BITS * DIVISIONS
     sized = stored(documents.select("doc_id", "source", name.alias("key"), word_count(F.col("text")).alias("size"),
-                                    F.pmod(F.xxhash64("doc_id", "source"), F.lit(1 << bits)).alias("hash")), "sized")
+                                    F.pmod(F.xxhash64("doc_id", "source"), F.lit(1 << bits)).alias("hash"), *keep), "sized")
     targets = stored(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share).withColumn("key", name), "targets")
     # words to take of the last, partial copy, beyond the buckets already below the threshold
     limits = targets.select("key", F.when(F.col("target") >= F.col("source_size"), F.col("target") - F.col("source_size")).otherwise(F.col("target")).alias("left"), F.lit(0).cast("long").alias("below"))
@@ -82,7 +82,7 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, shar
     taken = inside != F.coalesce(F.col("hash") == F.col("changed"), F.lit(False))
     copies = F.when(F.col("size") == 0, 0).otherwise(F.least(F.lit(COPIES), whole + taken.cast("long")))
     return (sized.join(targets.drop("source"), "key").join(limits.select("key", "below"), "key").join(last, "key", "left").withColumn("copies", copies.cast("long"))
-            .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken")))
+            .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"), *keep))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
