@@ -28,7 +28,7 @@ BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Linked id pairs that every task holds with their counts; the counts of rarer ones are joined.
 FREQUENT_PAIRS = 1 << 21
 #: Bytes of text whose documents are merged together.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 #: Longest text for the fast encoder, whose pattern search fails on a million blanks in a row.
 LONG = 1 << 18
 
@@ -77,29 +77,31 @@ class Pieces:
         return self.model.encode(text, num_threads=1)
 
 
-def merge(ends: tuple[np.ndarray, np.ndarray], first: tuple[np.ndarray, np.ndarray], last: np.ndarray) -> np.ndarray:
+def merge(ends: tuple[np.ndarray, np.ndarray], sizes: np.ndarray) -> np.ndarray:
     """Walk the token lists A and B of all documents at once and return their groups in order.
 
     ``ends`` holds the byte where each token ends within its document, for all documents one
-    after another, ``first`` each document's first tokens, and ``last`` tells which tokens
-    of A are the last of theirs. Each group is a row: the first and last token of A, then of B.
+    after another, and the rows of ``sizes`` each document's numbers of tokens, which are not
+    0. Each group is a row: the first and last token of A, then of B.
     """
-    state = np.stack([first[0], first[0], first[1], first[1]])  # the open group's first token and the current one, of A and of B
-    groups = [np.zeros((4, 0), state.dtype)]
-    while state.shape[1]:
-        a, b = ends[0][state[1]], ends[1][state[3]]
-        cut = np.flatnonzero(a == b)
-        if len(cut):
-            groups.append(closed := state[:, cut])
-            over = last[closed[1]]
-        state[1] += a <= b
-        state[3] += b <= a
-        if len(cut):
-            state[0, cut], state[2, cut] = state[1, cut], state[3, cut]
-            if over.any():
-                state = np.delete(state, cut[over], axis=1)
-    found = np.concatenate(groups, axis=1)
-    return found[:, np.argsort(found[0])].T
+    past = np.cumsum(sizes, axis=0).T
+    at = past - sizes.T  # every document's current tokens, which overlap and so are linked
+    groups = [np.zeros((2, 0), np.int64)]
+    while at.shape[1]:
+        links, cuts = [], []
+        # no document can end before its longer rest is used up
+        for _ in range((past - at).max(0).min()):
+            a, b = ends[0][at[0]], ends[1][at[1]]
+            links.append(at)
+            cuts.append(a == b)
+            at = at + (a <= b, b <= a)
+        groups.append(np.concatenate(links, axis=1)[:, np.concatenate(cuts)])
+        more = at[0] < past[0]
+        at, past = at[:, more], past[:, more]
+    last = np.sort(np.concatenate(groups, axis=1), axis=1)
+    first = np.zeros_like(last)
+    first[:, 1:] = last[:, :-1] + 1
+    return np.stack([first[0], last[0], first[1], last[1]], axis=1)
 
 
 def _within(counts: np.ndarray) -> np.ndarray:
@@ -123,13 +125,14 @@ class Aligner:
         self.lengths = [np.array(list(map(len, side.bytes)), np.int64) for side in self.sides]
         self.digits, self.widths = _digits(max(map(len, self.lengths)))
 
-    def _encoded(self, texts: list[str]) -> list[tuple[list[int], list[int]]]:
-        out = []
+    def _encoded(self, texts: list[str]) -> list[list[np.ndarray]]:
+        """Ids by A and by B of each text."""
+        out, nothing = [], np.zeros(0, np.int32)
         for text in texts:
             ids = [side.encode(text) if text else [] for side in self.sides]
             whole = (" " + text).encode()
             same = text and all(b"".join(map(side.bytes.__getitem__, i)) == whole for side, i in zip(self.sides, ids, strict=True))
-            out.append(ids if same else ([], []))
+            out.append([np.array(i, np.int32) for i in ids] if same else [nothing, nothing])
         return out
 
     def _written(self, ids: list[np.ndarray], groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -151,16 +154,13 @@ class Aligner:
         """Columns of the documents: token, group and link counts, digests, and each one's distinct linked id pairs."""
         encoded, n = self._encoded(texts), len(texts)
         sizes = np.array([[len(a), len(b)] for a, b in encoded], np.int64).reshape(n, 2)
-        ids = [np.array([i for own in encoded for i in own[side]], np.int64) for side in (0, 1)]
-        del encoded
+        ids = [np.concatenate([np.zeros(0, np.int32), *(own[side] for own in encoded)]) for side in (0, 1)]
         ends, starts = [], np.cumsum(sizes, axis=0) - sizes
         for side in (0, 1):
             total = np.concatenate([[0], np.cumsum(self.lengths[side][ids[side]])])
             ends.append(total[1:] - np.repeat(total[starts[:, side]], sizes[:, side]))
         filled = sizes[:, 0] > 0
-        last = np.zeros(len(ids[0]), bool)
-        last[(starts + sizes)[filled, 0] - 1] = True
-        groups = merge((ends[0], ends[1]), (starts[filled, 0], starts[filled, 1]), last)
+        groups = merge((ends[0], ends[1]), sizes[filled])
         document = np.repeat(np.arange(n), sizes[:, 0])[groups[:, 0]]
         written, at = self._written(ids, groups)
         first_group = np.searchsorted(document, np.arange(n + 1))
