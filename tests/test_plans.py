@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from test_against_sql import CASES
 
 from triptych.operators import terms
-from triptych.sources import wiki
+from triptych.sources import postings, wiki
 from triptych.sources.storage import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
@@ -38,3 +38,8 @@ def test_three_rankings_scan_the_corpus_once(spark, small):
              .unionByName(terms.rank_mentioned(counts).select(F.lit("b").alias("m"), "*"))
              .unionByName(terms.rank_mentioned(counts).select(F.lit("c").alias("m"), "*")))
     assert final_plan(union).count("FileScan") == 1
+
+
+def test_posting_lines_are_split_once(spark, small):
+    plan = final_plan(postings.ingest_postings(read_table(spark, small, "qa_lines")))
+    assert plan.count("split(") == 1

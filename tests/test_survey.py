@@ -96,3 +96,12 @@ def test_weighted_averages(spark):
     df = spark.createDataFrame(rows, schema)
     row = survey.survey_weighted_grouped(survey.survey_summary(df, id_col="tufnwgtp")).first()
     assert (row["primary_needs"], row["weight"]) == (8.8, 9.0)
+
+
+def test_fractions_of_minutes_count(spark):
+    halves = frame(spark, [ONE]).selectExpr("tucaseid", "telfs", "tesex", "teage", "30.5D AS t010101", "30.5D AS t110101", "0.25D AS t050101", "1439D AS t120303")
+    summary = survey.survey_summary(halves)
+    assert summary.select("primary_needs", "work").first() == (61 / 60, 0.25 / 60)
+    assert survey.survey_grouped(summary).select("primary_needs", "work", "other").first() == (1.0, 0.0, 24.0)
+    assert {r["activity"]: r["minutes"] for r in survey.activity_minutes_long(halves).collect()}["t050101"] == 0.25
+    assert survey.survey_day_check(halves).first()["total_minutes"] == 1500.25

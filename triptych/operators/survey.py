@@ -9,6 +9,7 @@ the plan depends on the schema; they are resolved on the driver from ``df.column
 from __future__ import annotations
 
 from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -80,10 +81,16 @@ def classify_activities(survey: DataFrame, rules: str | dict[str, Sequence[str]]
     return constant_table(survey.sparkSession, rows, [("activity", "string"), ("category", "string")])
 
 
+def minutes_type(survey: DataFrame, whole: str = "BIGINT") -> str:
+    """``whole`` if all activity columns hold whole minutes, else DOUBLE, so that fractions count."""
+    types = {f.dataType.typeName() for f in survey.schema if f.name in activity_columns(survey.columns)}
+    return whole if types <= {"byte", "short", "integer", "long"} else "DOUBLE"
+
+
 def activity_minutes_long(survey: DataFrame, id_col: str = "tucaseid") -> DataFrame:
     """One row per respondent row and activity with minutes above 0 (an unpivot; no shuffle)."""
-    acts = activity_columns(survey.columns)
-    return (survey.selectExpr(_quoted(id_col), *[f"CAST({_quoted(c)} AS INT) AS {_quoted(c)}" for c in acts])
+    acts, kind = activity_columns(survey.columns), minutes_type(survey, "INT")
+    return (survey.selectExpr(_quoted(id_col), *[f"CAST({_quoted(c)} AS {kind}) AS {_quoted(c)}" for c in acts])
             .unpivot([id_col], acts, "activity", "minutes")
             .where(F.col("minutes") > 0))
 
@@ -108,21 +115,21 @@ def _sum_sql(terms: Sequence[str]) -> str:
     return f"({_sum_sql(terms[:mid])} + {_sum_sql(terms[mid:])})"
 
 
-def class_hours(cols: Sequence[str]) -> Column:
-    """Sum of the class's minutes divided by 60; null if any is null; 0.0 for no columns.
+def class_hours(cols: Sequence[str], kind: str = "BIGINT") -> Column:
+    """Sum of the class's minutes, added as ``kind``, divided by 60; null if any is null; 0.0 for no columns.
 
     Written as one SQL expression, so a class of ninety columns costs one call to build.
     """
     if not cols:
         return F.lit(0.0)
-    return F.expr(f"{_sum_sql([f'CAST({_quoted(c)} AS BIGINT)' for c in cols])} / CAST(60 AS DOUBLE)")
+    return F.expr(f"{_sum_sql([f'CAST({_quoted(c)} AS {kind})' for c in cols])} / CAST(60 AS DOUBLE)")
 
 
 def category_hours(survey: DataFrame, rules: str | dict[str, Sequence[str]] = "as_coded",
                    id_col: str = "tucaseid") -> DataFrame:
     """Per respondent row: hours of primary needs, work and other."""
     classes = classified_columns(survey.columns, rules)
-    return survey.select(id_col, *[class_hours(classes[c]).alias(c) for c in CATEGORIES])
+    return survey.select(id_col, *[class_hours(classes[c], minutes_type(survey)).alias(c) for c in CATEGORIES])
 
 
 def demographic_label_columns() -> dict[str, Column]:
@@ -154,7 +161,7 @@ def survey_summary(survey: DataFrame, rules: str | dict[str, Sequence[str]] = "a
     keep = [id_col] if id_col else []
     return (labor_force_filter(survey)
             .select(*keep, *[v.alias(k) for k, v in labels.items()],
-                    *[class_hours(classes[c]).alias(c) for c in CATEGORIES]))
+                    *[class_hours(classes[c], minutes_type(survey)).alias(c) for c in CATEGORIES]))
 
 
 def survey_summary_typed(summary: DataFrame) -> DataFrame:
@@ -167,23 +174,38 @@ def survey_summary_typed(summary: DataFrame) -> DataFrame:
     return filled.select(*keep, *[F.col(f.name).cast(f.dataType).alias(f.name) for f in record.fields])
 
 
+#: Minutes are added up in whole parts of this size, so that averages are exact.
+PARTS_OF_A_MINUTE = 1000
+
+
+def parts_sql(column: str) -> str:
+    """SQL for an hours column as a whole number of parts of a minute."""
+    return f"CAST(ROUND({column} * {60 * PARTS_OF_A_MINUTE}) AS BIGINT)"
+
+
+def half_up_sql(total: str, n: str, integer_div: str = "DIV") -> str:
+    """SQL for ``total`` parts of a minute over ``n`` rows as hours, rounded half up to one decimal; null for no rows.
+
+    ``integer_div`` is the dialect's truncating integer division operator.
+    """
+    hour = 60 * PARTS_OF_A_MINUTE
+    return f"CAST(SIGN({total}) * ((20 * ABS({total}) + {hour} * {n}) {integer_div} NULLIF({2 * hour} * {n}, 0)) / 10.0 AS DOUBLE)"
+
+
 def rounded_average_hours(column: str) -> Column:
     """Average of an hours column rounded half up to one decimal, computed exactly.
 
-    Each total is a whole number of minutes divided by 60, so the minutes are recovered
-    exactly and summed as integers; the half-up rounding of sum / (60 n) is then done
-    in integer arithmetic. Averaging the doubles instead can land just below a tie
-    such as 6.65 and round the wrong way. Null when no total is present.
+    The totals are turned back into minutes and summed as integers; the half-up rounding
+    of the average is then done in integer arithmetic. Averaging the doubles instead can
+    land just below a tie such as 6.65 and round the wrong way. Null when no total is
+    present.
     """
     return F.expr(rounded_average_sql(f"`{column}`"))
 
 
 def rounded_average_sql(column: str, integer_div: str = "DIV") -> str:
-    """SQL text of :func:`rounded_average_hours` for ``column`` (``integer_div`` is the
-    dialect's truncating integer division operator)."""
-    m = f"CAST(ROUND({column} * 60) AS BIGINT)"
-    return (f"CAST(SIGN(SUM({m})) * ((20 * ABS(SUM({m})) + 60 * COUNT({m})) {integer_div} "
-            f"NULLIF(120 * COUNT({m}), 0)) / 10.0 AS DOUBLE)")
+    """SQL text of :func:`rounded_average_hours` for ``column``."""
+    return half_up_sql(f"SUM({parts_sql(column)})", f"COUNT({column})", integer_div)
 
 
 def _grouped(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -227,6 +249,21 @@ def survey_grouped_by_year(summary: DataFrame) -> DataFrame:
     return _grouped(summary, ["tuyear", "working", "sex", "age"])
 
 
+def survey_cube(summary: DataFrame) -> DataFrame:
+    """Row counts and average hours at every level of the three labels; a label that a level leaves out is 'all'.
+
+    The rows are added up once, by all three labels; the other levels add up those few sums.
+    """
+    labels = ("working", "sex", "age")
+    parts = summary.select(*labels, *[F.expr(parts_sql(c)).alias(c) for c in CATEGORIES])
+    groups = parts.groupBy(*labels).agg(F.count("*").alias("n_rows"), *[f(c).alias(f"{name}_{c}") for c in CATEGORIES for name, f in (("sum", F.sum), ("n", F.count))])
+    levels = groups.cube(*labels).agg(
+        F.sum("n_rows").alias("n_rows"), *[F.when(F.grouping(c) == 1, "all").otherwise(F.col(c)).alias(f"{c}_label") for c in labels],
+        *[F.expr(half_up_sql(f"SUM(sum_{c})", f"SUM(n_{c})")).alias(c) for c in CATEGORIES])
+    # without rows, the level of no labels would still have one
+    return levels.where("n_rows > 0").select(*[F.col(f"{c}_label").alias(c) for c in labels], "n_rows", *CATEGORIES)
+
+
 def survey_day_check(survey: DataFrame, id_col: str = "tucaseid", day_minutes: int = 1440) -> DataFrame:
     """Respondents whose activity minutes have null cells or do not add up to a full day.
 
@@ -234,7 +271,7 @@ def survey_day_check(survey: DataFrame, id_col: str = "tucaseid", day_minutes: i
     rows are de-duplicated (shuffled).
     """
     acts = activity_columns(survey.columns)
-    total = F.expr(_sum_sql([f"COALESCE(CAST({_quoted(c)} AS BIGINT), 0)" for c in acts]))
+    total = F.expr(_sum_sql([f"COALESCE(CAST({_quoted(c)} AS {minutes_type(survey)}), 0)" for c in acts]))
     nulls = F.expr(_sum_sql([f"CAST({_quoted(c)} IS NULL AS INT)" for c in acts]))
     return (survey.select(id_col, total.alias("total_minutes"), nulls.alias("null_cells"))
             .where((F.col("null_cells") > 0) | (F.col("total_minutes") != day_minutes))
@@ -273,11 +310,11 @@ def survey_top_activities(survey: DataFrame, n: int = 5) -> DataFrame:
     are shuffled, and the per-group top ``n`` (ties by code) is a window group limit.
     A mean is over the group's non-null cells of that code. A top-k report.
     """
-    acts = activity_columns(survey.columns)
+    acts, kind = activity_columns(survey.columns), minutes_type(survey, "INT")
     labels = demographic_label_columns()
     kept = (labor_force_filter(survey)
             .select(*[v.alias(k) for k, v in labels.items()], *[F.col(c) for c in acts])
-            .selectExpr("working", "sex", "age", *[f"CAST({_quoted(c)} AS INT) AS {_quoted(c)}" for c in acts]))
+            .selectExpr("working", "sex", "age", *[f"CAST({_quoted(c)} AS {kind}) AS {_quoted(c)}" for c in acts]))
     means = (kept.unpivot(["working", "sex", "age"], acts, "activity", "minutes")
              .groupBy("working", "sex", "age", "activity").agg(F.avg("minutes").alias("mean_minutes")))
     w = Window.partitionBy("working", "sex", "age").orderBy(F.desc_nulls_last("mean_minutes"), "activity")

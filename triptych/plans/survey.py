@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from triptych.operators import survey as ops
+from triptych.operators import survey_patterns
 from triptych.sources import survey_csv
 from triptych.sources.storage import fresh_path, read_table
 
@@ -111,6 +112,21 @@ def survey_hours_median_approx(spark: SparkSession, tables_dir: str) -> DataFram
     return ops.survey_hours_median_approx(ops.survey_summary(_survey(spark, tables_dir), id_col=None))
 
 
+def survey_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average hours at every level of the three demographic labels."""
+    return ops.survey_cube(ops.survey_summary(_survey(spark, tables_dir), id_col=None))
+
+
+def survey_grouped_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average hours per demographic group and class, with intervals by resampling."""
+    return survey_patterns.survey_grouped_intervals(ops.survey_summary(_survey(spark, tables_dir), id_col=None))
+
+
+def activity_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of activities that at least 40% of respondents combine in one day."""
+    return survey_patterns.activity_itemsets(_survey(spark, tables_dir))
+
+
 # SQL stating the expected result of each query above. It classifies columns by prefix from the table's
 # column list, unpivots the minutes and sums them per row and class; a class total is
 # null when fewer of its cells are present than it has columns.
@@ -209,6 +225,25 @@ SURVEY_GROUPED_BY_YEAR_SQL = (f"WITH {_AS_CODED_SUMMARY} SELECT tuyear, working,
 
 SURVEY_JOB_SQL = SURVEY_GROUPED_SQL
 
+_LABELS = ("working", "sex", "age")
+SURVEY_CUBE_SQL = (f"WITH {_AS_CODED_SUMMARY} SELECT "
+                   + ", ".join(f"CASE WHEN grouping({c}) = 1 THEN 'all' ELSE {c} END AS {c}" for c in _LABELS)
+                   + ", count(*) AS n_rows, " + _AVERAGES.replace("(primary_needs", "(summary.primary_needs").replace("(work", "(summary.work").replace("(other", "(summary.other")
+                   + " FROM summary GROUP BY CUBE (summary.working, summary.sex, summary.age) HAVING count(*) > 0")
+
+# respondents of each set, by growing sets one activity at a time in order of names
+ACTIVITY_ITEMSETS_SQL = """
+WITH RECURSIVE people AS (SELECT * FROM activity_survey QUALIFY row_number() OVER (PARTITION BY tucaseid) = 1),
+cells AS (UNPIVOT people ON COLUMNS('^t[0-9]{6}$') INTO NAME activity VALUE minutes),
+least AS (SELECT 0.4 * count(*) AS n FROM people),
+done AS (SELECT activity, list(tucaseid ORDER BY tucaseid) AS ids FROM cells WHERE minutes > 0 GROUP BY activity HAVING count(*) >= (SELECT n FROM least)),
+sets AS (SELECT activity AS activities, activity AS last, 1 AS n_activities, ids FROM done
+         UNION ALL
+         SELECT s.activities || ',' || d.activity, d.activity, s.n_activities + 1, list_intersect(s.ids, d.ids)
+         FROM sets s JOIN done d ON d.activity > s.last WHERE len(list_intersect(s.ids, d.ids)) >= (SELECT n FROM least))
+SELECT activities, CAST(n_activities AS INTEGER) AS n_activities, len(ids) AS n_respondents FROM sets
+"""
+
 ACTIVITY_MINUTES_LONG_SQL = """
 SELECT tucaseid, activity, CAST(minutes AS INTEGER) AS minutes
 FROM (UNPIVOT activity_survey ON COLUMNS('^t[0-9]{6}$') INTO NAME activity VALUE minutes) WHERE minutes > 0

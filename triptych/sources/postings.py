@@ -26,35 +26,27 @@ def _integer(field: Column, type_name: str) -> Column:
 
 
 def parse_postings(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``malformed`` and the six posting columns parsed from each line."""
+    """Add ``malformed`` and the six posting columns parsed from each line.
+
+    Each step is a one-element array that is taken apart again, so that filters and later
+    columns use the fields found and don't split the line anew.
+    """
     line = F.col(line_col)
     body = F.when(line.endswith("\r"), F.expr(f"substring(`{line_col}`, 1, length(`{line_col}`) - 1)")).otherwise(line)
-    parts = F.split(body, ",", -1)
+    parts = F.col("_parts")
 
     def field(n: int) -> Column:
         return F.get(parts, n - 1)
 
-    n_fields = F.size(parts)
-    posting_type = _integer(field(1), "int")
-    pid = _integer(field(2), "bigint")
-    score = _integer(field(5), "int")
-    accepted = _integer(field(3), "bigint")
-    parent = _integer(field(4), "bigint")
-    optional_bad = ((field(3) != "") & accepted.isNull()) | ((field(4) != "") & parent.isNull())
-    malformed = (
-        line.isNull() | (n_fields < 5) | posting_type.isNull() | pid.isNull() | score.isNull()
-        | optional_bad
-    )
-    return lines.select(
-        "*",
-        F.coalesce(malformed, F.lit(True)).alias("malformed"),
-        posting_type.alias("posting_type"),
-        pid.alias("id"),
-        accepted.alias("accepted_answer"),
-        parent.alias("parent_id"),
-        score.alias("score"),
-        F.nullif(field(6), F.lit("")).alias("tag"),
-    )
+    accepted, parent = _integer(field(3), "bigint"), _integer(field(4), "bigint")
+    fields = F.struct(
+        (F.size(parts) >= 5).alias("enough"), _integer(field(1), "int").alias("posting_type"), _integer(field(2), "bigint").alias("id"),
+        accepted.alias("accepted_answer"), parent.alias("parent_id"), _integer(field(5), "int").alias("score"), F.nullif(field(6), F.lit("")).alias("tag"),
+        (((field(3) != "") & accepted.isNull()) | ((field(4) != "") & parent.isNull())).alias("wrong_reference"))
+    parsed = (lines.select("*", F.explode_outer(F.array(F.split(body, ",", -1))).alias("_parts"))
+              .select(*lines.columns, F.explode_outer(F.array(fields)).alias("_fields")))
+    malformed = F.expr("NOT _fields.enough OR _fields.posting_type IS NULL OR _fields.id IS NULL OR _fields.score IS NULL OR _fields.wrong_reference")
+    return parsed.select(*lines.columns, F.coalesce(malformed, F.lit(True)).alias("malformed"), *[f"_fields.{c}" for c in POSTING_COLUMNS])
 
 
 def ingest_postings(lines: DataFrame, line_col: str = "line", on_error: str = "skip") -> DataFrame:
