@@ -4,22 +4,29 @@ Two classifiers see different sides of a document: the text view its distinct wo
 beginnings and runs of punctuation, the metadata view its language, source, length and make-up. Over rounds, each
 labels unlabelled documents that it is sure of for the other. Calibration on labelled rows
 set aside decides how far each view counts.
+
+Every document without a label takes part. They are dealt out in blocks, each view is
+fitted on every block together with the labelled sample, and the weights are averaged.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from triptych.llm.stored import stored
 from triptych.llm.words import NON_ALPHANUMERIC, SPACES, mix, text_slices, word_bounds, word_hashes
 from triptych.sources.storage import read_table
 
-#: Labelled and unlabelled documents that the classifiers are fitted on, at most.
-LABELLED, UNLABELLED = 6000, 2000
+#: Labelled documents that the classifiers are fitted on, at most, of each combination of the two labels.
+LABELLED = 1500
+#: Unlabelled documents that are labelled together.
+BLOCK = 20_000
 #: Hash buckets of the text view and of language and source in the metadata view.
 TEXT_BUCKETS, NAMES = 1 << 18, 64
 #: Rounds of exchange, and how sure a view must be to label a document.
@@ -33,7 +40,7 @@ _PUNCTUATION = np.zeros(256, bool)
 _PUNCTUATION[33:127] = NON_ALPHANUMERIC[33:127]
 _UPPER, _DIGIT = np.zeros(256, bool), np.zeros(256, bool)
 _UPPER[65:91], _DIGIT[48:58] = True, True
-_FORM = 9
+_FORM = 9  # numbers of a text's make-up
 
 
 def _views(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -62,7 +69,7 @@ def _views(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def hash_of(name: str) -> int:
     """A number for a name that is the same in every process."""
-    return int(mix(np.array([int.from_bytes(name.encode()[-8:].rjust(8, b"\0"), "big")], np.uint64))[0] >> np.uint64(8))
+    return int.from_bytes(hashlib.blake2b(name.encode(), digest_size=7).digest())
 
 
 def _seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,71 +79,61 @@ def _seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["low", "toxic", "buckets", "form"])
 
 
-class Linear:
-    """Logistic regression over rows of features given as ``(row, feature, value)``."""
+def _told(telling: dict[str, np.ndarray]):
+    """Each document's places among the telling features of each label, and its metadata view."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = {name: np.full(TEXT_BUCKETS, -1) for name in telling}
+        for name, buckets in telling.items():
+            places[name][buckets] = np.arange(len(buckets))
+        for batch in batches:
+            found, forms = {name: [] for name in telling}, []
+            for buckets, form in _views(batch):
+                forms.append(form)
+                for name in telling:
+                    own = places[name][buckets]
+                    found[name].append(own[own >= 0])
+            yield pa.RecordBatch.from_arrays([*(pa.array(x, pa.list_(pa.int32())) for x in found.values()), pa.array(forms, pa.list_(pa.float32()))], names=[*telling, "form"])
+    return run
 
-    def __init__(self, features: int, keep: float):
-        self.weights, self.keep = np.zeros(features), keep
 
-    def score(self, row: np.ndarray, feature: np.ndarray, value: np.ndarray, n: int) -> np.ndarray:
-        return np.bincount(row, self.weights[feature] * value, n)
+def _fitted(rows: np.ndarray, target: np.ndarray, keep: float, steps: int, start: np.ndarray | None = None, weight: np.ndarray | float = 1.0) -> np.ndarray:
+    """Weights of a logistic regression, by gradient steps from ``start`` or from 0."""
+    weights = np.zeros(rows.shape[1], rows.dtype) if start is None else start.copy()
+    first, second = np.zeros_like(weights), np.zeros_like(weights)
+    for step in range(1, steps + 1):
+        error = (1 / (1 + np.exp(-np.clip(rows @ weights, -50, 50))) - target) * weight
+        gradient = error.astype(rows.dtype) @ rows / max(1, len(target)) + keep * weights
+        first += 0.1 * (gradient - first)
+        second += 0.01 * (gradient**2 - second)
+        weights -= 0.1 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-9)
+    return weights
 
-    def fit(self, row: np.ndarray, feature: np.ndarray, value: np.ndarray, target: np.ndarray, steps: int = 150) -> Linear:
-        first, second = np.zeros_like(self.weights), np.zeros_like(self.weights)
-        self.weights[:] = 0
-        for step in range(1, steps + 1):
-            error = 1 / (1 + np.exp(-self.score(row, feature, value, len(target)))) - target
-            gradient = np.bincount(feature, error[row] * value, len(self.weights)) / max(1, len(target)) + self.keep * self.weights
-            first += 0.1 * (gradient - first)
-            second += 0.01 * (gradient**2 - second)
-            self.weights -= 0.1 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-9)
-        return self
 
+def _text_view(places: pa.Array) -> np.ndarray:
+    """A column for each telling feature, and a constant."""
+    out = np.zeros((len(places), TELLING + 1), np.float32)
+    out[:, TELLING] = 1
+    out[np.repeat(np.arange(len(places)), places.value_lengths().to_numpy(zero_copy_only=False)), places.flatten().to_numpy()] = 1
+    return out
 
-def _rows(features: list[np.ndarray], chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    picked = [features[i] for i in chosen]
-    return np.repeat(np.arange(len(chosen)), [len(x) for x in picked]), np.concatenate([np.zeros(0, np.int64), *picked])
 
+def _form_view(form: pa.Array) -> np.ndarray:
+    return form.flatten().to_numpy(zero_copy_only=False).astype(np.float32).reshape(len(form), _FORM + NAMES)
 
-def co_train(buckets: list[np.ndarray], form: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Fit both views to ``target`` (1, 0, or -1 for unlabelled rows).
 
-    Returns the weights of the text view, those of the metadata view, and the calibration:
-    the factors of both scores and a constant.
-    """
-    known = np.random.Generator(np.random.PCG64(6)).permutation(np.flatnonzero(target >= 0))
-    aside, known = known[::5], np.delete(known, np.arange(0, len(known), 5))
-    open_ = np.flatnonzero(target < 0)
-    with_it, without = ([np.bincount(_rows(buckets, known[target[known] == label])[1], minlength=TEXT_BUCKETS), (target[known] == label).sum()] for label in (1, 0))
-    share = (with_it[0] + without[0] + 1) / (len(known) + 2)
-    apart = np.abs(with_it[0] / max(1, with_it[1]) - without[0] / max(1, without[1])) / np.sqrt(share * (1 - share))
-    telling = np.zeros(TEXT_BUCKETS, bool)
-    telling[np.argsort(-apart, kind="stable")[:TELLING]] = True
-    buckets = [np.append(b[telling[b]], TEXT_BUCKETS) for b in buckets]  # the last is a constant
-    dense = np.arange(form.shape[1])
-    text, meta = Linear(TEXT_BUCKETS + 1, 1e-3), Linear(form.shape[1], 1e-4)
-
-    def scores(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        row, feature = _rows(buckets, rows)
-        return text.score(row, feature, np.ones(len(row)), len(rows)), form[rows] @ meta.weights
-
-    given = [np.full(len(target), -1), np.full(len(target), -1)]  # by the other view
-    for labels in given:
-        labels[known] = target[known]
+def co_train(text: np.ndarray, form: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Fit both views to ``target`` (1, 0, or -1 for unlabelled rows) and return the weights of the text view, then of the metadata view."""
+    open_, limit = np.flatnonzero(target < 0), np.log(SURE / (1 - SURE))
+    by_form, by_text = target.copy(), target.copy()  # labels for the text view, and for the metadata view
+    weights = [None, None]
     for _ in range(ROUNDS):
-        taught = np.flatnonzero(given[0] >= 0)
-        row, feature = _rows(buckets, taught)
-        text.fit(row, feature, np.ones(len(row)), given[0][taught])
-        taught = np.flatnonzero(given[1] >= 0)
-        meta.fit(np.repeat(np.arange(len(taught)), len(dense)), np.tile(dense, len(taught)), form[taught].reshape(-1), given[1][taught])
-        limit = np.log(SURE / (1 - SURE))
-        by_text, by_meta = scores(open_)
-        given[1][open_] = np.where(by_text > limit, 1, np.where(by_text < -limit, 0, -1))
-        given[0][open_] = np.where(by_meta > limit, 1, np.where(by_meta < -limit, 0, -1))
-    both = np.stack([*scores(aside), np.ones(len(aside))], 1)
-    places = np.arange(3)
-    joint = Linear(3, 1e-3).fit(np.repeat(np.arange(len(aside)), 3), np.tile(places, len(aside)), both.reshape(-1), target[aside])
-    return text.weights, meta.weights, joint.weights
+        weights = [_fitted(view[labels >= 0], labels[labels >= 0], keep, 150 if start is None else 50, start) for view, labels, keep, start in ((text, by_form, 1e-3, weights[0]), (form, by_text, 1e-4, weights[1]))]
+        if not len(open_):
+            break
+        for labels, view, own in ((by_text, text, weights[0]), (by_form, form, weights[1])):
+            score = view[open_] @ own
+            labels[open_] = np.where(score > limit, 1, np.where(score < -limit, 0, -1))
+    return np.concatenate(weights).astype(float)
 
 
 def _scorer(models: list[tuple[np.ndarray, np.ndarray, np.ndarray]]):
@@ -151,30 +148,74 @@ def _scorer(models: list[tuple[np.ndarray, np.ndarray, np.ndarray]]):
     return run
 
 
+def _telling(seen: DataFrame, name: str) -> np.ndarray:
+    """The buckets whose share of documents differs most between those with the label and those without."""
+    sizes = seen.agg(F.count_if(F.col(name) == 1).alias("with"), F.count_if(F.col(name) == 0).alias("without")).first()
+    counts = seen.select(name, F.explode("buckets").alias("bucket")).groupBy("bucket").agg(F.count_if(F.col(name) == 1).alias("a"), F.count_if(F.col(name) == 0).alias("b"))
+    share = (F.col("a") + F.col("b") + 1) / F.lit(sizes["with"] + sizes["without"] + 2)
+    apart = F.abs(F.col("a") / F.lit(max(1, sizes["with"])) - F.col("b") / F.lit(max(1, sizes["without"]))) / F.sqrt(share * (1 - share))
+    return np.array([r["bucket"] for r in counts.orderBy(F.desc(apart), "bucket").limit(TELLING).collect()], np.int64)
+
+
+def _models(documents: DataFrame, labels: DataFrame) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each label the weights of the text view, of the metadata view, and of both scores together."""
+    both = ["low", "toxic"]
+    usable = (labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("q"), F.min("toxic").alias("toxic"), F.max("toxic").alias("t"))
+              .where("doc_id IS NOT NULL AND quality = q AND toxic = t").select("doc_id", (F.lit(1) - F.col("quality")).cast("int").alias("low"), F.col("toxic").cast("int").alias("toxic")))
+    place = F.row_number().over(Window.partitionBy(*both).orderBy(F.xxhash64("doc_id"), "doc_id"))
+    known = F.broadcast(usable.withColumn("place", place).where(F.col("place") <= LABELLED).select("doc_id", *both))  # at most 4 * LABELLED rows
+    seen = stored(documents.join(known, "doc_id").select(*both, "text", "lang", "source").mapInArrow(_seen, "low int, toxic int, buckets array<bigint>, form array<double>"), "labelled")
+    # how many labelled documents each row of the sample stands for
+    stands_for = {(r["low"], r["toxic"]): r["count"] for r in usable.groupBy(*both).count().collect()}
+    telling = {name: _telling(seen, name) for name in both}
+    places = [F.expr(f"filter(transform(buckets, b -> cast(array_position(telling_{name}, b) AS int) - 1), p -> p >= 0)").alias(f"at_{name}") for name in both]
+    sample = seen.withColumns({f"telling_{name}": F.lit(telling[name].tolist()) if len(telling[name]) else F.array().cast("array<bigint>") for name in both})
+    sample = sample.select(*both, "form", *places).toArrow().combine_chunks()
+    column = lambda name: sample[name].combine_chunks()
+    targets = {name: sample[name].to_numpy().astype(int) for name in both}
+    trained = [name for name in both if len(set(targets[name])) == 2]
+    models = {name: (np.zeros(TEXT_BUCKETS + 1), np.zeros(_FORM + NAMES), np.array([0.0, 0.0, -50.0])) for name in both}
+    if not trained:
+        return list(models.values())
+    aside = np.random.Generator(np.random.PCG64(6)).permutation(len(sample)) % 5 == 0
+    form, texts = _form_view(column("form")), {name: _text_view(column(f"at_{name}")) for name in trained}
+
+    def teach(rows: pa.Table) -> pa.Table:
+        """Weights fitted on a block of unlabelled documents and the sample, times the block's size."""
+        own, out = _form_view(rows["form"].combine_chunks()), []
+        for name in trained:
+            view = _text_view(rows[name].combine_chunks())
+            out.append(co_train(np.concatenate([texts[name][~aside], view]), np.concatenate([form[~aside], own]), np.concatenate([targets[name][~aside], np.full(len(rows), -1)])))
+        weights = np.concatenate(out)
+        return pa.table({"place": pa.array(range(len(weights)), pa.int32()), "total": weights * len(rows), "n": pa.array([len(rows)] * len(weights), pa.int64())})
+
+    others = documents.join(known, "doc_id", "left_anti").select("text", "lang", "source")
+    told = stored(others.mapInArrow(_told(telling), "low array<int>, toxic array<int>, form array<float>").withColumn("row", F.monotonically_increasing_id()), "unlabelled")
+    blocks = told.groupBy(F.pmod(F.xxhash64("row"), F.lit(max(1, round(told.count() / BLOCK)))))
+    taught = blocks.applyInArrow(teach, "place int, total double, n long").groupBy("place").agg((F.sum("total") / F.sum("n")).alias("weight")).orderBy("place").toArrow()
+    weights = taught["weight"].to_numpy() if len(taught) else np.concatenate([co_train(texts[name][~aside], form[~aside], targets[name][~aside]) for name in trained])
+    rarity = np.array([stands_for[pair] for pair in zip(*targets.values(), strict=True)]) / np.array([min(LABELLED, stands_for[pair]) for pair in zip(*targets.values(), strict=True)])
+    for name, own in zip(trained, np.split(weights, len(trained)), strict=True):
+        text, meta = own[:TELLING + 1], own[TELLING + 1:]
+        scores = np.stack([texts[name][aside] @ text, form[aside] @ meta, np.ones(aside.sum())], 1)
+        joint = _fitted(scores, targets[name][aside], 1e-5, 5000, weight=rarity[aside] / rarity[aside].mean())
+        table = np.zeros(TEXT_BUCKETS + 1)
+        table[telling[name]], table[TEXT_BUCKETS] = text[:len(telling[name])], text[TELLING]
+        models[name] = table, meta, joint
+    return list(models.values())
+
+
 def judge_documents(documents: DataFrame, labels: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Judge each row of ``documents(doc_id, text, lang, source)``.
 
     Adds ``low_quality`` and ``toxicity``, which are chances from 0 to 1, and ``accepted``; ``labels(doc_id, quality, toxic)`` covers
     some of them with 0 or 1. A document is accepted if both chances are below a half. Null
     texts count as empty; null languages and sources are values of their own. Labels that
-    are null or repeat a doc_id differently are left out. Without any labels, nothing is
-    rejected. Of the other columns, those named in ``keep`` are returned, too.
+    are null or repeat a doc_id differently are left out. Without labels of both kinds, nothing is
+    rejected for them, and an empty table gives an empty table. Of the other columns, those named in ``keep`` are returned, too.
     """
     documents = documents.select("doc_id", "text", "lang", "source", *keep)
-    spread = F.xxhash64("doc_id")
-    usable = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("q"), F.min("toxic").alias("toxic"), F.max("toxic").alias("t")).where("quality = q AND toxic = t")
-    known = usable.orderBy(spread, "doc_id").limit(LABELLED).select("doc_id", (F.lit(1) - F.col("quality")).cast("int").alias("low"), F.col("toxic").cast("int").alias("toxic"))
-    others = documents.select("doc_id").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(UNLABELLED).join(known, "doc_id", "left_anti").select("doc_id", F.lit(-1).alias("low"), F.lit(-1).alias("toxic"))
-    sample = documents.select("doc_id", "text", "lang", "source").join(F.broadcast(known.unionByName(others)), "doc_id")  # at most LABELLED + UNLABELLED ids
-    seen = sample.select("low", "toxic", "text", "lang", "source").mapInArrow(_seen, "low int, toxic int, buckets array<bigint>, form array<double>").toArrow()
-    buckets = [np.asarray(x.values) for x in seen["buckets"]]
-    form = np.array(seen["form"].to_pylist(), float).reshape(len(buckets), -1)
-    models = []
-    for name in ("low", "toxic"):
-        target = seen[name].to_numpy().astype(int)
-        empty = (np.zeros(TEXT_BUCKETS + 1), np.zeros(_FORM + NAMES), np.array([0.0, 0.0, -50.0]))
-        models.append(co_train(buckets, form, target) if len(set(target) - {-1}) == 2 else empty)
-    judged = documents.mapInArrow(_scorer(models), f"{documents._jdf.schema().toDDL()}, low_quality double, toxicity double")
+    judged = documents.mapInArrow(_scorer(_models(documents, labels)), f"{documents._jdf.schema().toDDL()}, low_quality double, toxicity double")
     return judged.withColumn("accepted", (F.col("low_quality") < 0.5) & (F.col("toxicity") < 0.5))
 
 
