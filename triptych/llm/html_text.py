@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -35,13 +36,14 @@ CLOSED_BY_NEXT = [{"p"}, {"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"}, {"option"}]
 @lru_cache(100_000)
 def _own_features(tag: str, attributes: str) -> frozenset[str]:
     names = " ".join(filter(None, (x for m in _NAMED.findall(attributes) for x in m))).lower()
-    return frozenset([f"in {tag}", *(f"named {x}" for x in re.split(r"[^a-z]+", names)[:12] if x)])
+    return frozenset([f"in {tag}", *(f"named {x}" for x in re.split(r"[^a-z]+", names) if x)])
 
 
 def leaf_blocks(page: str) -> list[tuple[str, str, frozenset[str], int]]:
     """Text, tag, ancestors' features and linked characters of each block of a page that has text."""
     blocks, pieces = [], []
     stack: list[tuple[str, frozenset[str]]] = [("", frozenset())]
+    open_: Counter[str] = Counter()  # open elements by tag, so that only end tags that have one are searched for
     linked, in_link, at = 0, False, 0
 
     def close() -> None:
@@ -53,6 +55,14 @@ def leaf_blocks(page: str) -> list[tuple[str, str, frozenset[str], int]]:
             pieces.clear()
         linked = 0
 
+    def leave(tag: str) -> None:
+        """End the innermost open element ``tag`` and all inside it."""
+        while True:
+            ended = stack.pop()[0]
+            open_[ended] -= 1
+            if ended == tag:
+                break
+
     for m in _TAG.finditer(page):
         if m.start() > at:
             pieces.append(page[at:m.start()])
@@ -67,15 +77,16 @@ def leaf_blocks(page: str) -> list[tuple[str, str, frozenset[str], int]]:
         elif tag and tag not in INLINE:
             close()
             if ends:
-                for i in range(len(stack) - 1, max(0, len(stack) - 50), -1):
-                    if stack[i][0] == tag:
-                        del stack[i:]
-                        break
+                if open_[tag]:
+                    leave(tag)
             elif tag not in VOID:
+                if tag == "tr" and stack[-1][0] in ("td", "th"):  # a row ends the cell and the row before it
+                    leave(stack[-1][0])
                 for group in CLOSED_BY_NEXT:
                     if stack[-1][0] in group and (tag in group or "p" in group):
-                        stack.pop()
+                        leave(stack[-1][0])
                 features = _own_features(tag, m[4] or m[7] or "")
+                open_[tag] += 1
                 stack.append((tag, stack[-1][1] if features <= stack[-1][1] else stack[-1][1] | features))
     pieces.append(page[at:])
     close()
