@@ -3,7 +3,7 @@
 The tree is fitted on a bounded sample. Vectors get one more component that makes all
 lengths equal, after which the largest inner product is the smallest distance. A query
 walks the tree best branch first with a priority queue and visits as many leaves as
-calibration showed to be needed for the wanted recall.
+calibration showed to be needed for the wanted recall, and more until they hold enough vectors.
 """
 
 from __future__ import annotations
@@ -70,15 +70,16 @@ class Tree:
                     todo.append((child, rows[near == c]))
         return out
 
-    def nearest_leaves(self, query: np.ndarray, n: int) -> list[int]:
-        """The first ``n`` leaves, best branch first."""
+    def nearest_leaves(self, query: np.ndarray, n: int, held: np.ndarray, least: int) -> list[int]:
+        """The first ``n`` leaves, best branch first, and more until they hold ``least`` of the vectors that ``held`` counts by leaf."""
         if not self.centres:
             return [0]
-        found, queue = [], [(0.0, 0)]
-        while queue and len(found) < n:
+        found, queue, inside = [], [(0.0, 0)], 0
+        while queue and (len(found) < n or inside < least):
             _, node = heapq.heappop(queue)
             if node < 0:
                 found.append(-1 - node)
+                inside += held[-1 - node]
             else:
                 for distance, child in zip(_distances(query[None], self.centres[node])[0].tolist(), self.children[node], strict=True):
                     heapq.heappush(queue, (distance, child))
@@ -106,7 +107,7 @@ def _visits(tree: Tree, sample: np.ndarray, raw: np.ndarray, k: int) -> int:
         scores[i] = -np.inf
         near = np.argpartition(-scores, min(k, len(scores) - 1))[:k]
         order = np.empty(tree.leaves, np.int64)
-        order[tree.nearest_leaves(np.append(raw[i], 0), tree.leaves)] = np.arange(tree.leaves)
+        order[tree.nearest_leaves(np.append(raw[i], 0), tree.leaves, np.zeros(tree.leaves, int), 0)] = np.arange(tree.leaves)
         seen.append(order[home[near]])
     return int(np.quantile(np.concatenate(seen), RECALL)) + 1
 
@@ -152,11 +153,14 @@ def nearest_neighbours(vectors: DataFrame, queries: str, k: int = 20) -> DataFra
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaves = [tree.nearest_leaves(np.append(q, 0), visits) for q in _matrix(batch.column("embedding"))] if len(batch) else []
+            leaves = [tree.nearest_leaves(np.append(q, 0), visits, held, k + 1) for q in _matrix(batch.column("embedding"))] if len(batch) else []
             yield pa.RecordBatch.from_arrays([batch.column("same"), batch.column("embedding"), pa.array(leaves, pa.list_(pa.int64()))], names=["same", "embedding", "leaves"])
 
     kind = dict(vectors.dtypes)["embedding"]
     homes = stored(candidates.select("vec_id", "embedding").mapInArrow(assign, f"vec_id long, embedding {kind}, leaf long"), "leaves")
+    held = np.zeros(tree.leaves, np.int64)  # the sample bounds the number of leaves
+    for r in homes.groupBy("leaf").count().collect():
+        held[r["leaf"]] = r["count"]
     asked = sound.where(queries)
     distinct = asked.groupBy("same").agg(F.min("vec_id").alias("vec_id")).join(asked.select("vec_id", "embedding"), "vec_id")
     visited = stored(distinct.select("same", "embedding").mapInArrow(route, f"same long, embedding {kind}, leaves array<bigint>").select("same", "embedding", F.explode("leaves").alias("leaf")), "visits")
