@@ -33,18 +33,14 @@ PATTERNS = {
     "woman": r"(?<=(?<!\p{L})(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|госпожа)\.? )\p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++)?+",
     "man": r"(?<=(?<!\p{L})(?:Mr|Herr|Herrn|Monsieur|Señor|Sr|Господин|господин)\.? )\p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++)?+",
 }
-#: Given names by kind and script.
-GIVEN = {
-    ("woman", "latin"): ["Alma", "Clara", "Edith", "Greta", "Helena", "Iris", "Judith", "Lydia", "Marta", "Nora", "Paula", "Sonja"],
-    ("man", "latin"): ["Albert", "Bruno", "Conrad", "Emil", "Felix", "Gregor", "Hugo", "Jonas", "Konrad", "Martin", "Oscar", "Viktor"],
-    ("woman", "cyrillic"): ["Алла", "Вера", "Дарья", "Жанна", "Инна", "Лидия", "Нина", "Ольга", "Раиса", "Софья", "Тамара", "Юлия"],
-    ("man", "cyrillic"): ["Антон", "Борис", "Вадим", "Глеб", "Егор", "Захар", "Иван", "Кирилл", "Лев", "Никита", "Павел", "Тимур"],
-}
+#: Endings of given names by kind and script, after three syllables.
+ENDINGS = {("woman", "latin"): ["a", "ia", "ina", "ella"], ("man", "latin"): ["o", "us", "ert", "in"],
+           ("woman", "cyrillic"): ["а", "ия", "ина", "елла"], ("man", "cyrillic"): ["ий", "ов", "ерт", "ин"]}
 #: Syllables of surnames and of e-mail addresses, by script.
 SYLLABLES = {"latin": ["ba", "den", "fo", "gar", "hol", "kem", "lin", "mar", "nov", "pel", "ros", "sol", "tav", "ul", "ver", "zan"],
              "cyrillic": ["ба", "ден", "фо", "гар", "хол", "кем", "лин", "мар", "нов", "пел", "рос", "сол", "тав", "ул", "вер", "зан"]}
 #: Draws after which a value's rank joins its surrogate, which ends all collisions.
-DRAWS = 6
+DRAWS = 8
 
 _ANY = "(?:" + "|".join(pattern.replace("([ \\-]?)", "(?<gap>[ \\-]?)").replace("\\1", "\\k<gap>") for pattern in PATTERNS.values()) + ")"
 
@@ -68,14 +64,15 @@ def _pick(values: list[str], digest: Column, place: int) -> Column:
     return F.element_at(F.array(*map(F.lit, values)), number % len(values) + 1)
 
 
-def _drawn(kind: Column, value: Column, key: str, draw: Column) -> Column:
+def _drawn(kind: Column, value: Column, key: str, draw: int) -> Column:
     """The surrogate of a normalised value: digits for numbers, the whole text for the rest."""
-    digest = F.sha2(F.concat_ws("\n", F.lit(key), kind, value, draw.cast("string")), 512)
+    digest = F.sha2(F.concat_ws("\n", F.lit(key), kind, value, F.lit(str(draw))), 512)
     digits = F.translate(digest, "abcdef", "012345")
     cyrillic = value.rlike(r"\p{IsCyrillic}")
-    word = lambda place: F.when(cyrillic, F.concat(*[_pick(SYLLABLES["cyrillic"], digest, place + 4 * i) for i in range(3)])).otherwise(F.concat(*[_pick(SYLLABLES["latin"], digest, place + 4 * i) for i in range(3)]))
+    size = 3 + draw // 2  # later draws have longer words, of which more are free
+    word = lambda place: F.when(cyrillic, F.concat(*[_pick(SYLLABLES["cyrillic"], digest, place + 4 * i) for i in range(size)])).otherwise(F.concat(*[_pick(SYLLABLES["latin"], digest, place + 4 * i) for i in range(size)]))
     number = lambda place: (F.conv(F.substring(digest, place, 4), 16, 10).cast("int") % 254 + 1).cast("string")
-    given = lambda who: F.when(cyrillic, _pick(GIVEN[who, "cyrillic"], digest, 1)).otherwise(_pick(GIVEN[who, "latin"], digest, 1))
+    given = lambda who: F.initcap(F.concat(word(5), F.when(cyrillic, _pick(ENDINGS[who, "cyrillic"], digest, 1)).otherwise(_pick(ENDINGS[who, "latin"], digest, 1))))
     return (F.when(kind == "email", F.concat(word(1), F.lit("."), F.substring(digits, 20, 4), F.lit("@"), word(30), F.lit(".example")))
             .when(kind == "address", F.concat_ws(".", number(1), number(5), number(9), number(13)))
             .when(kind == "secret", F.substring(F.repeat(digest, F.ceil(F.length(value) / 128).cast("int")), F.lit(1), F.length(value)))
@@ -87,7 +84,7 @@ def _draw_distinct(values: DataFrame, key: str) -> DataFrame:
     """A surrogate for each row of ``values(kind, value)``, none twice within a kind and none that is itself a value."""
     settled, todo = None, values.withColumn("draw", F.lit(0))
     for draw in range(DRAWS + 1):
-        drawn = todo.select("kind", "value", _drawn(F.col("kind"), F.col("value"), key, F.lit(draw)).alias("surrogate"))
+        drawn = todo.select("kind", "value", _drawn(F.col("kind"), F.col("value"), key, draw).alias("surrogate"))
         if draw == DRAWS:  # few names are left: number them
             drawn = drawn.withColumn("surrogate", F.concat("surrogate", F.lit("-"), F.conv(F.substring(F.sha2("value", 256), 1, 15), 16, 36)))
         taken = values.select("kind", F.col("value").alias("surrogate"))
