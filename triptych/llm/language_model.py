@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from triptych.llm import attention
 from triptych.llm.stored import stored
-from triptych.llm.words import SPACES, text_slices, word_bounds, word_hashes
+from triptych.llm.words import SLICE_BYTES, SPACES, text_slices, word_bounds, word_hashes
 from triptych.sources.storage import read_table
 
 #: Rank file of the subword vocabulary, in the folder of tokenizers.
@@ -29,6 +29,8 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words that every task holds with their counts; the counts of the others are joined.
 FREQUENT_WORDS = 1 << 20
+#: Bytes of text whose words are spelled out and scored at once.
+SCORED_BYTES = 1 << 18
 #: Output classes: the most frequent subwords have their own, the others share the last ones by frequency.
 CLASSES, SHARED_CLASSES = attention.GROUPS**2, 16
 #: One in so many training documents trains the attention model.
@@ -65,8 +67,8 @@ class Subwords:
         return ids, np.searchsorted(np.cumsum(self.sizes[ids]) - self.sizes[ids], begins), which
 
 
-def _split(column: pa.Array) -> Iterator[tuple]:
-    for first, last, raw, offsets in text_slices(column):
+def _split(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple]:
+    for first, last, raw, offsets in text_slices(column, slice_bytes):
         starts, ends, words = word_bounds(raw, offsets, SPACES)
         yield first, last, raw, starts, ends, words, word_hashes(raw, starts, ends)
 
@@ -150,7 +152,7 @@ def _trainer(ranks: bytes, classes: np.ndarray, model: dict[str, np.ndarray], fr
         for name in attention.TRAINED:
             own[name] = model[name].copy()
         for batch in batches:
-            for _, _, raw, starts, ends, words, hashes in _split(batch.column("text")):
+            for _, _, raw, starts, ends, words, hashes in _split(batch.column("text"), SCORED_BYTES):
                 flat, first, inputs, context, targets, place = _laid_out(subwords, classes, raw, starts, ends, words, hashes)
                 real = targets.reshape(-1) >= 0
                 attention.train(own, inputs, context, targets, 0.01)
@@ -192,8 +194,8 @@ def _scorer(ranks: bytes, classes: np.ndarray, model: dict[str, np.ndarray], fre
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords = Subwords(ranks)
         for batch in batches:
-            n_tokens, n_known, logs, scores, rare = [], [], [], [], []
-            for _, _, raw, starts, ends, words, hashes in _split(batch.column("text")):
+            n_tokens, n_known, logs, scores, rare, spelling = [], [], [], [], [], []
+            for _, _, raw, starts, ends, words, hashes in _split(batch.column("text"), SCORED_BYTES):
                 flat, first, inputs, context, targets, place = _laid_out(subwords, classes, raw, starts, ends, words, hashes)
                 spelled = attention.log_probabilities(model, inputs, context, targets).reshape(-1)[place] + within[flat]
                 spelled = np.add.reduceat(spelled.astype(np.float64), first)
@@ -206,13 +208,16 @@ def _scorer(ranks: bytes, classes: np.ndarray, model: dict[str, np.ndarray], fre
                 n_tokens.append(np.diff(words) + 1)
                 n_known.append(np.add.reduceat(count > 0, begin, dtype=np.int64))
                 logs.append(np.add.reduceat(np.where(count >= 0, np.log10(np.maximum(count, 0) + 0.5), 0), begin))
-                scores.append(np.add.reduceat(word, begin))
+                # the mixture needs the counts of rare words, which are joined later
+                scores.append(np.add.reduceat(np.where(count >= 0, word, 0), begin))
                 cut = np.r_[begin, len(keyed)]
                 rare += [x[c < 0].view(np.int64) for x, c in ((keyed[a:z], count[a:z]) for a, z in zip(cut[:-1], cut[1:], strict=True))]
+                spelling.append(spelled[count < 0])
             joined = lambda x: pa.array(np.concatenate(x) if x else np.zeros(0))
-            lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, rare)], dtype=np.int32)), pa.array(np.concatenate([np.zeros(0, np.int64), *rare])))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), joined(n_tokens).cast(pa.int64()), joined(n_known).cast(pa.int64()), joined(logs), joined(scores), lists],
-                                             names=["doc_id", "held_out", "n_tokens", "n_known", "logs", "score", "rare"])
+            ends = pa.array(np.cumsum([0, *map(len, rare)], dtype=np.int32))
+            lists = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (np.concatenate([np.zeros(0, np.int64), *rare]), np.concatenate([np.zeros(0), *spelling]))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), joined(n_tokens).cast(pa.int64()), joined(n_known).cast(pa.int64()), joined(logs), joined(scores), *lists],
+                                             names=["doc_id", "held_out", "n_tokens", "n_known", "logs", "score", "rare", "spelled"])
     return run
 
 
@@ -281,14 +286,18 @@ def score_documents(documents: DataFrame, held_out: str = "coalesce(pmod(crc32(c
             model, weight = _shaped(model, values[:-1]), float(np.clip(values[-1], 0.01, 0.99))
 
     scored = stored(texts.mapInArrow(_scorer(ranks, classes, model, frequent, within, weight),
-                                     "doc_id long, held_out boolean, n_tokens long, n_known long, logs double, score double, rare array<bigint>")
+                                     "doc_id long, held_out boolean, n_tokens long, n_known long, logs double, score double, rare array<bigint>, spelled array<double>")
                     .withColumn("row", F.monotonically_increasing_id()), "scored")
-    rest = (scored.select("row", F.explode("rare").alias("key")).join(words.where(F.col("total") < least).select("key", "known"), "key")
-            .groupBy("row").agg(F.sum(F.log10(F.col("known") + 0.5)).alias("more"), F.count_if(F.col("known") > 0).alias("more_known")))
+    mixed = F.log10(weight * F.col("known") / max(1, tokens) + (1 - weight) * F.exp("one.spelled"))
+    # a word that is spelled out as all but impossible would vanish in the sum of both
+    safe = F.when(F.col("known") == 0, np.log10(1 - weight) + F.col("one.spelled") / np.log(10)).otherwise(mixed)
+    rest = (scored.select("row", F.explode(F.arrays_zip("rare", "spelled")).alias("one")).join(words.where(F.col("total") < least).select("key", "known"), F.col("one.rare") == F.col("key"))
+            .groupBy("row").agg(F.sum(F.log10(F.col("known") + 0.5)).alias("more"), F.count_if(F.col("known") > 0).alias("more_known"), F.sum(safe).alias("more_score")))
     smoothing = float(np.log10(tokens + 0.5 * (vocabulary + 1)))
     return scored.join(rest, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("logs") + F.coalesce("more", F.lit(0.0)) - F.col("n_tokens") * smoothing).alias("base_score"), "score")
+        (F.col("logs") + F.coalesce("more", F.lit(0.0)) - F.col("n_tokens") * smoothing).alias("base_score"),
+        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
