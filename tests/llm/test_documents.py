@@ -111,7 +111,7 @@ def test_surrogates_keep_type_format_and_identity(spark):
     docs = [(1, "Mr John Smith met Ms Anna Smith; mail a.b@c.example or +1 (555) 555-0100."), (2, "Card 1234-5678-9012-3456, mail A.B@C.EXAMPLE, host 10.0.0.1"), (3, None), (4, ""), (5, "Version 2.0, page 12")]
     out = {r.doc_id: r for r in surrogates.replace_personal_data(spark.createDataFrame(docs, "doc_id long, text string"), "key").collect()}
     found = re.fullmatch(r"Mr (\w+) (\w+) met Ms (\w+) (\w+); mail (\S+@\S+) or \+\d \(\d{3}\) \d{3}-\d{4}\.", out[1].text)
-    assert found[2] == found[4] != "Smith" and found[1] in surrogates.GIVEN["man", "latin"] and found[3] in surrogates.GIVEN["woman", "latin"]
+    assert found[2] == found[4] != "Smith" and found[1].endswith(tuple(surrogates.ENDINGS["man", "latin"])) and found[3].endswith(tuple(surrogates.ENDINGS["woman", "latin"]))
     second = re.fullmatch(r"Card \d{4}-\d{4}-\d{4}-\d{4}, mail (\S+), host (\d+\.){3}\d+", out[2].text)
     assert second[1] == found[5].upper() and "1234-5678" not in out[2].text
     assert [(out[i].text, out[i].n_replaced) for i in (3, 4, 5)] == [(None, 0), ("", 0), ("Version 2.0, page 12", 0)]
@@ -142,9 +142,10 @@ def test_later_mentions_of_a_name_get_its_surrogate(spark):
 
 
 def test_surrogates_of_many_values_are_distinct(spark):
-    docs = [(i, f"Mr Invented{chr(97 + i // 26)}{chr(97 + i % 26)}") for i in range(300)]
+    letters = "abcdefghijklmnopqr"
+    docs = [(i, f"Mr Inv{letters[i // 324]}{letters[i // 18 % 18]}{letters[i % 18]} Made") for i in range(5000)]
     out = surrogates.replace_personal_data(spark.createDataFrame(docs, "doc_id long, text string"), "key").collect()
-    assert len({r.text for r in out}) == 300
+    assert len({r.text for r in out}) == 5000 and not any(re.search("[0-9]", r.text) for r in out)
 
 
 def test_mix_meets_targets(spark):
@@ -178,6 +179,26 @@ def test_classifier_on_held_out_documents(spark):
     assert len(judged) == 902 and sum(right) >= 0.98 * len(right)
 
 
+def test_classifier_learns_a_rare_class(spark):
+    draw = random.Random(4)
+    docs = []
+    for i in range(40_000):
+        text = words(draw, 12)
+        if i % 1000 == 7:  # 40 invented toxic documents
+            text[3:6] = ["insult", "slur", "insult"]
+        docs.append((i, " ".join(text), "en", "news.example.com"))
+    labels = spark.range(40_000).selectExpr("id AS doc_id", "1 AS quality", "cast(id % 1000 = 7 AS int) AS toxic")
+    judged = quality.judge_documents(spark.createDataFrame(docs, "doc_id long, text string, lang string, source string"), labels)
+    assert {r.doc_id for r in judged.where("NOT accepted").collect()} == {i for i in range(40_000) if i % 1000 == 7}
+
+
+def test_classifier_without_documents_or_labels(spark):
+    docs, labels = "doc_id long, text string, lang string, source string", "doc_id long, quality int, toxic int"
+    assert quality.judge_documents(spark.createDataFrame([], docs), spark.createDataFrame([(1, 1, 0)], labels)).count() == 0
+    assert quality.judge_documents(spark.createDataFrame([(1, "a b", None, None)], docs), spark.createDataFrame([], labels)).first().accepted
+    assert quality.hash_of("news.example.com") != quality.hash_of("spam.example.com")
+
+
 def test_scores_are_by_smoothed_counts_and_beat_them(spark, texts):
     out = {r.doc_id: r for r in language_model.score_documents(spark.createDataFrame(texts, "doc_id long, text string"), "doc_id % 5 = 1").collect()}
     tokens = {i: [*(t or "").lower().split(), None] for i, t in texts}
@@ -187,3 +208,14 @@ def test_scores_are_by_smoothed_counts_and_beat_them(spark, texts):
         base = sum(np.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in own)
         assert (out[i].n_tokens, out[i].n_known, out[i].train_tokens) == (len(own), sum(counts[w] > 0 for w in own), total)
         assert out[i].base_score == pytest.approx(base) and out[i].score < 0
+
+
+def test_scores_do_not_depend_on_the_size_of_the_word_table(spark, monkeypatch):
+    # tasks that train on nothing leave the model and its mixture as they start
+    monkeypatch.setattr(language_model, "ROUNDS", 0)
+    draw = random.Random(6)
+    documents = spark.createDataFrame([(i, " ".join(words(draw, 30))) for i in range(60)] + [(60, None)], "doc_id long, text string")
+    scores = lambda: {r.doc_id: (r.n_known, r.base_score, r.score) for r in language_model.score_documents(documents, "doc_id % 5 = 1").collect()}
+    whole = scores()
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", 10)
+    assert {i: pytest.approx(x) for i, x in whole.items()} == scores()

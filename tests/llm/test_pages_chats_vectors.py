@@ -21,6 +21,16 @@ def test_main_text_of_unseen_pages():
     assert model.extract(page) == "A & B\nFirst boldface, and more words here.\nSecond one."
 
 
+def test_long_tables_without_end_tags_leave_the_article_whole():
+    # an invented page
+    rows = "".join(f"<tr><td><a href=/{i}>Link {i}</a><td>more" for i in range(1000))
+    article = "<article><h1>The title</h1><p>The first paragraph has quite a few words, as they do.</p><p>So does the second one, which ends the article.</p></article>"
+    page = f"<body><aside class=sidebar><table>{rows}</table></aside>{article}<footer>Imprint</footer>"
+    assert html_text.MainText().extract(page) == "The title\nThe first paragraph has quite a few words, as they do.\nSo does the second one, which ends the article."
+    blocks = html_text.leaf_blocks(page)
+    assert max(len(around) for *_, around, _ in blocks) < 12
+
+
 def test_archive_round_trip(spark):
     rows = [(1, "http://b.example/x", "<p>é</p>"), (2, "http://a.example/", None), (3, "http://b.example/x", "<p>é</p>"), (4, None, ""), (5, "http://[", "one")]
     archive = warc.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"))
@@ -62,3 +72,13 @@ def test_neighbours_reach_recall_and_break_ties(spark):
         scores[i] = -np.inf
         found += len(set(near) & set(np.lexsort((np.arange(1500), -scores))[:20].tolist()))
     assert set(out) == set(range(0, 1500, 20)) and found >= 0.9 * 20 * len(out)
+
+
+def test_outliers_get_all_their_neighbours(spark):
+    draw = np.random.Generator(np.random.PCG64(5))
+    sizes = [60] * 30 + [5] * 3
+    centres = draw.standard_normal((len(sizes), 16)) * 20
+    vectors = np.repeat(centres, sizes, axis=0) + draw.standard_normal((sum(sizes), 16)) * 0.01
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    found = nearest.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id % 5 = 0").groupBy("query_id").count().collect()
+    assert len(found) == sum(sizes) / 5 and {r["count"] for r in found} == {20}

@@ -98,14 +98,14 @@ def _likely(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """Keep pairs whose union sketch does not rule out a similarity of 3/4.
 
     The sketch of the union is a random sample of it. Pairs stay unless fewer of its
-    values are common than in all but about one in ten million similar pairs.
+    values are common than in all but a few of a billion similar pairs.
     """
     side = lambda name: sketches.select(F.col("class_id").alias(name), F.col("sketch").alias(f"sketch_{name}"))
     seen = pairs.join(side("a"), "a").join(side("b"), "b").select(
         "a", "b", F.array_intersect("sketch_a", "sketch_b").alias("common"),
         F.expr(f"slice(array_sort(array_union(sketch_a, sketch_b)), 1, {SKETCH})").alias("sample"))
     drawn = F.size("sample")
-    return seen.where(F.size(F.array_intersect("common", "sample")) >= 0.75 * drawn - 2.25 * F.sqrt(drawn)).select("a", "b")
+    return seen.where(F.size(F.array_intersect("common", "sample")) >= 0.75 * drawn - 2.75 * F.sqrt(drawn)).select("a", "b")
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
