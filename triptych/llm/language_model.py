@@ -30,7 +30,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Words that every task holds with their counts; the counts of the others are joined.
 FREQUENT_WORDS = 1 << 20
 #: Bytes of text whose words are spelled out and scored at once.
-SCORED_BYTES = 1 << 18
+SCORED_BYTES = 1 << 20
 #: Output classes: the most frequent subwords have their own, the others share the last ones by frequency.
 CLASSES, SHARED_CLASSES = attention.GROUPS**2, 16
 #: One in so many training documents trains the attention model.

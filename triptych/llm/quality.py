@@ -13,10 +13,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triptych.llm.stored import stored
@@ -79,20 +80,27 @@ def _seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["low", "toxic", "buckets", "form"])
 
 
-def _told(telling: dict[str, np.ndarray]):
-    """Each document's places among the telling features of each label, and its metadata view."""
+def _seen_before(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The views of rows that hold them already."""
+    for buckets, form in zip(batch.column("buckets"), batch.column("form"), strict=True):
+        yield buckets.values.to_numpy(), form.values.to_numpy()
+
+
+def _told(telling: dict[str, np.ndarray], views=_views, kept: tuple[str, ...] = ()):
+    """Each document's places among the telling features of each label, its metadata view, and the columns ``kept``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = {name: np.full(TEXT_BUCKETS, -1) for name in telling}
         for name, buckets in telling.items():
             places[name][buckets] = np.arange(len(buckets))
         for batch in batches:
             found, forms = {name: [] for name in telling}, []
-            for buckets, form in _views(batch):
+            for buckets, form in views(batch):
                 forms.append(form)
                 for name in telling:
                     own = places[name][buckets]
                     found[name].append(own[own >= 0])
-            yield pa.RecordBatch.from_arrays([*(pa.array(x, pa.list_(pa.int32())) for x in found.values()), pa.array(forms, pa.list_(pa.float32()))], names=[*telling, "form"])
+            yield pa.RecordBatch.from_arrays([*(pa.array(x, pa.list_(pa.int32())) for x in found.values()), pa.array(forms, pa.list_(pa.float32())), *map(batch.column, kept)],
+                                             names=[*(f"at_{name}" for name in telling), "form", *kept])
     return run
 
 
@@ -162,15 +170,14 @@ def _models(documents: DataFrame, labels: DataFrame) -> list[tuple[np.ndarray, n
     both = ["low", "toxic"]
     usable = (labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("q"), F.min("toxic").alias("toxic"), F.max("toxic").alias("t"))
               .where("doc_id IS NOT NULL AND quality = q AND toxic = t").select("doc_id", (F.lit(1) - F.col("quality")).cast("int").alias("low"), F.col("toxic").cast("int").alias("toxic")))
-    place = F.row_number().over(Window.partitionBy(*both).orderBy(F.xxhash64("doc_id"), "doc_id"))
-    known = F.broadcast(usable.withColumn("place", place).where(F.col("place") <= LABELLED).select("doc_id", *both))  # at most 4 * LABELLED rows
+    combinations = [usable.where((F.col("low") == low) & (F.col("toxic") == toxic)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED) for low in (0, 1) for toxic in (0, 1)]
+    known = F.broadcast(stored(reduce(DataFrame.unionByName, combinations), "known"))  # at most 4 * LABELLED rows
     seen = stored(documents.join(known, "doc_id").select(*both, "text", "lang", "source").mapInArrow(_seen, "low int, toxic int, buckets array<bigint>, form array<double>"), "labelled")
     # how many labelled documents each row of the sample stands for
     stands_for = {(r["low"], r["toxic"]): r["count"] for r in usable.groupBy(*both).count().collect()}
     telling = {name: _telling(seen, name) for name in both}
-    places = [F.expr(f"filter(transform(buckets, b -> cast(array_position(telling_{name}, b) AS int) - 1), p -> p >= 0)").alias(f"at_{name}") for name in both]
-    sample = seen.withColumns({f"telling_{name}": F.lit(telling[name].tolist()) if len(telling[name]) else F.array().cast("array<bigint>") for name in both})
-    sample = sample.select(*both, "form", *places).toArrow().combine_chunks()
+    schema = "at_low array<int>, at_toxic array<int>, form array<float>"
+    sample = seen.mapInArrow(_told(telling, _seen_before, ("low", "toxic")), f"{schema}, low int, toxic int").toArrow().combine_chunks()
     column = lambda name: sample[name].combine_chunks()
     targets = {name: sample[name].to_numpy().astype(int) for name in both}
     trained = [name for name in both if len(set(targets[name])) == 2]
@@ -184,13 +191,13 @@ def _models(documents: DataFrame, labels: DataFrame) -> list[tuple[np.ndarray, n
         """Weights fitted on a block of unlabelled documents and the sample, times the block's size."""
         own, out = _form_view(rows["form"].combine_chunks()), []
         for name in trained:
-            view = _text_view(rows[name].combine_chunks())
+            view = _text_view(rows[f"at_{name}"].combine_chunks())
             out.append(co_train(np.concatenate([texts[name][~aside], view]), np.concatenate([form[~aside], own]), np.concatenate([targets[name][~aside], np.full(len(rows), -1)])))
         weights = np.concatenate(out)
         return pa.table({"place": pa.array(range(len(weights)), pa.int32()), "total": weights * len(rows), "n": pa.array([len(rows)] * len(weights), pa.int64())})
 
     others = documents.join(known, "doc_id", "left_anti").select("text", "lang", "source")
-    told = stored(others.mapInArrow(_told(telling), "low array<int>, toxic array<int>, form array<float>").withColumn("row", F.monotonically_increasing_id()), "unlabelled")
+    told = stored(others.mapInArrow(_told(telling), schema).withColumn("row", F.monotonically_increasing_id()), "unlabelled")
     blocks = told.groupBy(F.pmod(F.xxhash64("row"), F.lit(max(1, round(told.count() / BLOCK)))))
     taught = blocks.applyInArrow(teach, "place int, total double, n long").groupBy("place").agg((F.sum("total") / F.sum("n")).alias("weight")).orderBy("place").toArrow()
     weights = taught["weight"].to_numpy() if len(taught) else np.concatenate([co_train(texts[name][~aside], form[~aside], targets[name][~aside]) for name in trained])
