@@ -19,6 +19,8 @@ WEIGHTS = (5, 2, 1)
 SHARE, COPIES = 1.5, 2
 #: Bits of the hash that each division of a bucket uses, and how often buckets are divided.
 BITS, DIVISIONS = 10, 3
+#: Sources whose one row each is sent to all tasks at most; beyond that, documents are shuffled to them.
+BROADCAST_ROWS = 500_000
 
 
 def word_count(text: Column) -> Column:
@@ -59,13 +61,14 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, shar
     sized = stored(documents.select("doc_id", "source", name.alias("key"), word_count(F.col("text")).alias("size"),
                                     F.pmod(F.xxhash64("doc_id", "source"), F.lit(1 << bits)).alias("hash"), *keep), "sized")
     targets = stored(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share).withColumn("key", name), "targets")
+    small = F.broadcast if targets.count() <= BROADCAST_ROWS else lambda rows: rows
     # words to take of the last, partial copy, beyond the buckets already below the threshold
     limits = targets.select("key", F.when(F.col("target") >= F.col("source_size"), F.col("target") - F.col("source_size")).otherwise(F.col("target")).alias("left"), F.lit(0).cast("long").alias("below"))
     for division in range(DIVISIONS):
         width = 1 << (bits - BITS * (division + 1))
-        inside = sized if division == 0 else sized.join(limits, "key").where(f"hash >= below AND hash < below + {width << BITS}")
+        inside = sized if division == 0 else sized.join(small(limits), "key").where(f"hash >= below AND hash < below + {width << BITS}")
         buckets = inside.groupBy("key", F.floor(F.col("hash") / width).alias("bucket")).agg(F.sum("size").alias("words"))
-        running = buckets.join(limits, "key").withColumn("total", F.sum("words").over(Window.partitionBy("key").orderBy("bucket")))
+        running = buckets.join(small(limits), "key").withColumn("total", F.sum("words").over(Window.partitionBy("key").orderBy("bucket")))
         # the last division takes the bucket, too, if that comes nearer to the target
         reached = F.col("total") - (F.col("words") / 2 if division == DIVISIONS - 1 else 0) <= F.col("left")
         passed = running.groupBy("key").agg(
@@ -76,12 +79,12 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, shar
     # one document more or less closes most of the gap that a long document leaves at the threshold
     inside = F.col("hash") < F.col("below")
     gap = F.abs(F.col("left") - F.when(inside, -F.col("size")).otherwise(F.col("size")))
-    last = (sized.join(limits, "key").where(gap < F.abs("left")).groupBy("key").agg(F.min(F.struct(gap.alias("gap"), "hash", "doc_id")).alias("last"))
+    last = (sized.join(small(limits), "key").where(gap < F.abs("left")).groupBy("key").agg(F.min(F.struct(gap.alias("gap"), "hash", "doc_id")).alias("last"))
             .select("key", F.col("last.hash").alias("changed")))
     whole = (F.col("target") >= F.col("source_size")).cast("long")
     taken = inside != F.coalesce(F.col("hash") == F.col("changed"), F.lit(False))
     copies = F.when(F.col("size") == 0, 0).otherwise(F.least(F.lit(COPIES), whole + taken.cast("long")))
-    return (sized.join(targets.drop("source"), "key").join(limits.select("key", "below"), "key").join(last, "key", "left").withColumn("copies", copies.cast("long"))
+    return (sized.join(small(targets.drop("source")), "key").join(small(limits.select("key", "below")), "key").join(small(last), "key", "left").withColumn("copies", copies.cast("long"))
             .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"), *keep))
 
 
