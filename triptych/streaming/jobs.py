@@ -55,7 +55,7 @@ def term_counts_stream(spark: SparkSession, source_dir: str, checkpoint: str, ta
     vocab = checked_vocabulary(vocabulary)
     lines = _source(spark, source_dir, "line string", max_files_per_trigger)
     articles = wiki.ingest_articles(lines)
-    counts = (articles.select(F.explode(mentioned_terms(F.col("text"), vocab)).alias("term"))
+    counts = (articles.select(F.explode_outer(mentioned_terms(F.col("text"), vocab)).alias("term")).where("term IS NOT NULL")
               .groupBy("term").agg(F.count("*").alias("n_docs")))
     return _run(counts, checkpoint, table_root, "term_counts_stream", available_now)
 
