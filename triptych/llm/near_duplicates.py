@@ -5,13 +5,18 @@ Every document is the set of its distinct five-word shingles, and a sketch keeps
 that value's inverted list. The sketch of two documents' union estimates their
 similarity, and the pairs that pass are confirmed on the full sets.
 
+Sketches of similar sets share several values, so each set can leave out its most common
+ones: the rarest value that two similar sets share is listed for both. A passage that many
+texts quote therefore makes no list unless it is a large part of them. Sets that are still
+in long lists are listed anew, by the rarest of all their shingles.
+
 Equal sets are one class and are compared once. A long list is not paired up: its most
 typical member is compared with the others, so the work is linear in the list. Those
-that are not similar to it can still be similar to another member ``x``. If ``x`` and
-``u`` are similar, and ``u`` shares ``m`` shingles with the typical member, then either
-``x`` has at most ``7/3 * m - |u|`` shingles, or the two share a shingle that the typical
-member lacks (at a threshold of 3/4). The first are found by size, the second by lists of
-the remaining shingles, which are treated in the same way.
+that are not similar to it can still be similar to another member. If ``x`` and ``u`` are
+similar, then either both share at least ``3/7 * (|x| + |u|)`` shingles with the typical
+member, or the two share a shingle that it lacks (at a threshold of 3/4). The first are
+found by size, the second by lists of the remaining shingles, which are treated in the
+same way.
 """
 
 from __future__ import annotations
@@ -30,8 +35,10 @@ from triptych.sources.storage import read_table
 
 #: Words in a shingle.
 SHINGLE = 5
-#: Values that a sketch keeps, and how many of them have inverted lists.
-SKETCH, LISTED = 32, 16
+#: Values that a sketch keeps.
+SKETCH = 32
+#: Values that the sketches of two similar long texts have in common, but for a few of a billion pairs.
+COMMON = 9
 #: Members of a list that are compared in pairs; longer lists go by their typical member.
 PAIRED = 24
 #: Times that long lists are split anew before their members are compared in pairs.
@@ -40,6 +47,11 @@ LEVELS = 2
 #: Document ids that are sent to all tasks at most, 16 bytes each; beyond that, texts are shuffled to them.
 BROADCAST_ROWS = 1_000_000
 
+#: Least number of values that a set's sketch shares with that of any similar set; exact for short texts.
+_SHARED_VALUES = f"least(ceil(0.75 * n), greatest({COMMON}, {SKETCH} - floor(n / 3)))"
+#: Least number of shingles that a set shares with any similar set.
+_SHARED_SHINGLES = "ceil(0.75 * n)"
+
 _SIMILAR = "100 * shared >= 75 * (n_a + n_b - shared)"
 
 
@@ -116,37 +128,43 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         F.array_except("set_b", "set_a").alias("rest"))
 
 
-def _renown(crowded: DataFrame, sets: DataFrame) -> DataFrame:
-    """How often the shingles of each set occur among all sets of ``crowded``: most for the text that others were copied from.
+def _ranked(values: DataFrame) -> DataFrame:
+    """Gather the values of each set of ``values(class_id, n, value)`` that other sets have too, the rarest first.
 
-    ``common`` holds the set's frequent shingles, the rarest first.
+    ``renown`` sums how often they occur: it is highest for the text that others were copied from.
     """
-    shingles = sets.join(crowded.select("class_id").distinct(), "class_id", "left_semi").select("class_id", F.explode("shingles").alias("value"))
-    common = shingles.groupBy("value").agg(F.count("*").alias("uses")).where(F.col("uses") > PAIRED)
-    return shingles.join(common, "value").groupBy("class_id").agg(
+    uses = values.groupBy("value").agg(F.count("*").alias("uses")).where("uses > 1")
+    return values.join(uses, "value").groupBy("class_id", "n").agg(
         F.sum("uses").alias("renown"), F.array_sort(F.collect_list(F.struct("uses", "value")))["value"].alias("common"))
 
 
-def _by_typical_member(lists: DataFrame, sets: DataFrame, renown: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _lists(ranked: DataFrame, shared: str) -> DataFrame:
+    """List each set by its values but for the most common ones, of which similar sets share more: ``key, class_id, n, size``."""
+    values = ranked.select("class_id", "n", F.explode(F.expr(f"slice(common, 1, greatest(0, cast(size(common) - {shared} + 1 AS int)))")).alias("key"))
+    return values.join(values.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "key")
+
+
+def _by_typical_member(lists: DataFrame, sets: DataFrame, ranked: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Compare each long list's typical member, that of most renown, with the others.
 
     Returns confirmed links, pairs still to compare because of their sizes, and lists by
     the shingles that the typical member lacks.
     """
-    typical = lists.join(renown.select("class_id", "renown"), "class_id").groupBy("key").agg(F.max(F.struct("renown", "class_id")).alias("top")).select("key", F.col("top.class_id").alias("a"))
+    typical = lists.join(ranked.select("class_id", "renown"), "class_id").groupBy("key").agg(F.max(F.struct("renown", "class_id")).alias("top")).select("key", F.col("top.class_id").alias("a"))
     groups = lists.join(typical, "key").select("a", F.col("class_id").alias("b")).distinct()
     compared = stored(_compared(groups, sets).withColumn("linked", F.expr(_SIMILAR)), "compared")
     links = compared.where("linked AND a <> b").select("a", "b")
 
     sizes = compared.where("NOT linked AND 4 * shared >= 3 * n_b").select(
-        "a", F.col("b").alias("u"), F.explode(F.expr("sequence(cast(ceil(0.75 * n_b) AS int), greatest(cast(ceil(0.75 * n_b) AS int), cast(floor((7 * shared - 3 * n_b) / 3) AS int)))")).alias("n_b"))
-    by_size = sizes.join(compared.select("a", "b", "n_b"), ["a", "n_b"]).where("u <> b").select(F.least("u", "b").alias("a"), F.greatest("u", "b").alias("b")).distinct()
+        "a", F.col("b").alias("u"), F.col("n_b").alias("n_u"), "shared", F.explode(F.expr("sequence(cast(ceil(0.75 * n_b) AS int), greatest(cast(ceil(0.75 * n_b) AS int), cast(floor((7 * shared - 3 * n_b) / 3) AS int)))")).alias("n_b"))
+    other = compared.select("a", "b", "n_b", F.col("shared").alias("shared_b"))
+    by_size = sizes.join(other, ["a", "n_b"]).where("u <> b AND 7 * least(shared, shared_b) >= 3 * (n_u + n_b)").select(F.least("u", "b").alias("a"), F.greatest("u", "b").alias("b")).distinct()
 
     # two similar sets share so many shingles that some are among the first of either rest;
     # with the rarest first, passages that many texts quote seldom make lists
     first = F.expr("size(rest) - greatest(1, cast(ceil(0.75 * n_b - shared) AS int)) + 1")
     ordered = F.when(F.col("common").isNull(), F.col("rest")).otherwise(F.concat(F.array_except("rest", "common"), F.array_intersect("common", "rest")))
-    rests = (compared.where(first > 0).withColumnRenamed("b", "class_id").join(renown.select("class_id", "common"), "class_id", "left")
+    rests = (compared.where(first > 0).withColumnRenamed("b", "class_id").join(ranked.select("class_id", "common"), "class_id", "left")
              .select("a", "class_id", F.col("n_b").alias("n"), F.explode(F.slice(ordered, F.lit(1), first)).alias("value")))
     return links, by_size, rests.select(F.xxhash64("a", "value").alias("key"), "class_id", "n")
 
@@ -170,29 +188,30 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     sketches = stored(signed.join(classes.select("class_id", "doc_id", "n"), ["class_id", "doc_id"]).dropDuplicates(["class_id"])
                       .select("class_id", "doc_id", "n", "sketch"), "classes")
 
-    values = sketches.select("class_id", F.col("n").cast("int").alias("n"), F.col("class_id").alias("group"), F.explode(F.slice("sketch", 1, LISTED)).alias("key"))
-    lists = stored(values.join(values.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "key"), "lists")
-    pairs = stored(_likely(_pairs_in_lists(lists.where(F.col("size") <= PAIRED)), sketches), "pairs")
-    # similar sets share three or more listed values; if a set has fewer in long lists, short lists find its pairs
-    crowded = lists.where(F.col("size") > PAIRED)
-    crowded = stored(crowded.join(crowded.groupBy("class_id").count().where("count > 2").select("class_id"), "class_id", "left_semi"), "crowded")
+    values = sketches.select("class_id", F.col("n").cast("int").alias("n"), F.explode("sketch").alias("value"))
+    lists = stored(_lists(_ranked(values), _SHARED_VALUES), "lists")
+    alone = lists.where(F.col("size") <= PAIRED).withColumn("group", F.col("class_id"))
+    pairs = stored(_likely(_pairs_in_lists(alone), sketches), "pairs")
+    crowded = lists.where(F.col("size") > PAIRED).select("class_id", "n").distinct()
 
     needed = pairs.select(F.explode(F.array("a", "b")).alias("class_id")).unionByName(crowded.select("class_id")).distinct()
     chosen = stored(sketches.join(needed, "class_id", "left_semi").select("doc_id", "class_id"), "chosen")
     rows = texts.join(F.broadcast(chosen) if chosen.count() <= BROADCAST_ROWS else chosen, "doc_id")
     sets = stored(rows.select("class_id", "text").mapInArrow(_sets, "class_id long, shingles array<bigint>"), "sets")
-    renown = stored(_renown(crowded, sets), "renown")
-    nodes, links = None, _compared(pairs, sets).where(_SIMILAR).select("a", "b")
+    ranked = stored(_ranked(crowded.join(sets, "class_id").select("class_id", "n", F.explode("shingles").alias("value"))), "ranked")
+    left = stored(_lists(ranked, _SHARED_SHINGLES), "left")
+    links = _compared(pairs, sets).where(_SIMILAR).select("a", "b")
     for level in range(LEVELS):
-        if crowded.isEmpty():
+        if left.isEmpty():
             break
-        found, by_size, rest = _by_typical_member(crowded, sets, renown)
+        found, by_size, rest = _by_typical_member(left.where(F.col("size") > PAIRED), sets, ranked)
         nodes = connected_components(links.unionByName(found))
-        rest = stored(_across_groups(rest, nodes), "rest")
-        short = rest if level == LEVELS - 1 else rest.where(F.col("size") <= PAIRED)
-        more = _likely(_pairs_in_lists(short).unionByName(by_size).distinct(), sketches)
+        short = left.where(F.col("size") <= PAIRED).select("key", "class_id", "n")
+        left = stored(_across_groups(rest.unionByName(short), nodes), "left")
+        compared_in_pairs = left if level == LEVELS - 1 else left.where(F.col("size") <= PAIRED)
+        more = _likely(_pairs_in_lists(compared_in_pairs).unionByName(by_size).distinct(), sketches)
         links = nodes.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(_compared(more, sets).where(_SIMILAR).select("a", "b"))
-        crowded = rest.where(F.col("size") > PAIRED)
+        left = left.where(F.col("size") > PAIRED)
 
     nodes = connected_components(links)
     named = nodes.join(sketches.select(F.col("class_id").alias("node"), "doc_id"), "node")
