@@ -35,6 +35,11 @@ def texts():
 
 
 def test_near_duplicates_equal_brute_force(spark, texts):
+    # a crowd that quotes one passage; only the last word tells every third text from the one before
+    draw, passage = random.Random(6), words(random.Random(7), 60)
+    crowd = [words(draw, 40) for _ in range(40)]
+    quoting = [" ".join(own + passage + [end]) for i, own in enumerate(crowd) for end in ("a", "b")[:1 + (i % 3 == 0)]]
+    texts = texts + list(enumerate(quoting, len(texts)))
     out = {r.doc_id: r for r in near_duplicates.near_duplicates(spark.createDataFrame([(*t, "x") for t in texts], "doc_id long, text string, component_id string")).collect()}
     sets = {}
     for i, text in texts:
@@ -64,6 +69,18 @@ def test_union_of_sketches_holds_the_smallest_hashes_of_the_union():
         assert smallest[0] == smallest[1]
 
 
+def test_sketches_of_similar_texts_share_as_many_values_as_lists_rely_on(spark):
+    draw = np.random.Generator(np.random.PCG64(3))
+    least = {r.n: r.least for r in spark.range(1, 400).withColumnRenamed("id", "n").selectExpr("n", f"{near_duplicates._SHARED_VALUES} AS least").collect()}
+    for n in range(1, 300):
+        for more in {0, n // 6, n // 3}:
+            # the larger set holds the smaller one, or each lacks a part of the other; the similarity is 0.75 or just above
+            union = draw.integers(0, 1 << 62, n + more)
+            spare = (n + more) // 4 - more
+            a, b = (np.sort(x)[:near_duplicates.SKETCH] for x in (union[:n], union[spare:]))
+            assert len(np.intersect1d(a, b)) >= max(least[n], least[n + more - spare])
+
+
 def test_pipeline_keeps_rows_with_null_and_repeated_ids(spark):
     draw = random.Random(9)
     a, b, c, d, e = (" ".join(words(draw, 80)) for _ in range(5))
