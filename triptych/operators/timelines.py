@@ -94,3 +94,22 @@ def tag_posting_bursts(postings: DataFrame, vocabulary: Sequence[str] | None = N
     asked = (_dated_questions(postings, vocabulary).groupBy("tag", F.col("asked_at").alias("first_at")).agg(F.count("*").alias("n_questions"))
              .select("tag", _range(F.col("first_at"), range_hours).alias("range"), "first_at", F.col("first_at").alias("last_at"), "n_questions"))
     return _bursts(_bursts(asked, ["tag", "range"], gap_hours), ["tag"], gap_hours)
+
+
+def language_trend(postings: DataFrame, vocabulary: Sequence[str] | None = None) -> DataFrame:
+    """New questions per month and vocabulary tag, with totals, shares and ranks over twelve months.
+
+    A question counts in the UTC month of its earliest row. Every tag has a row for each
+    month from the first to the last with any question. Once questions are counted, there
+    is one row per month and tag.
+    """
+    vocab = checked_vocabulary(vocabulary)
+    day = F.date_from_unix_date(F.floor(F.unix_micros("asked_at") / F.lit(24 * HOUR)).cast("int"))
+    counts = _dated_questions(postings, vocab).where("asked_at IS NOT NULL").groupBy(F.trunc(day, "month").alias("month"), "tag").agg(F.count("*").alias("n_questions"))
+    months = counts.agg(F.min("month").alias("first"), F.max("month").alias("last")).where("first IS NOT NULL").select(F.explode(F.expr("sequence(first, last, INTERVAL 1 MONTH)")).alias("month"))
+    grid = months.select("month", F.explode(F.array(*map(F.lit, vocab))).alias("tag")).join(counts, ["month", "tag"], "left").na.fill(0, ["n_questions"])
+    by_tag, by_month = Window.partitionBy("tag").orderBy("month"), Window.partitionBy("month")
+    years = grid.withColumn("n_year", F.sum("n_questions").over(by_tag.rowsBetween(-11, 0)))
+    ranked = years.withColumn("rank_year", F.rank().over(by_month.orderBy(F.desc("n_year"))))
+    return ranked.select("month", "tag", "n_questions", "n_year", F.expr("n_year / nullif(sum(n_year) OVER (PARTITION BY month), 0)").alias("share_year"),
+                         "rank_year", F.lag("rank_year", 12).over(by_tag).alias("rank_year_before"))

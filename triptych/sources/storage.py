@@ -93,9 +93,26 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     version = current_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"no committed version under {root}")
+    return read_version(spark, root, version)
+
+
+def read_version(spark: SparkSession, root: str, version: str) -> DataFrame:
+    """Read one version of the table at ``root``."""
     return spark.read.option("basePath", f"{root}/version={version}").parquet(f"{root}/version={version}")
 
 
+def live_versions(spark: SparkSession, root: str) -> dict[str, list[str]]:
+    """For a table made of several loads: the versions that are the latest to include some input, each with those inputs."""
+    commits = read_log(spark, f"{root}/_commits", "version string, includes string")
+    latest: dict[str, str] = {}
+    for row in [] if commits is None else commits.orderBy("version").collect():
+        latest |= dict.fromkeys(row["includes"].split("\n") if row["includes"] else [], row["version"])
+    live: dict[str, list[str]] = {}
+    for name, version in latest.items():
+        live.setdefault(version, []).append(name)
+    return live
+
+
 def included(spark: SparkSession, root: str) -> list[str]:
     """Names of the inputs that the current version of the table at ``root`` holds."""
     commits = read_log(spark, f"{root}/_commits", "version string, includes string")
@@ -103,13 +120,20 @@ def included(spark: SparkSession, root: str) -> list[str]:
     return row["names"].split("\n") if row and row["names"] else []
 
 
-def remove_superseded(spark: SparkSession, root: str) -> int:
-    """Remove the versions under ``root`` that this process wrote and has replaced since; return their number.
+def superseded_versions(spark: SparkSession, root: str, keep: int = 0) -> list[str]:
+    """Folders of the committed versions under ``root`` that are older than the current one and the ``keep`` before it."""
+    commits = read_log(spark, f"{root}/_commits", "version string")
+    versions = [] if commits is None else sorted(row["version"] for row in commits.collect())
+    return [f"{root}/version={version}" for version in versions[:max(0, len(versions) - 1 - keep)]]
+
+
+def remove_superseded(spark: SparkSession, root: str, keep: int = 0) -> int:
+    """Remove the superseded versions under ``root`` that this process wrote; return their number.
 
-    The current version stays, and so do versions that other processes wrote.
+    The current version and the ``keep`` before it stay, and so do versions that other
+    processes wrote: :func:`superseded_versions` lists them for whoever owns the table.
     """
-    current = f"{root}/version={current_version(spark, root)}"
-    old = [path for path in _written if path.startswith(f"{root}/version=") and path != current]
+    old = [path for path in superseded_versions(spark, root, keep) if path in _written]
     for name in old:
         path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
         path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
