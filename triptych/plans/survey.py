@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from triptych.operators import survey as ops
-from triptych.operators import survey_patterns
+from triptych.operators import survey_models, survey_patterns
 from triptych.sources import survey_csv
 from triptych.sources.storage import fresh_path, read_table
 
@@ -127,6 +127,16 @@ def activity_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return survey_patterns.activity_itemsets(_survey(spark, tables_dir))
 
 
+def survey_weight_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Respondent weights by which every day of the week counts the same and groups keep their population."""
+    return survey_models.calibrated_weights(_survey(spark, tables_dir))
+
+
+def survey_status_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who works, estimated from the diaries, for respondents without a status and a held-out fifth of the others."""
+    return survey_models.imputed_status(_survey(spark, tables_dir))
+
+
 # SQL stating the expected result of each query above. It classifies columns by prefix from the table's
 # column list, unpivots the minutes and sums them per row and class; a class total is
 # null when fewer of its cells are present than it has columns.
