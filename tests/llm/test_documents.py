@@ -102,6 +102,20 @@ def test_phrase_index_finds_every_occurrence():
     assert set(zip(*(x.tolist() for x in found), strict=True)) == want
 
 
+def test_windows_of_items_are_their_runs_of_words():
+    items = [("a", " ".join(f"w{i % 7}" for i in range(23))), ("b", ""), ("c", "w1 w2 other"), ("d", "w1, W2 - other!"), ("e", " ".join(f"v{i}" for i in range(10)))]
+    windows = decontamination.Windows(items)
+    expected: dict[tuple, set] = {}
+    for item, text in items:
+        words = re.findall(r"[0-9a-z]+", text.lower())
+        for start in range(max(1, len(words) - 9) if words else 0):
+            expected.setdefault(tuple(words[start:start + 10]), set()).add(item)
+    assert len(windows.phrases) == len(expected)
+    found = sorted((int(n), sorted(set(windows.items[a:z]))) for n, a, z in zip(windows.lengths, windows.first_item[:-1], windows.first_item[1:], strict=True))
+    assert found == sorted((len(words), sorted(ids)) for words, ids in expected.items())
+    assert len(decontamination.Windows([]).phrases) == 0
+
+
 def test_benchmark_passages_are_found_and_cut(spark):
     item = "the first item has more than ten words in its long text"
     docs = [(1, f"Before. {item.upper()}! After."), (2, "nothing here"), (3, None), (4, "short one"), (5, "")]

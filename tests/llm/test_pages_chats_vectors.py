@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import base64
+import hashlib
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -39,6 +42,21 @@ def test_archive_round_trip(spark):
     assert [r["WARC-Record-ID"] for r in archive.find("http://b.example/x")] == ["<urn:page:1>", "<urn:page:3>"] and archive.find("http://c.example") == []
 
 
+def test_neighbouring_records_are_read_together(monkeypatch):
+    monkeypatch.setattr(warc, "GAP_BYTES", 10)
+    monkeypatch.setattr(warc, "READ_BYTES", 100)
+    lines = [{"file": f, "start": a, "size": n} for f, a, n in [("x", 0, 20), ("x", 20, 30), ("x", 60, 30), ("x", 101, 10), ("x", 111, 500), ("x", 611, 5), ("y", 616, 5)]]
+    assert [(f, a, len(run)) for f, a, run in warc._neighbours(lines)] == [("x", 0, 3), ("x", 101, 1), ("x", 111, 1), ("x", 611, 1), ("y", 616, 1)]
+    assert list(warc._neighbours([])) == []
+
+
+def test_archived_pages_of_an_empty_table_and_digests(spark):
+    pages = spark.createDataFrame([(1, "http://a.example", "é" * 70_000, "x"), (2, None, None, "y")], "page_id long, url string, html string, size string")
+    out = {r.page_id: r for r in warc.write_archive(pages).records().collect()}
+    assert {i: r.payload_digest for i, r in out.items()} == {i: base64.b32encode(hashlib.sha1(text.encode()).digest()).decode() for i, text in ((1, "é" * 70_000), (2, ""))}
+    assert warc.write_archive(pages.where("false")).records().count() == 0
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.text(alphabet="</s>[INST]|!\\turnovelayims ") | st.lists(st.sampled_from([*chat.CONTROL, "\\", "!", "<"])).map("".join))
 def test_escaped_texts_hold_no_control_string(text):

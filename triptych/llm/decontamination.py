@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triptych.llm.phrase_index import PhraseIndex
+from triptych.llm.stored import stored
 from triptych.llm.words import NON_ALPHANUMERIC, text_slices, word_bounds, word_hashes
 from triptych.sources.storage import read_table
 
 #: Consecutive item words that make a window.
 WINDOW = 10
 #: Bytes of benchmark text that every task holds at once; a larger benchmark takes several passes.
-PASS_BYTES = 32 << 20
+PASS_BYTES = 8 << 20
 #: Words that one index covers, unless a single document has more.
 SHARD_WORDS = 1 << 20
 
@@ -35,23 +36,24 @@ class Windows:
     """The distinct windows of some benchmark items, as rows of word numbers."""
 
     def __init__(self, items: list[tuple[str, str]]):
-        hashes, owner, rows = [], [], []
-        column = pa.array([text for _, text in items], pa.string())
-        for first, last, raw, offsets in text_slices(column):
+        found, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for _, _, raw, offsets in text_slices(pa.array([text for _, text in items], pa.string())):
             starts, ends, words = word_bounds(raw, offsets, NON_ALPHANUMERIC)
-            found = word_hashes(raw, starts, ends)
-            hashes += [found[a:z] for a, z in zip(words[:-1], words[1:], strict=True)]
-        self.words = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]))
-        for i, found in enumerate(hashes):
-            number = np.searchsorted(self.words, found) + 1
-            size = min(WINDOW, len(number))
-            for start in range(len(number) - size + 1 if size else 0):
-                rows.append([0] * (WINDOW - size) + number[start:start + size].tolist())
-                owner.append(i)
+            found.append(word_hashes(raw, starts, ends))
+            sizes.append(np.diff(words))
+        hashes, size = np.concatenate(found), np.concatenate(sizes)
+        self.words = np.unique(hashes)
+        numbers = np.r_[np.zeros(WINDOW, np.int32), np.searchsorted(self.words, hashes).astype(np.int32) + 1]
+        length = np.minimum(size, WINDOW)
+        count = np.where(size > 0, size - length + 1, 0)
+        owner = np.repeat(np.arange(len(size)), count)
+        end = np.repeat(np.cumsum(size) - size + length - np.cumsum(count) + count, count) + np.arange(len(owner))
+        rows = np.lib.stride_tricks.sliding_window_view(numbers, WINDOW)[end]  # the words up to each window's end
+        rows = np.where(np.arange(WINDOW, 0, -1) <= length[owner, None], rows, 0)
         ids = np.array([str(item) for item, _ in items], object)
-        self.phrases, which = np.unique(np.array(rows, np.int64).reshape(-1, WINDOW), axis=0, return_inverse=True)
+        self.phrases, which = np.unique(rows, axis=0, return_inverse=True)
         order = np.argsort(which, kind="stable")
-        self.items = ids[np.array(owner, np.int64)[order]]
+        self.items = ids[owner[order]]
         self.first_item = np.searchsorted(which[order], np.arange(len(self.phrases) + 1))
         self.lengths = (self.phrases > 0).sum(1)
         self.known = np.zeros(1 << 16, bool)  # by the first bits of the hash
@@ -183,6 +185,8 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, clean: b
         windows = Windows([(r.item_id, r.text) for r in own.distinct().collect()])
         last = part == passes - 1
         out = out.mapInArrow(_searcher(windows, clean, part == 0, last), f"{schema}, {_FOUND if last else _CARRIED}")
+        if not last:  # or a task would hold all parts at once
+            out = stored(out, "searched")
     return out
 
 

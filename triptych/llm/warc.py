@@ -29,6 +29,10 @@ from triptych.sources.storage import fresh_path, read_table
 
 #: Index lines in a block.
 BLOCK_LINES = 3000
+#: Bytes of an archive file that one task reads back, and that it reads at once; a longer record is read alone.
+TASK_BYTES, READ_BYTES = 64 << 20, 1 << 20
+#: Bytes between two records that are read rather than skipped.
+GAP_BYTES = 64 << 10
 
 _LINE = "key string, page_id long, record_type string, file string, start long, size long"
 
@@ -127,31 +131,39 @@ class Archive:
         self.folder, self.directory = folder, directory
 
     def records(self) -> DataFrame:
-        """Read every record back, block by block of the index.
+        """Read every record back, as the index lists them.
 
+        The index lines are dealt by archive file and place, so neighbouring records are read together.
         Returns ``page_id, url, payload, payload_bytes, payload_digest, record_type, refers_to``.
         """
         folder = self.folder
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             store, root = _open(folder)
             for batch in batches:
                 for place in batch.to_pylist():
                     with store.open_input_file(f"{root}/{place['file']}") as file:
                         lines = _block_lines(file.read_at(place["size"], place["start"]))
-                    rows, name, file = [], None, None
-                    for line in sorted(lines, key=lambda x: (x[3], x[4])):
-                        if line[3] != name:
-                            file, name = store.open_input_file(f"{root}/{line[3]}"), line[3]
-                        record = parse_record(file.read_at(line[5], line[4]))
+                    _, page_id, _, name, start, size = zip(*lines, strict=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(page_id, pa.int64()), pa.array(name, pa.string()), pa.array(start, pa.int64()), pa.array(size, pa.int64())],
+                                                     names=["page_id", "file", "start", "size"])
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            store, root = _open(folder)
+            for batch in batches:
+                for name, start, run in _neighbours(batch.to_pylist()):
+                    with store.open_input_file(f"{root}/{name}") as file:
+                        data = memoryview(file.read_at(run[-1]["start"] + run[-1]["size"] - start, start))
+                    rows = []
+                    for line in run:
+                        record = parse_record(data[line["start"] - start:line["start"] - start + line["size"]])
                         refers = record.get("WARC-Refers-To")
-                        rows.append((line[1], record["WARC-Target-URI"], record["payload"], record["payload_bytes"], record["WARC-Payload-Digest"].removeprefix("sha1:"), record["WARC-Type"], int(refers[10:-1]) if refers else None))
-                        if len(rows) == 500:
-                            yield _record_batch(rows)
-                            rows = []
+                        rows.append((line["page_id"], record["WARC-Target-URI"], record["payload"], record["payload_bytes"], record["WARC-Payload-Digest"].removeprefix("sha1:"), record["WARC-Type"], int(refers[10:-1]) if refers else None))
                     yield _record_batch(rows)
 
-        return self.directory.repartition("file", "start").mapInArrow(run, "page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long")
+        lines = self.directory.repartition("file", "start").mapInArrow(listed, "page_id long, file string, start long, size long")
+        dealt = lines.repartition("file", F.floor(F.col("start") / TASK_BYTES)).sortWithinPartitions("file", "start")
+        return dealt.mapInArrow(read, "page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
     def find(self, url: str) -> list[dict]:
         """The captures of a URL, by binary search in the directory and in a block, and range reads."""
@@ -168,6 +180,19 @@ class Archive:
         return found
 
 
+def _neighbours(lines: list[dict]) -> Iterator[tuple[str, int, list[dict]]]:
+    """Runs of index lines, in order of file and place, whose records are read at once: ``file, start, lines``."""
+    run: list[dict] = []
+    for line in lines:
+        if run and (line["file"] != run[0]["file"] or line["start"] - run[-1]["start"] - run[-1]["size"] > GAP_BYTES
+                    or line["start"] + line["size"] - run[0]["start"] > READ_BYTES):
+            yield run[0]["file"], run[0]["start"], run
+            run = []
+        run.append(line)
+    if run:
+        yield run[0]["file"], run[0]["start"], run
+
+
 def _block_lines(data: bytes) -> list[list]:
     return [json.loads(line) for line in zlib.decompress(data).decode().split("\n")]
 
