@@ -29,8 +29,8 @@ from triptych.sources.storage import fresh_path, read_table
 
 #: Index lines in a block.
 BLOCK_LINES = 3000
-#: Bytes of an archive file that one task reads back, and that it reads at once; a longer record is read alone.
-TASK_BYTES, READ_BYTES = 64 << 20, 1 << 20
+#: Bytes of archives that one task reads back, that are dealt together, and that are read at once; a longer record is read alone.
+TASK_BYTES, DEALT_BYTES, READ_BYTES = 64 << 20, 4 << 20, 1 << 20
 #: Bytes between two records that are read rather than skipped.
 GAP_BYTES = 64 << 10
 
@@ -125,10 +125,10 @@ def _index_writer(folder: str):
 
 
 class Archive:
-    """Archived pages: a folder of files and the directory of their index blocks."""
+    """Archived pages: a folder of files, the directory of their index blocks, and the bytes of all records."""
 
-    def __init__(self, folder: str, directory: DataFrame):
-        self.folder, self.directory = folder, directory
+    def __init__(self, folder: str, directory: DataFrame, size: int):
+        self.folder, self.directory, self.size = folder, directory, size
 
     def records(self) -> DataFrame:
         """Read every record back, as the index lists them.
@@ -161,8 +161,10 @@ class Archive:
                         rows.append((line["page_id"], record["WARC-Target-URI"], record["payload"], record["payload_bytes"], record["WARC-Payload-Digest"].removeprefix("sha1:"), record["WARC-Type"], int(refers[10:-1]) if refers else None))
                     yield _record_batch(rows)
 
-        lines = self.directory.repartition("file", "start").mapInArrow(listed, "page_id long, file string, start long, size long")
-        dealt = lines.repartition("file", F.floor(F.col("start") / TASK_BYTES)).sortWithinPartitions("file", "start")
+        # index lines are far smaller than their records, so the number of tasks goes by the records
+        tasks = max(self.directory.sparkSession.sparkContext.defaultParallelism, self.size // TASK_BYTES + 1)
+        lines = self.directory.repartition(tasks, "file", "start").mapInArrow(listed, "page_id long, file string, start long, size long")
+        dealt = lines.repartition(tasks, "file", F.floor(F.col("start") / DEALT_BYTES)).sortWithinPartitions("file", "start")
         return dealt.mapInArrow(read, "page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
     def find(self, url: str) -> list[dict]:
@@ -220,7 +222,7 @@ def write_archive(pages: DataFrame, least_bytes: int = 0) -> Archive:
     ordered = relative.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
     directory = stored(ordered.mapInArrow(_index_writer(f"{folder}/index"), "first_key string, last_key string, file string, start long, size long")
                        .withColumn("file", F.concat(F.lit("index/"), "file")), "directory")
-    return Archive(folder, directory)
+    return Archive(folder, directory, lines.agg(F.sum("size")).first()[0] or 0)
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
