@@ -86,6 +86,16 @@ def test_term_counts_stream(spark, small):
     assert got == expected and got
 
 
+def test_backlog_is_taken_in_batches_by_size(spark, monkeypatch):
+    landing, checkpoint, table = _folders(spark, "stream-backlog")
+    for i in range(4):
+        _drop_file(spark.createDataFrame([(2, 10 + i, None, 1, i, None, _t(i)), (1, 1, None, None, 0, "Java", _t(0))], POSTINGS), landing, i)
+    monkeypatch.setattr(jobs, "BATCH_BYTES", 2 * os.path.getsize(f"{landing.removeprefix('file:')}/part-00003.parquet") + 100)
+    jobs.best_answer_score_stream(spark, landing, checkpoint, table)
+    assert [tuple(r) for r in jobs.read_best_answer_scores(spark, table).collect()] == [(1, 3, 4)]
+    assert spark.read.json(f"{table}/_commits").count() == 2
+
+
 def test_replayed_batch_is_not_counted_twice(spark):
     from triptych.streaming.keyed_table import read_keyed, write_batch
     root = fresh_path(spark, "keyed")

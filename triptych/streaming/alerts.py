@@ -10,6 +10,8 @@ that is repeated after a failure adds nothing new to that.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,7 +34,10 @@ def _alert_writer(root: str, wait_hours: int):
     """A ``foreachBatch`` function that logs the questions that have become due, and those due ones that have changed."""
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        # stored once: each further pass over the batch itself would run a task for every partition of the state
+        changes = f"{root}/_changes/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+        batch.write.parquet(changes)
+        batch = spark.read.schema(batch.schema).parquet(changes)
         log = read_log(spark, f"{root}/_clock", "batch_id long, clock long")
         before = None if log is None else log.where(F.col("batch_id") < batch_id).agg(F.max("clock")).first()[0]
         clock = max(x for x in (before, batch.agg(F.max(F.unix_micros("latest"))).first()[0], 0) if x is not None)
@@ -47,7 +52,6 @@ def _alert_writer(root: str, wait_hours: int):
             alerts = alerts.unionByName(passed.drop("day"))
         alerts.write.mode("append").parquet(f"{root}/alerts")
         constant_table(spark, [(batch_id, clock)], [("batch_id", "bigint"), ("clock", "bigint")]).coalesce(1).write.mode("append").json(f"{root}/_clock")
-        batch.unpersist()
     return run
 
 

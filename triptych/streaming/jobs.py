@@ -26,12 +26,19 @@ from triptych.sources import wiki
 from triptych.streaming.keyed_table import read_keyed, upsert_writer
 
 
+#: Bytes of files in a micro-batch, unless the caller sets a number of files. Every batch costs
+#: the same few tasks per state partition again, so a backlog is taken in large batches.
+BATCH_BYTES = 256 << 20
+
+
 def _source(spark: SparkSession, source_dir: str, schema: StructType | str,
             max_files_per_trigger: int | None) -> DataFrame:
     # the default skips files a week older than the newest one seen; late files must count
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.parquet(source_dir)
 
 
