@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from triptych.llm import decontamination, language_model, mixing, near_duplicates, quality, surrogates
+from triptych.llm import attention, decontamination, language_model, mixing, near_duplicates, quality, surrogates
 from triptych.llm.decontamination import find_benchmark_passages
 from triptych.llm.phrase_index import PhraseIndex
 
@@ -241,6 +241,26 @@ def test_scores_are_by_smoothed_counts_and_beat_them(spark, texts):
         assert out[i].base_score == pytest.approx(base) and out[i].score < 0
 
 
+def test_model_learns_from_every_training_document(spark, monkeypatch):
+    # each of these is the only one that may be learnt from
+    text = "the cat sat on the mat and the dog sat on the cat"
+    score = lambda i: language_model.score_documents(spark.createDataFrame([(i, text)], "doc_id long, text string"), "false").first().score
+    trained = [score(i) for i in (2, 3)]
+    monkeypatch.setattr(language_model, "ROUNDS", 0)
+    assert score(2) not in trained
+
+
+def test_training_tells_what_was_likely_before_it():
+    classes = np.random.Generator(np.random.PCG64(3)).integers(0, language_model.CLASSES, 300)
+    model = attention.start() | attention.follow(np.ones((language_model.CLASSES, language_model.CLASSES)))
+    inputs, context, place = attention.windows(classes, np.array([100, 300]), 0, language_model.CLASSES)
+    targets = np.full(inputs.size, -1)
+    targets[place] = classes
+    targets = targets.reshape(inputs.shape)
+    expected = attention.log_probabilities(model, inputs, context, targets)
+    assert attention.train(model, inputs, context, targets, 0.0) == pytest.approx(expected, abs=1e-4)
+
+
 def test_scores_do_not_depend_on_the_size_of_the_word_table(spark, monkeypatch):
     # tasks that train on nothing leave the model and its mixture as they start
     monkeypatch.setattr(language_model, "ROUNDS", 0)

@@ -101,10 +101,13 @@ def log_probabilities(model: dict[str, np.ndarray], inputs: np.ndarray, context:
 TRAINED = ("query", "key", "value", "group", "member", "place")
 
 
-def train(model: dict[str, np.ndarray], inputs: np.ndarray, context: np.ndarray, targets: np.ndarray, rate: float) -> None:
-    """One pass of Adam over the rows, in place."""
+def train(model: dict[str, np.ndarray], inputs: np.ndarray, context: np.ndarray, targets: np.ndarray, rate: float) -> np.ndarray:
+    """One pass of Adam over the rows, in place.
+
+    Returns the natural log probability that each target had just before the model learnt from it.
+    """
     first, second = ({n: np.zeros_like(model[n]) for n in TRAINED} for _ in range(2))
-    size = len(model["query"])
+    size, out = len(model["query"]), np.zeros(targets.shape, np.float32)
     order = np.random.Generator(np.random.PCG64(2)).permutation(len(inputs))
     softmax = lambda x: (e := np.exp(x - x.max(1, keepdims=True))) / e.sum(1, keepdims=True)
     table = lambda ids, grad: np.stack([np.bincount(ids.reshape(-1), grad[..., i].reshape(-1), size) for i in range(WIDTH)], 1)
@@ -117,19 +120,25 @@ def train(model: dict[str, np.ndarray], inputs: np.ndarray, context: np.ndarray,
         weight /= weight.sum(2, keepdims=True)
         h, before = (weight @ v).reshape(-1, WIDTH), own.reshape(-1)
         places, begins = _by_group(wanted)
+        before_learning = np.zeros(len(wanted), np.float32)
         share, dh = np.float32(1 / max(1, len(places))), np.zeros_like(h)
         grads = {"group": np.zeros_like(model["group"]), "member": np.zeros_like(model["member"])}
         for g in range(GROUPS):
             own_rows = places[begins[g]:begins[g + 1]]
             if len(own_rows):
                 x, mine = before[own_rows], h[own_rows]
-                p = softmax(model["group_after"][x] + mine @ model["group"]) * share
-                m = softmax(model["member_after"][x, g] + mine @ model["member"][g]) * share
+                p = softmax(model["group_after"][x] + mine @ model["group"])
+                m = softmax(model["member_after"][x, g] + mine @ model["member"][g])
+                target = np.arange(len(m)), wanted[own_rows] // GROUPS
+                before_learning[own_rows] = np.log(p[:, g] + 1e-30) + np.log(m[target] + 1e-30)
+                p *= share
+                m *= share
                 p[:, g] -= share
-                m[np.arange(len(m)), wanted[own_rows] // GROUPS] -= share
+                m[target] -= share
                 grads["group"] += mine.T @ p
                 grads["member"][g] = mine.T @ m
                 dh[own_rows] = p @ model["group"].T + m @ model["member"][g].T
+        out[rows] = before_learning.reshape(own.shape)
         dh = dh.reshape(*own.shape, WIDTH)
         dw = dh @ v.transpose(0, 2, 1)
         ds = weight * (dw - (dw * weight).sum(2, keepdims=True))
@@ -138,3 +147,4 @@ def train(model: dict[str, np.ndarray], inputs: np.ndarray, context: np.ndarray,
             first[n] += 0.1 * (g - first[n])
             second[n] += 0.01 * (g * g - second[n])
             model[n] -= (rate * first[n] / (1 - 0.9**step) / (np.sqrt(second[n] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
+    return out

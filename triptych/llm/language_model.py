@@ -1,8 +1,8 @@
 """Scoring whole documents with a language model learnt from the corpus itself.
 
-Word counts and subword counts cover every training document. The attention model is
-trained on one training document in ``TRAINED_ON``, chosen by hash, so its share grows
-with the corpus; tasks train on their own rows and their parameters are averaged.
+All counts cover every training document, and the attention model is trained on each of
+them once: every round takes its own share of the documents, tasks train on their own
+rows, and their parameters are averaged.
 
 A word's probability is a mixture: the attention model spells it in subwords, and a table
 of frequent words gives its share of the corpus. The mixture's weight is fitted too.
@@ -33,9 +33,7 @@ FREQUENT_WORDS = 1 << 20
 SCORED_BYTES = 1 << 20
 #: Output classes: the most frequent subwords have their own, the others share the last ones by frequency.
 CLASSES, SHARED_CLASSES = attention.GROUPS**2, 16
-#: One in so many training documents trains the attention model.
-TRAINED_ON = 32
-#: Times that the tasks' parameters are averaged.
+#: Times that the tasks' parameters are averaged; each round trains on documents of its own.
 ROUNDS = 2
 
 #: Stands for the end of a text among word hashes.
@@ -78,10 +76,7 @@ WORD, SUBWORD, FOLLOWING = 0, 1, 2
 
 
 def _counter(ranks: bytes, classes: np.ndarray | None):
-    """Counts in training texts and in all texts of words, subwords and pairs of classes that follow each other.
-
-    Without ``classes``, only subwords are counted.
-    """
+    """Counts in training texts and in all texts: of words and subwords, or with ``classes`` of those that follow each other."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords = Subwords(ranks)
         for batch in batches:
@@ -92,18 +87,18 @@ def _counter(ranks: bytes, classes: np.ndarray | None):
                 ids, begins, which = subwords.of(raw, starts, ends, hashes)
                 flat, _, tokens_end = _tokens(subwords, ids, begins, which, words)
                 taught = np.repeat(training[first:last], np.diff(np.r_[0, tokens_end]))
-                pieces += np.bincount(flat[taught], minlength=len(pieces))
-                if classes is None:
+                if classes is not None:
+                    own = classes[flat]
+                    follow += np.bincount((np.r_[classes[subwords.end], own[:-1]] * CLASSES + own)[taught], minlength=len(follow))
                     continue
-                own = classes[flat]
-                follow += np.bincount((np.r_[classes[subwords.end], own[:-1]] * CLASSES + own)[taught], minlength=len(follow))
+                pieces += np.bincount(flat[taught], minlength=len(pieces))
                 n, distinct = len(begins) - 1, np.zeros(len(begins) - 1, np.uint64)
                 distinct[which] = hashes
                 keys.append(distinct)
                 known.append(np.bincount(which, np.repeat(training[first:last], np.diff(words)), minlength=n))
                 total.append(np.bincount(which, minlength=n))
             used, pairs = np.flatnonzero(pieces), np.flatnonzero(follow)
-            if classes is None:
+            if classes is not None:
                 keys, known, total = [np.zeros(0, np.uint64)], [np.zeros(0)], [np.zeros(0)]
             words_, known_, total_ = np.concatenate(keys).view(np.int64), np.concatenate(known), np.concatenate(total)
             yield pa.RecordBatch.from_arrays([
@@ -155,9 +150,8 @@ def _trainer(ranks: bytes, classes: np.ndarray, model: dict[str, np.ndarray], fr
             for _, _, raw, starts, ends, words, hashes in _split(batch.column("text"), SCORED_BYTES):
                 flat, first, inputs, context, targets, place = _laid_out(subwords, classes, raw, starts, ends, words, hashes)
                 real = targets.reshape(-1) >= 0
-                attention.train(own, inputs, context, targets, 0.01)
+                spelled = attention.train(own, inputs, context, targets, 0.01).reshape(-1)[place] + within[flat]
                 tokens += int(real.sum())
-                spelled = attention.log_probabilities(own, inputs, context, targets).reshape(-1)[place] + within[flat]
                 spelled = np.exp(np.add.reduceat(spelled, first).astype(np.float64)) if len(first) else np.ones(1)
                 share = np.maximum(frequent.value.shares(np.insert(hashes, words[1:], END), 1), 0)
                 weight = 0.5
@@ -253,11 +247,10 @@ def score_documents(documents: DataFrame, held_out: str = "coalesce(pmod(crc32(c
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as file:
         ranks = file.read()
     texts = documents.select("doc_id", "text", F.expr(held_out).alias("held_out"))
-    sample = stored(texts.where(~F.col("held_out") & (F.pmod(F.xxhash64("doc_id"), F.lit(TRAINED_ON)) == 0)), "sample")
+    training = texts.where(~F.col("held_out"))
     counted = lambda rows, classes: rows.mapInArrow(_counter(ranks, classes), "kind int, key long, known long, total long").groupBy("kind", "key").agg(F.sum("known").alias("known"), F.sum("total").alias("total"))
     end = Subwords(ranks).end
-    classes = _classes(_column(counted(sample, None), end + 1))
-    counts = stored(counted(texts, classes), "counts")
+    counts = stored(counted(texts, None), "counts")
     words = counts.where(F.col("kind") == WORD)
     # how many words occur 1, 2, 4, 8, ... times
     sizes = words.groupBy(F.floor(F.log2("total")).alias("power")).agg(F.count("*").alias("n"), F.sum("known").alias("known"), F.count_if(F.col("known") > 0).alias("distinct")).collect()
@@ -271,14 +264,15 @@ def score_documents(documents: DataFrame, held_out: str = "coalesce(pmod(crc32(c
     table = words.where(F.col("total") >= least).select("key", "known").toArrow()
     frequent = spark.sparkContext.broadcast(FrequentWords(table["key"].to_numpy().view(np.uint64), table["known"].to_numpy(), tokens))
 
-    used = _column(counts.where(F.col("kind") == SUBWORD), end + 1) + 0.5
+    used = _column(counts.where(F.col("kind") == SUBWORD), end + 1)
+    classes, used = _classes(used), used + 0.5
     of_class = np.bincount(classes, used, CLASSES)
     within = np.log(used / of_class[classes]).astype(np.float32)
-    follow = _column(counts.where(F.col("kind") == FOLLOWING), CLASSES * CLASSES).reshape(CLASSES, CLASSES) + 10 * of_class / of_class.sum()
+    follow = _column(counted(training, classes), CLASSES * CLASSES).reshape(CLASSES, CLASSES) + 10 * of_class / of_class.sum()
     model = attention.start() | attention.follow(follow)
     weight = 0.5
-    for _ in range(ROUNDS):
-        trained = (sample.select("text").mapInArrow(_trainer(ranks, classes, model, frequent, within), "place long, value double, weight double")
+    for turn in range(ROUNDS):
+        trained = (training.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS)) == turn).select("text").mapInArrow(_trainer(ranks, classes, model, frequent, within), "place long, value double, weight double")
                    .groupBy("place").agg(F.sum("value").alias("value"), F.sum("weight").alias("weight")).toArrow())
         if trained.num_rows:
             values = np.zeros(trained.num_rows)
