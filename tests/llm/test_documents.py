@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 from collections import Counter
@@ -270,3 +271,23 @@ def test_scores_do_not_depend_on_the_size_of_the_word_table(spark, monkeypatch):
     whole = scores()
     monkeypatch.setattr(language_model, "FREQUENT_WORDS", 10)
     assert {i: pytest.approx(x) for i, x in whole.items()} == scores()
+
+
+def test_words_are_spelled_once_for_all_texts(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], language_model.VOCABULARY), "rb") as file:
+        subwords = language_model.Subwords(file.read())
+    spelled, keep = [], subwords._keep
+    monkeypatch.setattr(subwords, "_keep", lambda hashes, new: spelled.extend(new) or keep(hashes, new))
+
+    def ids(text: str) -> list[list[int]]:
+        _, _, raw, starts, ends, _, hashes = next(language_model._split(pa.array([text])))
+        flat, begins, which = subwords.of(raw, starts, ends, hashes)
+        return [flat[begins[w]:begins[w + 1]].tolist() for w in which]
+
+    expected = lambda text: [subwords.encoding.encode_ordinary(f" {w}") for w in text.lower().split()]
+    for text in ("The unforgettable cat", "a cat unforgettable the", "Zürich cat"):
+        assert ids(text) == expected(text)
+    assert sorted(spelled) == sorted(w.encode() for w in ("the", "unforgettable", "cat", "a", "zürich"))
+    monkeypatch.setattr(language_model, "KEPT_WORDS", 2)
+    assert ids("cat dog the") == expected("cat dog the")
+    assert len(subwords.kept) == 3

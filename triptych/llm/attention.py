@@ -15,6 +15,8 @@ STRIDE = 16
 WIDTH = 16
 #: Rows of ``STRIDE`` positions that are computed at once.
 BLOCK = 64
+#: Rows whose tokens are scored together.
+SCORED_ROWS = 512
 #: Groups of classes, and classes in each; class ``c`` is in group ``c % GROUPS``.
 GROUPS = 32
 
@@ -59,42 +61,50 @@ def windows(classes: np.ndarray, ends: np.ndarray, end: int, pad: int) -> tuple[
 
 def _weights(model: dict[str, np.ndarray], q: np.ndarray, k: np.ndarray, seen: np.ndarray) -> np.ndarray:
     """What each position takes from those it sees, before division by the sum."""
-    scores = q @ k.transpose(0, 2, 1)
+    scores = q @ np.ascontiguousarray(k.transpose(0, 2, 1))
     scores += model["place"] + _CAUSAL
-    scores += np.where(seen == len(model["query"]) - 1, np.float32(-1e4), np.float32(0))[:, None]
+    row, column = np.nonzero(seen == len(model["query"]) - 1)
+    scores[row, :, column] -= np.float32(1e4)
     np.minimum(scores, 60, out=scores)
     return np.exp(scores, out=scores)
 
 
-def _by_group(targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places of real targets in order of their group, and where each group begins (and the end)."""
+def _by_group(targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The places of real targets in order of their group, their groups, their places in them, and where each group begins (and the end)."""
     real = np.flatnonzero(targets >= 0)
-    groups = (targets[real] % GROUPS).astype(np.int8)
+    wanted = targets[real]
+    groups = (wanted % GROUPS).astype(np.int8)
     order = np.argsort(groups, kind="stable")
-    return real[order], np.searchsorted(groups[order], np.arange(GROUPS + 1))
+    groups = groups[order]
+    return real[order], groups.astype(np.intp), wanted[order] // GROUPS, np.searchsorted(groups, np.arange(GROUPS + 1))
+
+
+def _logits(model: dict[str, np.ndarray], h: np.ndarray, before: np.ndarray, groups: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unscaled log probabilities of all groups, and of the members of each row's own group; rows are in order of group."""
+    group = h @ model["group"]
+    group += model["group_after"].take(before, 0)
+    member = model["member_after"].reshape(-1, GROUPS).take(before * GROUPS + groups, 0)
+    for g, (a, z) in enumerate(zip(begins[:-1].tolist(), begins[1:].tolist(), strict=True)):
+        if a < z:
+            member[a:z] += h[a:z] @ model["member"][g]
+    return group, member
 
 
 def log_probabilities(model: dict[str, np.ndarray], inputs: np.ndarray, context: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Natural log probability of ``targets``, of the shape of ``inputs``; negative targets give 0."""
     value = np.concatenate([model["value"], np.ones((len(model["value"]), 1), np.float32)], 1)  # the last column gives the sum
-    mixed = np.empty((*inputs.shape, WIDTH), np.float32)
-    for at in range(0, len(inputs), BLOCK):
-        own = inputs[at:at + BLOCK]
-        seen = np.concatenate([context[at:at + BLOCK], own], 1)
-        taken = _weights(model, model["query"][own], model["key"][seen], seen) @ value[seen]
-        np.divide(taken[..., :-1], taken[..., -1:], out=mixed[at:at + BLOCK])
-    mixed, before, wanted = mixed.reshape(-1, WIDTH), inputs.reshape(-1), targets.reshape(-1)
-    out, ones = np.zeros(len(wanted), np.float32), np.ones(GROUPS, np.float32)
-    places, begins = _by_group(wanted)
-    for g in range(GROUPS):
-        for at in range(begins[g], begins[g + 1], 4096):
-            rows = places[at:min(at + 4096, begins[g + 1])]
-            h, x = mixed[rows], before[rows]
-            groups = model["group_after"][x] + h @ model["group"]
-            members = model["member_after"][x, g] + h @ model["member"][g]
-            out[rows] = groups[:, g] + members[np.arange(len(rows)), wanted[rows] // GROUPS]
-            out[rows] -= np.log(np.exp(groups, out=groups) @ ones) + np.log(np.exp(members, out=members) @ ones)
-    return out.reshape(inputs.shape)
+    out, ones = np.zeros(inputs.shape, np.float32), np.ones(GROUPS, np.float32)
+    for at in range(0, len(inputs), SCORED_ROWS):
+        own = inputs[at:at + SCORED_ROWS].astype(np.intp)
+        seen = np.concatenate([context[at:at + SCORED_ROWS], own], 1)
+        taken = (_weights(model, model["query"].take(own, 0), model["key"].take(seen, 0), seen) @ value.take(seen, 0)).reshape(-1, WIDTH + 1)
+        places, groups, members, begins = _by_group(targets[at:at + SCORED_ROWS].reshape(-1))
+        taken, row = taken.take(places, 0), np.arange(len(places))
+        group, member = _logits(model, taken[:, :-1] / taken[:, -1:], own.reshape(-1).take(places), groups, begins)
+        found = group[row, groups] + member[row, members]
+        found -= np.log(np.exp(group, out=group) @ ones) + np.log(np.exp(member, out=member) @ ones)
+        out[at:at + SCORED_ROWS].reshape(-1)[places] = found
+    return out
 
 
 #: What training changes; the counted tables stay.
@@ -109,42 +119,65 @@ def train(model: dict[str, np.ndarray], inputs: np.ndarray, context: np.ndarray,
     first, second = ({n: np.zeros_like(model[n]) for n in TRAINED} for _ in range(2))
     size, out = len(model["query"]), np.zeros(targets.shape, np.float32)
     order = np.random.Generator(np.random.PCG64(2)).permutation(len(inputs))
-    softmax = lambda x: (e := np.exp(x - x.max(1, keepdims=True))) / e.sum(1, keepdims=True)
-    table = lambda ids, grad: np.stack([np.bincount(ids.reshape(-1), grad[..., i].reshape(-1), size) for i in range(WIDTH)], 1)
+    ones = np.ones(GROUPS, np.float32)
+
+    def softmax(x: np.ndarray) -> np.ndarray:
+        np.exp(np.minimum(np.maximum(x, -60, out=x), 60, out=x), out=x)
+        x /= (x @ ones)[:, None]
+        return x
+
+    def tables(ids: np.ndarray, grad: np.ndarray) -> np.ndarray:
+        """Sums of the gradient's rows by id."""
+        ids = ids.reshape(-1).astype(np.int16)
+        order = np.argsort(ids, kind="stable")
+        ids = ids[order]
+        begins = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
+        sums = np.zeros((size, grad.shape[-1]), np.float32)
+        # two columns are added at once as the parts of a complex number
+        pairs = grad.reshape(-1, grad.shape[-1]).take(order, 0).view(np.complex64)
+        sums[ids[begins]] = np.add.reduceat(pairs, begins, 0).view(np.float32)
+        return sums
+
     for step, at in enumerate(range(0, len(order), 4 * BLOCK), 1):
         rows = order[at:at + 4 * BLOCK]
-        own, wanted = inputs[rows], targets[rows].reshape(-1)
+        own, wanted = inputs[rows].astype(np.intp), targets[rows].reshape(-1)
         seen = np.concatenate([context[rows], own], 1)
-        q, k, v = model["query"][own], model["key"][seen], model["value"][seen]
+        q, k, v = model["query"].take(own, 0), model["key"].take(seen, 0), model["value"].take(seen, 0)
         weight = _weights(model, q, k, seen)
-        weight /= weight.sum(2, keepdims=True)
-        h, before = (weight @ v).reshape(-1, WIDTH), own.reshape(-1)
-        places, begins = _by_group(wanted)
-        before_learning = np.zeros(len(wanted), np.float32)
-        share, dh = np.float32(1 / max(1, len(places))), np.zeros_like(h)
-        grads = {"group": np.zeros_like(model["group"]), "member": np.zeros_like(model["member"])}
-        for g in range(GROUPS):
-            own_rows = places[begins[g]:begins[g + 1]]
-            if len(own_rows):
-                x, mine = before[own_rows], h[own_rows]
-                p = softmax(model["group_after"][x] + mine @ model["group"])
-                m = softmax(model["member_after"][x, g] + mine @ model["member"][g])
-                target = np.arange(len(m)), wanted[own_rows] // GROUPS
-                before_learning[own_rows] = np.log(p[:, g] + 1e-30) + np.log(m[target] + 1e-30)
-                p *= share
-                m *= share
-                p[:, g] -= share
-                m[target] -= share
-                grads["group"] += mine.T @ p
-                grads["member"][g] = mine.T @ m
-                dh[own_rows] = p @ model["group"].T + m @ model["member"][g].T
+        weight /= weight @ np.ones((2 * STRIDE, 1), np.float32)
+        places, groups, members, begins = _by_group(wanted)
+        mixed = weight @ v
+        h, row = mixed.reshape(-1, WIDTH).take(places, 0), np.arange(len(places))
+        p, m = map(softmax, _logits(model, h, own.reshape(-1).take(places), groups, begins))
+        before_learning, share = np.zeros(len(wanted), np.float32), np.float32(1 / max(1, len(places)))
+        before_learning[places] = np.log(p[row, groups] + 1e-30) + np.log(m[row, members] + 1e-30)
         out[rows] = before_learning.reshape(own.shape)
+        p *= share
+        m *= share
+        p[row, groups] -= share
+        m[row, members] -= share
+        grads, dreal = {"group": h.T @ p, "member": np.zeros_like(model["member"])}, p @ model["group"].T
+        for g, (a, z) in enumerate(zip(begins[:-1].tolist(), begins[1:].tolist(), strict=True)):
+            if a < z:
+                grads["member"][g] = h[a:z].T @ m[a:z]
+                dreal[a:z] += m[a:z] @ model["member"][g].T
+        dh = np.zeros((len(wanted), WIDTH), np.float32)
+        dh[places] = dreal
         dh = dh.reshape(*own.shape, WIDTH)
-        dw = dh @ v.transpose(0, 2, 1)
-        ds = weight * (dw - (dw * weight).sum(2, keepdims=True))
-        grads |= {"query": table(own, ds @ k), "key": table(seen, ds.transpose(0, 2, 1) @ q), "value": table(seen, weight.transpose(0, 2, 1) @ dh), "place": ds.sum(0)}
+        dw = dh @ np.ascontiguousarray(v.transpose(0, 2, 1))
+        dw -= (dh * mixed) @ np.ones((WIDTH, 1), np.float32)  # the same as the sum of dw * weight
+        ds = np.multiply(weight, dw, out=dw)
+        both = tables(seen, np.concatenate([ds.transpose(0, 2, 1) @ q, weight.transpose(0, 2, 1) @ dh], 2))
+        grads |= {"query": tables(own, ds @ k), "key": both[:, :WIDTH], "value": both[:, WIDTH:], "place": ds.sum(0)}
         for n, g in grads.items():
-            first[n] += 0.1 * (g - first[n])
-            second[n] += 0.01 * (g * g - second[n])
-            model[n] -= (rate * first[n] / (1 - 0.9**step) / (np.sqrt(second[n] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
+            first[n] *= 0.9
+            first[n] += 0.1 * g
+            second[n] *= 0.99
+            second[n] += 0.01 * (g * g)
+            scale = np.sqrt(second[n])
+            scale *= 1 / np.sqrt(1 - 0.99**step)
+            scale += 1e-8
+            np.divide(first[n], scale, out=scale)
+            scale *= rate / (1 - 0.9**step)
+            model[n] -= scale
     return out

@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words that every task holds with their counts; the counts of the others are joined.
 FREQUENT_WORDS = 1 << 20
+#: Words whose subwords a worker keeps; beyond that it starts anew.
+KEPT_WORDS = 1 << 18
 #: Bytes of text whose words are spelled out and scored at once.
 SCORED_BYTES = 1 << 20
 #: Output classes: the most frequent subwords have their own, the others share the last ones by frequency.
@@ -44,7 +47,7 @@ _LOWER[65:91] += 32
 
 
 class Subwords:
-    """Subword ids of words, each encoded once per slice with a space before it."""
+    """Subword ids of words, each encoded with a space before it and kept for the texts that follow."""
 
     def __init__(self, ranks: bytes):
         import tiktoken
@@ -53,16 +56,44 @@ class Subwords:
         self.encoding = tiktoken.Encoding("subwords", pat_str=PATTERN, mergeable_ranks=ranked, special_tokens={})
         self.sizes = np.zeros(self.end + 1, np.int64)
         self.sizes[list(ranked.values())] = list(map(len, ranked))
+        self._forget()
+
+    def _forget(self) -> None:
+        # hashes of the words that are kept, in order; where each one's ids begin among all ids, and how many it has
+        self.kept, self.begins, self.lengths, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+
+    def _missing(self, distinct: np.ndarray) -> np.ndarray:
+        if not len(self.kept):
+            return np.arange(len(distinct))
+        return np.flatnonzero(self.kept[np.minimum(np.searchsorted(self.kept, distinct), len(self.kept) - 1)] != distinct)
+
+    def _keep(self, hashes: np.ndarray, words: list[bytes]) -> None:
+        ids = np.array(self.encoding.encode_ordinary((b" " + b" ".join(words)).decode("utf-8", "replace")), np.int32)
+        begins = np.searchsorted(np.cumsum(self.sizes[ids]) - self.sizes[ids], np.cumsum([0, *(len(w) + 1 for w in words)]))
+        kept = np.r_[self.kept, hashes]
+        order = np.argsort(kept, kind="stable")
+        self.kept, self.begins, self.lengths = kept[order], np.r_[self.begins, begins[:-1] + len(self.ids)][order], np.r_[self.lengths, np.diff(begins)][order]
+        self.ids = np.r_[self.ids, ids]
 
     def of(self, raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of the distinct words one after another, where each begins (and the end), and each word's number."""
-        _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        text = _LOWER[raw].tobytes()
-        words = [text[a:z] for a, z in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
-        joined = b" " + b" ".join(words) if words else b""
-        ids = np.array(self.encoding.encode_ordinary(joined.decode("utf-8", "replace")), np.int64)
-        begins = np.cumsum([0, *(len(w) + 1 for w in words)])
-        return ids, np.searchsorted(np.cumsum(self.sizes[ids]) - self.sizes[ids], begins), which
+        distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        missing = self._missing(distinct)
+        if len(self.kept) + len(missing) > KEPT_WORDS:
+            self._forget()
+            missing = np.arange(len(distinct))
+        if len(missing):
+            text = _LOWER[raw].tobytes()
+            self._keep(distinct[missing], [text[a:z] for a, z in zip(starts[first[missing]].tolist(), ends[first[missing]].tolist(), strict=True)])
+        place = np.searchsorted(self.kept, distinct)
+        begins = np.r_[0, np.cumsum(self.lengths[place])]
+        return self.ids[np.repeat(self.begins[place] - begins[:-1], self.lengths[place]) + np.arange(begins[-1])], begins, which
+
+
+@lru_cache(maxsize=1)
+def _subwords(ranks: bytes) -> Subwords:
+    """One for all tasks of a worker."""
+    return Subwords(ranks)
 
 
 def _split(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple]:
@@ -78,7 +109,7 @@ WORD, SUBWORD, FOLLOWING = 0, 1, 2
 def _counter(ranks: bytes, classes: np.ndarray | None):
     """Counts in training texts and in all texts: of words and subwords, or with ``classes`` of those that follow each other."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords = Subwords(ranks)
+        subwords = _subwords(ranks)
         for batch in batches:
             training = ~batch.column("held_out").to_numpy(zero_copy_only=False)
             pieces, follow = np.zeros(subwords.end + 1, np.int64), np.zeros(CLASSES * CLASSES, np.int64)
@@ -142,7 +173,7 @@ def _shaped(model: dict[str, np.ndarray], flat: np.ndarray) -> dict[str, np.ndar
 def _trainer(ranks: bytes, classes: np.ndarray, model: dict[str, np.ndarray], frequent, within: np.ndarray):
     """Rows ``(place, value, weight)`` of trained parameters and the mixture's weight, multiplied by the tokens seen."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords = Subwords(ranks)
+        subwords = _subwords(ranks)
         own, tokens, shares = dict(model), 0, []
         for name in attention.TRAINED:
             own[name] = model[name].copy()
@@ -186,7 +217,7 @@ class FrequentWords:
 
 def _scorer(ranks: bytes, classes: np.ndarray, model: dict[str, np.ndarray], frequent, within: np.ndarray, weight: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords = Subwords(ranks)
+        subwords = _subwords(ranks)
         for batch in batches:
             n_tokens, n_known, logs, scores, rare, spelling = [], [], [], [], [], []
             for _, _, raw, starts, ends, words, hashes in _split(batch.column("text"), SCORED_BYTES):
